@@ -117,26 +117,35 @@ def _hyphens(t: Column) -> Column:
     return F.length(t) - F.length(F.replace(t, F.lit("-"), F.lit("")))
 
 
-def extract_range(formatted: Column | str) -> tuple[Column, Column]:
-    """(lo, hi) from rewritten pay text. Blank texts give zeros.
+def _first_match(text: Column, pattern: str) -> Column:
+    """The first amount matching ``pattern`` (group 1) as a double; 0 when there is none."""
+    return F.coalesce(F.regexp_extract(text, pattern, 1).try_cast("double"), F.lit(0.0))
+
+
+def range_struct(formatted: Column | str) -> Column:
+    """struct(lo, hi) from rewritten pay text. Blank texts give zeros.
 
     No '-': both are the first dollar amount. One '-': lo is the first dollar amount left of
     it and hi the first digit run right of it, each 0 if below 20. More: the closest pair.
-    """
+    The common cases use one regular-expression match each; only texts with two or more
+    hyphens build the list of amounts."""
     f = _col(formatted)
-    left = F.substring_index(f, "-", 1)
-    right = F.substring_index(f, "-", -1)
     n = _hyphens(f)
-    first_dollar = _first(_amounts(f, DOLLAR_AMOUNT))
+    first_dollar = _first_match(f, DOLLAR_AMOUNT)
+    one_lo = _zero_below(_first_match(F.substring_index(f, "-", 1), DOLLAR_AMOUNT))
+    one_hi = _zero_below(_first_match(F.substring_index(f, "-", -1), ANY_AMOUNT))
     pair = _closest_pair(_amounts(f, DOLLAR_AMOUNT))
-    one_lo = _zero_below(_first(_amounts(left, DOLLAR_AMOUNT)))
-    one_hi = _zero_below(_first(_amounts(right, ANY_AMOUNT)))
-    blank = f.isNull() | f.isin(*BLANKS)
-    lo = (F.when(blank, 0.0).when(n == 0, first_dollar).when(n == 1, one_lo)
-          .otherwise(F.coalesce(pair["lo"], F.lit(0.0))))
-    hi = (F.when(blank, 0.0).when(n == 0, first_dollar).when(n == 1, one_hi)
-          .otherwise(F.coalesce(pair["hi"], F.lit(0.0))))
-    return lo, hi
+    zero = F.lit(0.0)
+    return (F.when(f.isNull() | f.isin(*BLANKS), F.struct(zero.alias("lo"), zero.alias("hi")))
+            .when(n == 0, F.struct(first_dollar.alias("lo"), first_dollar.alias("hi")))
+            .when(n == 1, F.struct(one_lo.alias("lo"), one_hi.alias("hi")))
+            .otherwise(F.struct(F.coalesce(pair["lo"], zero).alias("lo"), F.coalesce(pair["hi"], zero).alias("hi"))))
+
+
+def extract_range(formatted: Column | str) -> tuple[Column, Column]:
+    """(lo, hi) from rewritten pay text; see ``range_struct``."""
+    r = range_struct(formatted)
+    return r["lo"], r["hi"]
 
 
 def _mid(lo: Column, hi: Column) -> Column:
@@ -202,8 +211,7 @@ def salary_struct(text: Column | str) -> Column:
     raw = _col(text)
 
     def with_range(f: Column) -> Column:
-        lo, hi = extract_range(f)
-        return _let(F.struct(lo.alias("lo"), hi.alias("hi")), lambda r: with_multiplier(f, r))
+        return _let(range_struct(f), lambda r: with_multiplier(f, r))
 
     def with_multiplier(f: Column, r: Column) -> Column:
         m = multiplier(f, r["lo"], r["hi"])
@@ -224,14 +232,35 @@ def salary_struct(text: Column | str) -> Column:
     return F.when(blank, zero).otherwise(_let(rewrite_text(raw), with_range))
 
 
+def figures_struct(formatted: Column, rng: Column) -> Column:
+    """Multiplier, repair and annual figures from the rewritten text and struct(lo, hi),
+    as one struct. Both inputs are bound once, so the optimizer cannot copy them."""
+    def body(v: Column) -> Column:
+        f, lo, hi = v["f"], v["r"]["lo"], v["r"]["hi"]
+        return _let(multiplier(f, lo, hi), lambda m: _repaired(lo, hi, m))
+
+    def _repaired(lo: Column, hi: Column, m: Column) -> Column:
+        lo_r, hi_r = repair(lo, hi)
+        return _let(F.struct(lo_r.alias("lo"), hi_r.alias("hi")), lambda q: F.struct(
+            *[v.alias(k) for k, v in annual_figures(q["lo"], q["hi"], m, _dfloor((q["lo"] + q["hi"]) / 2)).items()]))
+
+    return _let(F.struct(formatted.alias("f"), rng.alias("r")), body)
+
+
 def normalize(df: DataFrame, text_col: str = "salary_text", prefix: str = "") -> DataFrame:
     """Add salary_min, salary_max, per_annum, per_hour, per_day and salary_formatted (and
-    ``<prefix>lo``, ``<prefix>hi``: the extracted range before the repair)."""
-    s = f"{prefix}__salary"
-    staged = df.withColumn(s, salary_struct(text_col))
-    cols = [F.col(f"{s}.{n}").alias(n) for n in OUTPUT_COLUMNS + ["salary_formatted"]]
-    cols += [F.col(f"{s}.lo").alias(f"{prefix}lo"), F.col(f"{s}.hi").alias(f"{prefix}hi")]
-    return staged.select("*", *cols).drop(s)
+    ``<prefix>lo``, ``<prefix>hi``: the extracted range before the repair).
+
+    Three narrow steps: the rewrite and the range run as compiled expressions; only the
+    small final step is bound with lambdas (see ``_let``). Blank texts fall out as zeros
+    because their range is (0, 0)."""
+    f, r, s = f"{prefix}__f", f"{prefix}__r", f"{prefix}__salary"
+    staged = df.withColumn(f, rewrite_text(text_col)).withColumn(r, range_struct(F.col(f)))
+    staged = staged.withColumn(s, figures_struct(F.col(f), F.col(r)))
+    cols = [F.col(f"{s}.{n}").alias(n) for n in OUTPUT_COLUMNS]
+    cols += [F.col(f).alias("salary_formatted"), F.col(f"{r}.lo").alias(f"{prefix}lo"),
+             F.col(f"{r}.hi").alias(f"{prefix}hi")]
+    return staged.select("*", *cols).drop(f, r, s)
 
 
 def rewrite_explicit(c: Column | str) -> Column:
@@ -253,13 +282,15 @@ def explicit_struct(text: Column | str) -> Column:
 
     def with_range(f: Column) -> Column:
         n = _hyphens(f)
-        first_any = _first(_amounts(f, ANY_AMOUNT))
+        first_any = _first_match(f, ANY_AMOUNT)
+        one_lo = _zero_below(_first_match(F.substring_index(f, "-", 1), DOLLAR_AMOUNT))
+        one_hi = _zero_below(_first_match(F.substring_index(f, "-", -1), ANY_AMOUNT))
         pair = _closest_pair(_amounts(f, ANY_AMOUNT))
-        one_lo = _zero_below(_first(_amounts(F.substring_index(f, "-", 1), DOLLAR_AMOUNT)))
-        one_hi = _zero_below(_first(_amounts(F.substring_index(f, "-", -1), ANY_AMOUNT)))
-        lo = F.when(n == 0, first_any).when(n == 1, one_lo).otherwise(F.coalesce(pair["lo"], F.lit(0.0)))
-        hi = F.when(n == 0, first_any).when(n == 1, one_hi).otherwise(F.coalesce(pair["hi"], F.lit(0.0)))
-        return _let(F.struct(lo.alias("lo"), hi.alias("hi")), lambda r: with_mid(f, r))
+        zero = F.lit(0.0)
+        r = (F.when(n == 0, F.struct(first_any.alias("lo"), first_any.alias("hi")))
+             .when(n == 1, F.struct(one_lo.alias("lo"), one_hi.alias("hi")))
+             .otherwise(F.struct(F.coalesce(pair["lo"], zero).alias("lo"), F.coalesce(pair["hi"], zero).alias("hi"))))
+        return _let(r, lambda rr: with_mid(f, rr))
 
     def with_mid(f: Column, r: Column) -> Column:
         return _let(_mid(r["lo"], r["hi"]), lambda mid: output(f, r["lo"], r["hi"], mid))

@@ -63,6 +63,12 @@ class SnapshotTable:
             reader = reader.schema(self.schema)
         return reader.parquet(self.path(version))
 
+    def read_before(self, version: int) -> DataFrame | None:
+        """The newest committed snapshot older than ``version`` (the state a replayed
+        update must start from); None when there is none."""
+        older = [v for v in self.versions() if v < version]
+        return self.read(older[-1]) if older else None
+
     def read_or_empty(self) -> DataFrame:
         df = self.read()
         if df is None:
