@@ -58,6 +58,52 @@ def normalize_salaries_explicit(spark: SparkSession, tables_dir: str) -> DataFra
     return out.select("salary_text", *salary.OUTPUT_COLUMNS)
 
 
+# Reference SQL for the per-row enrichment jobs, over the raw tables as views of the same names.
+WORK_TYPE_NORMS_SQL = """
+SELECT DISTINCT work_type,
+  CASE WHEN work_type IS NULL THEN NULL
+       WHEN contains(work_type, ',') THEN 'Mixed'
+       ELSE lower(work_type) END AS work_type_norm
+FROM listing_rows
+"""
+
+STANDARD_LISTING_FIELDS_SQL = """
+SELECT DISTINCT job_id, ingest_seq,
+  CASE WHEN search_term IS NULL THEN 'Unknown'
+       ELSE upper(substr(replace(search_term, '-', ' '), 1, 1))
+            || lower(substr(replace(search_term, '-', ' '), 2)) END AS search_term,
+  coalesce(salary_text, 'Unknown') AS salary_text,
+  search_date
+FROM listing_rows
+"""
+
+POSTED_DATES_SQL = """
+WITH rows AS (SELECT DISTINCT ingest_seq, job_id, posted, lower(posted) AS p, search_date FROM listing_rows),
+resolved AS (
+  SELECT ingest_seq, job_id, posted,
+    CASE WHEN p IS NULL THEN NULL
+         WHEN contains(p, 'h ago') OR contains(p, 'm ago') THEN search_date
+         WHEN contains(p, 'd ago') THEN
+           CAST(search_date - CAST(nullif(regexp_extract(p, '([0-9]+)\\s?d', 1), '') AS INTEGER) AS DATE)
+         WHEN contains(p, 'ago') THEN NULL
+         WHEN regexp_full_match(p, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_cast(p AS DATE)
+         WHEN regexp_full_match(p, '[0-9]{1,2} [a-z]{3} [0-9]{4}') THEN CAST(try_strptime(p, '%d %b %Y') AS DATE)
+    END AS posted_date
+  FROM rows)
+SELECT ingest_seq, job_id, posted, posted_date, strftime(posted_date, '%Y-%m') AS posted_month FROM resolved
+"""
+
+LATEST_LISTING_WITH_DESCRIPTION_SQL = """
+WITH l AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY ingest_seq DESC) AS rn
+                 FROM listing_rows WHERE job_id IS NOT NULL) WHERE rn = 1),
+d AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY ingest_seq DESC) AS rn
+                 FROM job_descriptions) WHERE rn = 1)
+SELECT l.job_id, l.title, l.search_term, d.description FROM l JOIN d USING (job_id)
+"""
+
+
 def normalize_work_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalised value of each distinct work type."""
     wt = Tables(spark, tables_dir).listing_rows.select("work_type").distinct()

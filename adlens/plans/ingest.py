@@ -269,6 +269,32 @@ def extract_result_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ids.select("page_id", "position", "job_id", "jobs_count")
 
 
+# Reference SQL for the response-flattening jobs, over the raw tables as views of the same names.
+RESPONSE_PAGING_SQL = """
+SELECT response_id,
+  CAST(body::JSON ->> '$.totalCount' AS BIGINT) AS total_count,
+  CAST(body::JSON ->> '$.totalPages' AS BIGINT) AS total_pages,
+  CAST(body::JSON ->> '$.solMetadata.pageNumber' AS BIGINT) AS page_number,
+  CAST(body::JSON ->> '$.solMetadata.totalJobCount' AS BIGINT) AS total_job_count,
+  CAST(coalesce(json_array_length(body::JSON, '$.data'), 0) AS BIGINT) AS items
+FROM search_responses
+WHERE endpoint = 'search' AND json_valid(body) AND json_type(body::JSON) = 'OBJECT'
+"""
+
+RELATED_SEARCH_ROWS_SQL = """
+WITH r AS (
+  SELECT response_id, search_location, fetched_at, body::JSON -> '$.relatedSearches' AS items
+  FROM search_responses
+  WHERE endpoint = 'related' AND http_status = 200 AND json_valid(body))
+SELECT response_id, CAST(i AS INTEGER) AS position,
+  items -> i ->> 'keywords' AS keywords,
+  search_location AS location,
+  CAST(fetched_at AS DATE) AS search_date,
+  CAST(items -> i ->> 'totalJobs' AS BIGINT) AS total_jobs
+FROM r, range(CAST(coalesce(json_array_length(items), 0) AS BIGINT)) t(i)
+"""
+
+
 def flatten_search_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per ad returned in stored search responses."""
     return X.flatten_search_results(Tables(spark, tables_dir).search_responses).drop("ingest_seq")

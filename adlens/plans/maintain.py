@@ -25,6 +25,52 @@ from adlens.sources.store import SnapshotTable
 from adlens.sources.tables import Tables
 
 
+# Reference SQL for the keyed-table jobs, over the raw tables as views of the same names.
+FIRST_LISTING_PER_AD_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY ingest_seq) AS rn
+  FROM listing_rows WHERE job_id IS NOT NULL) WHERE rn = 1
+"""
+
+LAST_LISTING_PER_AD_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY ingest_seq DESC) AS rn
+  FROM listing_rows WHERE job_id IS NOT NULL) WHERE rn = 1
+"""
+
+LATEST_DESCRIPTION_PER_AD_SQL = """
+SELECT job_id, description, fetched_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY ingest_seq DESC) AS rn
+  FROM job_descriptions) WHERE rn = 1
+"""
+
+FIRST_ATTEMPT_PER_AD_SQL = """
+SELECT job_id, min(seen_at) AS seen_at FROM (
+  SELECT job_id, seen_at FROM seen_index
+  UNION ALL
+  SELECT job_id, fetched_at FROM listing_rows WHERE job_id IS NOT NULL)
+GROUP BY job_id
+"""
+
+UNDESCRIBED_ADS_SAMPLE_SQL = """
+WITH backlog AS (
+  SELECT DISTINCT l.job_id FROM listing_rows l
+  WHERE l.job_id IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM job_descriptions d WHERE d.job_id = l.job_id))
+SELECT job_id FROM backlog ORDER BY md5('42:' || CAST(job_id AS VARCHAR)) LIMIT 200
+"""
+
+DESCRIPTIONS_OF_LISTED_ADS_SQL = """
+WITH listed AS (SELECT DISTINCT job_id FROM listing_rows WHERE job_id IS NOT NULL),
+latest AS (
+  SELECT job_id, description FROM (
+    SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY ingest_seq DESC) AS rn
+    FROM job_descriptions) WHERE rn = 1)
+SELECT latest.job_id, latest.description FROM listed JOIN latest USING (job_id)
+WHERE latest.description IS NOT NULL
+"""
+
+
 def dedup_listings_first(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One whole row per ad id: the first sighting to arrive."""
     return dedup_by_key(Tables(spark, tables_dir).listing_rows, "job_id", "ingest_seq", keep="first")

@@ -9,10 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlens import schemas
 from adlens.functions import listing as L
 from adlens.operators import reports as R
 from adlens.operators.tagging import dictionary_entries, match_terms, tag_keywords
 from adlens.plans.processed import build_processed, join_descriptions, latest_descriptions
+from adlens.session import work_path
+from adlens.sources import files
 from adlens.sources.tables import Tables
 
 
@@ -134,6 +137,18 @@ def unparsed_salary_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.unparsed_salary_phrases(processed_table(spark, tables_dir))
 
 
+def export_word_cloud(phrases: DataFrame, path: str, link_prefix: str = "https://www.google.com/search?q=") -> None:
+    """Overwrite a ';'-separated word-cloud file (weight;word;color;url) of pay phrases."""
+    files.write_table(R.word_cloud_rows(phrases, link_prefix).coalesce(1), path, fmt="csv", sep=";")
+
+
+def salary_phrase_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the unparsed pay phrases as a word-cloud file and read the file back."""
+    path = work_path(spark, "salary_phrase_export")
+    export_word_cloud(R.unparsed_salary_phrases(processed_table(spark, tables_dir)), path)
+    return files.read_csv_table(spark, path, schemas.WORD_CLOUD, sep=";")
+
+
 def approx_salary_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate quartiles of valid salary per search term."""
     return R.approx_salary_quantiles(processed_table(spark, tables_dir))

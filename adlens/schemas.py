@@ -81,3 +81,6 @@ TRENDS = _schema(("keywords", S), ("location", S), ("search_date", DT), ("total_
 RESULT_COUNTS = _schema(
     ("row_key", S), ("search_term", S), ("location", S), ("search_date", DT), ("jobs_count", L),
 )
+
+# Word-cloud export of pay phrases.
+WORD_CLOUD = _schema(("weight", L), ("word", S), ("color", S), ("url", S))
