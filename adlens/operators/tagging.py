@@ -33,35 +33,38 @@ def empty_tags() -> Column:
     return F.array().cast("array<string>")
 
 
-def dictionary_entries(dictionary: DataFrame, limit: int = MAX_LITERAL_ENTRIES) -> dict[str, dict[str, str]] | None:
-    """``{category: {token: label}}`` if the dictionary has at most ``limit`` distinct
-    entries, else None. Reads at most ``limit + 1`` rows to the driver."""
+def dictionary_entries(dictionary: DataFrame, limit: int = MAX_LITERAL_ENTRIES) -> dict[str, dict[str, list[str]]] | None:
+    """``{category: {token: sorted labels}}`` if the dictionary has at most ``limit``
+    distinct entries, else None. Reads at most ``limit + 1`` rows to the driver."""
     rows = dictionary.select("category", "token", "label").distinct().limit(limit + 1).collect()
     if len(rows) > limit:
         return None
-    out: dict[str, dict[str, str]] = {}
+    out: dict[str, dict[str, list[str]]] = {}
     for r in rows:
-        if r["category"] is None or r["token"] is None:
+        if r["category"] is None or r["token"] is None or r["label"] is None:
             continue
-        out.setdefault(r["category"], {})[r["token"]] = r["label"]
+        out.setdefault(r["category"], {}).setdefault(r["token"], []).append(r["label"])
+    for tokens_of in out.values():
+        for labels in tokens_of.values():
+            labels.sort()
     return out
 
 
-def _literal_map(entries: dict[str, str]) -> Column:
+def _literal_map(entries: dict[str, list[str]]) -> Column:
     keys = sorted(entries)
     return F.map_from_arrays(
         F.array(*[F.lit(k) for k in keys]).cast("array<string>"),
-        F.array(*[F.lit(entries[k]) for k in keys]).cast("array<string>"),
+        F.array(*[F.array(*[F.lit(v) for v in entries[k]]) for k in keys]).cast("array<array<string>>"),
     )
 
 
-def _labels_for(toks: Column, entries: dict[str, str]) -> Column:
+def _labels_for(toks: Column, entries: dict[str, list[str]]) -> Column:
     if not entries:
         return empty_tags()
     keys = F.array(*[F.lit(k) for k in sorted(entries)]).cast("array<string>")
     m = _literal_map(entries)
     hits = F.array_intersect(toks, keys)
-    return F.array_sort(F.array_distinct(F.transform(hits, lambda t: m[t])))
+    return F.array_sort(F.array_distinct(F.flatten(F.transform(hits, lambda t: m[t]))))
 
 
 def tag_keywords(df: DataFrame, text_col: str, dictionary: DataFrame,
@@ -92,7 +95,7 @@ def tag_keywords(df: DataFrame, text_col: str, dictionary: DataFrame,
 def _tag_by_join(df: DataFrame, text: Column, dictionary: DataFrame, categories: Sequence[str],
                  key: str) -> DataFrame:
     exploded = df.select(F.col(key), F.explode(F.array_distinct(tokens(text))).alias("token"))
-    dic = dictionary.select("category", "token", "label").distinct()
+    dic = dictionary.select("category", "token", "label").filter(F.col("label").isNotNull()).distinct()
     hits = exploded.join(dic, "token").groupBy(key).pivot("category", list(categories)).agg(
         F.array_sort(F.collect_set("label")))
     out = df.join(hits, key, "left")

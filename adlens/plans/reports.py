@@ -19,6 +19,48 @@ from adlens.sources import files
 from adlens.sources.tables import Tables
 
 
+# Reference SQL for tagging and tag demand, over the raw tables as views of the same names.
+# Tokens: delete what is neither a word character nor white space, lower-case, split on
+# white space; each token is looked up exactly in the dictionary.
+_LATEST_DESCRIPTIONS = r"""
+latest_desc AS (
+  SELECT job_id, description FROM (
+    SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY ingest_seq DESC) AS rn
+    FROM job_descriptions) WHERE rn = 1),
+desc_tokens AS (
+  SELECT DISTINCT job_id, tok FROM latest_desc, unnest(string_split_regex(
+    lower(regexp_replace(description, '[^\p{L}\p{N}_\p{Z}\t\n\x0B\f\r\x1C-\x1F\x85]', '', 'g')),
+    '[\p{Z}\t\n\x0B\f\r\x1C-\x1F\x85]+')) AS u(tok)
+  WHERE tok <> ''),
+desc_labels AS (
+  SELECT DISTINCT t.job_id, k.category, k.label
+  FROM desc_tokens t JOIN keyword_map k ON k.token = t.tok WHERE k.label IS NOT NULL)"""
+
+DESCRIPTION_TAGS_SQL = f"""
+WITH {_LATEST_DESCRIPTIONS}
+SELECT d.job_id,
+  list_sort(coalesce(list(l.label) FILTER (WHERE l.category = 'skill'), [])) AS skill,
+  list_sort(coalesce(list(l.label) FILTER (WHERE l.category = 'programming'), [])) AS programming,
+  list_sort(coalesce(list(l.label) FILTER (WHERE l.category = 'qualification'), [])) AS qualification
+FROM latest_desc d LEFT JOIN desc_labels l USING (job_id)
+GROUP BY d.job_id
+"""
+
+_DEMAND_TEMPLATE = """
+WITH """ + _LATEST_DESCRIPTIONS + """,
+described AS (
+  SELECT DISTINCT l.job_id FROM listing_rows l JOIN latest_desc d USING (job_id) WHERE l.job_id IS NOT NULL),
+counts AS (
+  SELECT label, count(*) AS listings FROM described JOIN desc_labels USING (job_id)
+  WHERE category = ':category' GROUP BY label)
+SELECT label, listings, round_even(100.0 * listings / (SELECT count(*) FROM described), 2) AS share
+FROM counts ORDER BY listings DESC, label LIMIT 100
+"""
+
+SKILL_DEMAND_SQL = _DEMAND_TEMPLATE.replace(":category", "skill")
+LANGUAGE_DEMAND_SQL = _DEMAND_TEMPLATE.replace(":category", "programming")
+
+
 def processed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The processed table over the whole raw tables of ``tables_dir``."""
     t = Tables(spark, tables_dir)
@@ -113,7 +155,7 @@ def salary_by_language_substring(spark: SparkSession, tables_dir: str) -> DataFr
     entries = dictionary_entries(t.keyword_map)
     if entries is None:
         raise ValueError("keyword dictionary too large to embed")
-    labels = sorted(set(entries.get("programming", {}).values()))
+    labels = sorted({label for labels in entries.get("programming", {}).values() for label in labels})
     return R.salary_by_tag(processed_table(spark, tables_dir), "programming", labels=labels)
 
 

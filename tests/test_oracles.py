@@ -7,7 +7,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from adlens.plans import enrich, ingest, maintain
+from adlens.plans import enrich, ingest, maintain, reports
 
 TABLES = ["listing_rows", "job_descriptions", "search_responses", "seen_index", "html_pages", "keyword_map"]
 
@@ -24,9 +24,16 @@ CASES = {
     "join_descriptions": (enrich.join_descriptions, enrich.LATEST_LISTING_WITH_DESCRIPTION_SQL),
     "flatten_response_metadata": (ingest.flatten_response_metadata, ingest.RESPONSE_PAGING_SQL),
     "flatten_related_searches": (ingest.flatten_related_searches, ingest.RELATED_SEARCH_ROWS_SQL),
+    "tag_descriptions": (reports.tag_descriptions, reports.DESCRIPTION_TAGS_SQL),
+    "skill_demand": (reports.skill_demand, reports.SKILL_DEMAND_SQL),
+    "language_demand": (reports.language_demand, reports.LANGUAGE_DEMAND_SQL),
 }
 
 
+def _hashable(row) -> tuple:
+    return tuple(tuple(v) if isinstance(v, list) else v for v in row)
+
+
 def _sql_rows(tables_dir: str, sql: str) -> tuple[list[str], Counter]:
     con = duckdb.connect()
     for t in TABLES:
@@ -35,7 +42,7 @@ def _sql_rows(tables_dir: str, sql: str) -> tuple[list[str], Counter]:
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     rel = con.sql(sql)
     cols = list(rel.columns)
-    rows = Counter(tuple(r) for r in rel.fetchall())
+    rows = Counter(_hashable(r) for r in rel.fetchall())
     con.close()
     return cols, rows
 
@@ -48,6 +55,6 @@ def test_job_matches_sql(spark, name, which, mid_dir, odd_dir):
     cols, expected = _sql_rows(tables_dir, sql)
     df = job(spark, tables_dir)
     assert df.columns == cols
-    got = Counter(tuple(r) for r in df.collect())
+    got = Counter(_hashable(r) for r in df.collect())
     assert sum(got.values()) == sum(expected.values())
     assert got == expected, (list((got - expected).items())[:5], list((expected - got).items())[:5])

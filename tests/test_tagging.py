@@ -64,3 +64,16 @@ def test_match_terms_returns_tokens(spark, small_dir):
     assert rows[1]["programming_terms"] == ["python", "sql"]
     assert rows[1]["qualification_terms"] == ["masters"]
     assert rows[2]["skill_terms"] == [] and rows[2]["programming_terms"] == []
+
+
+def test_token_with_several_labels_gives_all_of_them(spark):
+    dic = spark.createDataFrame(
+        [("skill", "cloud", "AWS"), ("skill", "cloud", "Azure"), ("skill", "cloud", "AWS"), ("skill", "excel", "Excel"),
+         ("skill", "odd", None), ("programming", "cloud", "Go")],
+        "category string, token string, label string")
+    df = spark.createDataFrame([(1, "Cloud and EXCEL, odd"), (2, "nothing here")], "job_id bigint, d string")
+    for strategy in ("literal", "join"):
+        rows = {r["job_id"]: r for r in tag_keywords(df, "d", dic, strategy=strategy).collect()}
+        assert rows[1]["skill"] == ["AWS", "Azure", "Excel"], strategy
+        assert rows[1]["programming"] == ["Go"], strategy
+        assert rows[2]["skill"] == [] and rows[2]["qualification"] == [], strategy
