@@ -206,15 +206,29 @@ def landing_keys(df: DataFrame) -> DataFrame:
 
 def write_landing(df: DataFrame, root: str, fmt: str = "parquet") -> None:
     """Write raw rows partitioned by term, loc and day. Only the keys present in ``df`` are
-    replaced (dynamic partition overwrite); other keys keep their files."""
+    replaced (dynamic partition overwrite); other keys keep their files.
+
+    Rows are rebalanced on the keys, so each key lands in one file unless it is large, in
+    which case adaptive execution splits it over several tasks. A write with many small keys
+    is bound by the cost of opening files, not by bytes, so the minimum partition size is
+    lowered for this write to keep the keys spread over all cores; large writes are still
+    sized by the advisory partition size.
+    """
     spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    settings = {"spark.sql.sources.partitionOverwriteMode": "dynamic",
+                "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16KB"}
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         keyed = landing_keys(df).hint("rebalance", "term", "loc", "day")
         files.write_table(keyed, root, fmt=fmt, mode="overwrite", partition_by=["term", "loc", "day"])
     finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def read_landing(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
