@@ -59,37 +59,41 @@ def normalize_salaries_explicit(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 # Reference SQL for the per-row enrichment jobs, over the raw tables as views of the same names.
-WORK_TYPE_NORMS_SQL = """
-SELECT DISTINCT work_type,
-  CASE WHEN work_type IS NULL THEN NULL
+# Readable search term: '-' becomes a space, first character upper-case, the rest lower-case.
+TERM_SQL = """CASE WHEN search_term IS NULL THEN 'Unknown'
+       ELSE upper(substr(replace(search_term, '-', ' '), 1, 1))
+            || lower(substr(replace(search_term, '-', ' '), 2)) END"""
+
+# Work type: a comma means Mixed, anything else lower-cased, null stays null.
+WORK_TYPE_SQL = """CASE WHEN work_type IS NULL THEN NULL
        WHEN contains(work_type, ',') THEN 'Mixed'
-       ELSE lower(work_type) END AS work_type_norm
+       ELSE lower(work_type) END"""
+
+# Posting date of lower-cased posted text p, relative times anchored on search_date.
+POSTED_DATE_SQL = r"""CASE WHEN p IS NULL THEN NULL
+         WHEN contains(p, 'h ago') OR contains(p, 'm ago') THEN search_date
+         WHEN contains(p, 'd ago') THEN
+           CAST(search_date - CAST(nullif(regexp_extract(p, '([0-9]+)[\p{Z}\t\n\x0B\f\r\x1C-\x1F\x85]?d', 1), '') AS INTEGER) AS DATE)
+         WHEN contains(p, 'ago') THEN NULL
+         WHEN regexp_full_match(p, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_cast(p AS DATE)
+         WHEN regexp_full_match(p, '[0-9]{1,2} [a-z]{3} [0-9]{4}') THEN CAST(try_strptime(p, '%d %b %Y') AS DATE)
+    END"""
+
+WORK_TYPE_NORMS_SQL = f"""
+SELECT DISTINCT work_type, {WORK_TYPE_SQL} AS work_type_norm
 FROM listing_rows
 """
 
-STANDARD_LISTING_FIELDS_SQL = """
-SELECT DISTINCT job_id, ingest_seq,
-  CASE WHEN search_term IS NULL THEN 'Unknown'
-       ELSE upper(substr(replace(search_term, '-', ' '), 1, 1))
-            || lower(substr(replace(search_term, '-', ' '), 2)) END AS search_term,
+STANDARD_LISTING_FIELDS_SQL = f"""
+SELECT DISTINCT job_id, ingest_seq, {TERM_SQL} AS search_term,
   coalesce(salary_text, 'Unknown') AS salary_text,
   search_date
 FROM listing_rows
 """
 
-POSTED_DATES_SQL = """
+POSTED_DATES_SQL = f"""
 WITH rows AS (SELECT DISTINCT ingest_seq, job_id, posted, lower(posted) AS p, search_date FROM listing_rows),
-resolved AS (
-  SELECT ingest_seq, job_id, posted,
-    CASE WHEN p IS NULL THEN NULL
-         WHEN contains(p, 'h ago') OR contains(p, 'm ago') THEN search_date
-         WHEN contains(p, 'd ago') THEN
-           CAST(search_date - CAST(nullif(regexp_extract(p, '([0-9]+)\\s?d', 1), '') AS INTEGER) AS DATE)
-         WHEN contains(p, 'ago') THEN NULL
-         WHEN regexp_full_match(p, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_cast(p AS DATE)
-         WHEN regexp_full_match(p, '[0-9]{1,2} [a-z]{3} [0-9]{4}') THEN CAST(try_strptime(p, '%d %b %Y') AS DATE)
-    END AS posted_date
-  FROM rows)
+resolved AS (SELECT ingest_seq, job_id, posted, {POSTED_DATE_SQL} AS posted_date FROM rows)
 SELECT ingest_seq, job_id, posted, posted_date, strftime(posted_date, '%Y-%m') AS posted_month FROM resolved
 """
 

@@ -13,6 +13,7 @@ from adlens import schemas
 from adlens.functions import listing as L
 from adlens.operators import reports as R
 from adlens.operators.tagging import dictionary_entries, match_terms, tag_keywords
+from adlens.plans import enrich
 from adlens.plans.processed import build_processed, join_descriptions, latest_descriptions
 from adlens.session import work_path
 from adlens.sources import files
@@ -61,6 +62,87 @@ SKILL_DEMAND_SQL = _DEMAND_TEMPLATE.replace(":category", "skill")
 LANGUAGE_DEMAND_SQL = _DEMAND_TEMPLATE.replace(":category", "programming")
 
 
+# Cleaned-text tokens (runs of non-word characters become one space, lower-case) matched
+# against each category's tokens; then the qualification terms classified by their labels.
+_DESCRIPTION_TERMS = r"""
+clean_tokens AS (
+  SELECT DISTINCT job_id, tok FROM latest_desc, unnest(string_split(
+    lower(regexp_replace(description, '[^\p{L}\p{N}_]+', ' ', 'g')), ' ')) AS u(tok)
+  WHERE tok <> ''),
+term_hits AS (
+  SELECT DISTINCT t.job_id, k.category, t.tok, k.label FROM clean_tokens t JOIN keyword_map k ON k.token = t.tok),
+degree_terms AS (
+  SELECT d.job_id,
+    count(h.tok) > 0 AS requires_degree,
+    CASE WHEN bool_or(h.label = 'Higher Degree') THEN 'Higher Degree'
+         WHEN bool_or(h.label = 'Certificate') THEN 'Certificate'
+         WHEN count(h.tok) > 0 THEN 'Other'
+         ELSE 'No Degree Required' END AS degree_type
+  FROM latest_desc d LEFT JOIN (SELECT * FROM term_hits WHERE category = 'qualification') h USING (job_id)
+  GROUP BY d.job_id)"""
+
+# Described listings: the latest listing row per ad joined with the ad's latest description.
+_DESCRIBED = """
+described AS (
+  SELECT l.* EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY ingest_seq DESC) AS rn
+    FROM listing_rows WHERE job_id IS NOT NULL) l
+  JOIN latest_desc USING (job_id) WHERE l.rn = 1)"""
+
+_TIER = """CASE WHEN bool_or(l.category = 'qualification' AND l.label = 'Higher Degree') THEN 'Higher Degree'
+       WHEN bool_or(l.category = 'qualification' AND l.label = 'Certificate') THEN 'Certificate'
+       ELSE 'No Degree' END"""
+
+QUALIFICATION_TIERS_SQL = "WITH " + _LATEST_DESCRIPTIONS + """
+SELECT d.job_id, """ + _TIER + """ AS tier
+FROM latest_desc d LEFT JOIN desc_labels l USING (job_id)
+GROUP BY d.job_id
+"""
+
+QUALIFICATION_SHARE_SQL = "WITH " + _LATEST_DESCRIPTIONS + "," + _DESCRIBED + """,
+tiers AS (
+  SELECT d.job_id, """ + _TIER + """ AS tier
+  FROM described d LEFT JOIN desc_labels l USING (job_id) GROUP BY d.job_id)
+SELECT tier, count(*) AS listings, round_even(100.0 * count(*) / (SELECT count(*) FROM described), 2) AS share
+FROM tiers GROUP BY tier
+"""
+
+DESCRIPTION_TERMS_SQL = "WITH " + _LATEST_DESCRIPTIONS + "," + _DESCRIPTION_TERMS + """
+SELECT d.job_id,
+  list_sort(coalesce(list(h.tok) FILTER (WHERE h.category = 'skill'), [])) AS skill_terms,
+  list_sort(coalesce(list(h.tok) FILTER (WHERE h.category = 'programming'), [])) AS programming_terms,
+  list_sort(coalesce(list(h.tok) FILTER (WHERE h.category = 'qualification'), [])) AS qualification_terms
+FROM latest_desc d LEFT JOIN (SELECT DISTINCT job_id, category, tok FROM term_hits) h USING (job_id)
+GROUP BY d.job_id
+"""
+
+DEGREE_TERMS_SQL = "WITH " + _LATEST_DESCRIPTIONS + "," + _DESCRIPTION_TERMS + """
+SELECT job_id, requires_degree, degree_type FROM degree_terms
+"""
+
+DEGREE_COUNTS_SQL = "WITH " + _LATEST_DESCRIPTIONS + "," + _DESCRIPTION_TERMS + "," + _DESCRIBED + """
+SELECT 'requires_degree' AS dimension, CAST(requires_degree AS VARCHAR) AS value, count(*) AS listings
+FROM described JOIN degree_terms USING (job_id) GROUP BY requires_degree
+UNION ALL
+SELECT 'degree_type', degree_type, count(*) FROM described JOIN degree_terms USING (job_id) GROUP BY degree_type
+"""
+
+MONTHLY_POSTED_SQL = "WITH " + _LATEST_DESCRIPTIONS + "," + _DESCRIBED + """,
+dated AS (SELECT """ + enrich.POSTED_DATE_SQL + """ AS posted_date FROM (SELECT *, lower(posted) AS p FROM described))
+SELECT strftime(posted_date, '%Y-%m') AS posted_month, count(*) AS listings
+FROM dated WHERE posted_date IS NOT NULL GROUP BY posted_month
+"""
+
+FILTERED_LISTINGS_SQL = "WITH " + _LATEST_DESCRIPTIONS + "," + _DESCRIBED + """,
+standard AS (
+  SELECT job_id, """ + enrich.TERM_SQL + """ AS search_term, location, classification,
+    """ + enrich.WORK_TYPE_SQL + """ AS work_type
+  FROM described)
+SELECT job_id, search_term, location, classification, work_type FROM standard
+WHERE search_term = 'Data analyst' AND classification = 'Information & Technology' AND work_type = 'full time'
+"""
+
+
 def processed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The processed table over the whole raw tables of ``tables_dir``."""
     t = Tables(spark, tables_dir)

@@ -27,6 +27,13 @@ CASES = {
     "tag_descriptions": (reports.tag_descriptions, reports.DESCRIPTION_TAGS_SQL),
     "skill_demand": (reports.skill_demand, reports.SKILL_DEMAND_SQL),
     "language_demand": (reports.language_demand, reports.LANGUAGE_DEMAND_SQL),
+    "classify_qualifications": (reports.classify_qualifications, reports.QUALIFICATION_TIERS_SQL),
+    "qualification_share": (reports.qualification_share, reports.QUALIFICATION_SHARE_SQL),
+    "match_description_terms": (reports.match_description_terms, reports.DESCRIPTION_TERMS_SQL),
+    "classify_degree_terms": (reports.classify_degree_terms, reports.DEGREE_TERMS_SQL),
+    "degree_counts": (reports.degree_counts, reports.DEGREE_COUNTS_SQL),
+    "monthly_posted_listings": (reports.monthly_posted_listings, reports.MONTHLY_POSTED_SQL),
+    "filter_listings": (reports.filter_listings, reports.FILTERED_LISTINGS_SQL),
 }
 
 
