@@ -281,6 +281,60 @@ FROM search_responses
 WHERE endpoint = 'search' AND json_valid(body) AND json_type(body::JSON) = 'OBJECT'
 """
 
+_SEARCH_ITEMS = """
+r AS (
+  SELECT response_id, ingest_seq, fetched_at, body::JSON -> '$.data' AS items
+  FROM search_responses
+  WHERE endpoint = 'search' AND http_status = 200 AND json_valid(body)),
+item AS (
+  SELECT response_id, ingest_seq, fetched_at, CAST(i AS INTEGER) AS position, items -> i AS it
+  FROM r, range(CAST(coalesce(json_array_length(items), 0) AS BIGINT)) t(i)),
+flat AS (
+  SELECT response_id, position,
+    TRY_CAST(it ->> 'id' AS BIGINT) AS job_id,
+    it ->> 'title' AS title,
+    it -> 'advertiser' ->> 'description' AS advertiser,
+    it -> 'classification' ->> 'description' AS classification,
+    it -> 'subClassification' ->> 'description' AS sub_classification,
+    CASE WHEN regexp_full_match(substr(it ->> 'listingDate', 1, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         THEN TRY_CAST(substr(it ->> 'listingDate', 1, 10) AS DATE) END AS posted,
+    it -> 'jobLocation' ->> 'countryCode' AS country,
+    it ->> 'suburb' AS location,
+    it ->> 'area' AS area,
+    it ->> 'workType' AS work_type,
+    it ->> 'salary' AS salary_text,
+    it ->> 'teaser' AS teaser,
+    it ->> 'roleId' AS search_term,
+    it ->> 'location' AS search_location,
+    CAST(fetched_at AS DATE) AS search_date,
+    ingest_seq
+  FROM item)"""
+
+SEARCH_RESULT_ROWS_SQL = "WITH " + _SEARCH_ITEMS + """
+SELECT * EXCLUDE (ingest_seq) FROM flat
+"""
+
+LATEST_SEARCH_LISTINGS_SQL = "WITH " + _SEARCH_ITEMS + """
+SELECT * EXCLUDE (response_id, position, rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY ingest_seq DESC, position DESC) AS rn
+  FROM flat WHERE job_id IS NOT NULL) WHERE rn = 1
+"""
+
+LATEST_TRENDS_SQL = """
+WITH r AS (
+  SELECT ingest_seq, search_location, fetched_at, body::JSON -> '$.relatedSearches' AS items
+  FROM search_responses
+  WHERE endpoint = 'related' AND http_status = 200 AND json_valid(body)),
+obs AS (
+  SELECT ingest_seq, i AS position, items -> i ->> 'keywords' AS keywords, search_location AS location,
+    CAST(fetched_at AS DATE) AS search_date, CAST(items -> i ->> 'totalJobs' AS BIGINT) AS total_jobs
+  FROM r, range(CAST(coalesce(json_array_length(items), 0) AS BIGINT)) t(i))
+SELECT keywords, location, search_date, total_jobs FROM (
+  SELECT *, row_number() OVER (PARTITION BY keywords, location, search_date
+                               ORDER BY ingest_seq DESC, position DESC) AS rn
+  FROM obs WHERE keywords IS NOT NULL) WHERE rn = 1
+"""
+
 RELATED_SEARCH_ROWS_SQL = """
 WITH r AS (
   SELECT response_id, search_location, fetched_at, body::JSON -> '$.relatedSearches' AS items

@@ -143,6 +143,21 @@ WHERE search_term = 'Data analyst' AND classification = 'Information & Technolog
 """
 
 
+FACET_VALUES_SQL = "WITH " + _LATEST_DESCRIPTIONS + "," + _DESCRIBED + """,
+standard AS (
+  SELECT """ + enrich.TERM_SQL + """ AS search_term, location, classification,
+    """ + enrich.WORK_TYPE_SQL + """ AS work_type
+  FROM described)
+SELECT DISTINCT 'term' AS facet, search_term AS value FROM standard WHERE search_term IS NOT NULL
+UNION ALL
+SELECT DISTINCT 'location', location FROM standard WHERE search_term = 'Data analyst' AND location IS NOT NULL
+UNION ALL
+SELECT DISTINCT 'industry', classification FROM standard
+WHERE search_term = 'Data analyst' AND classification IS NOT NULL
+UNION ALL
+SELECT DISTINCT 'work_type', work_type FROM standard WHERE search_term = 'Data analyst' AND work_type IS NOT NULL
+"""
+
 def processed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The processed table over the whole raw tables of ``tables_dir``."""
     t = Tables(spark, tables_dir)

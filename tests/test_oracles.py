@@ -24,6 +24,10 @@ CASES = {
     "join_descriptions": (enrich.join_descriptions, enrich.LATEST_LISTING_WITH_DESCRIPTION_SQL),
     "flatten_response_metadata": (ingest.flatten_response_metadata, ingest.RESPONSE_PAGING_SQL),
     "flatten_related_searches": (ingest.flatten_related_searches, ingest.RELATED_SEARCH_ROWS_SQL),
+    "flatten_search_results": (ingest.flatten_search_results, ingest.SEARCH_RESULT_ROWS_SQL),
+    "ingest_search_responses": (ingest.ingest_search_responses, ingest.LATEST_SEARCH_LISTINGS_SQL),
+    "ingest_related_searches": (ingest.ingest_related_searches, ingest.LATEST_TRENDS_SQL),
+    "facet_values": (reports.facet_values, reports.FACET_VALUES_SQL),
     "tag_descriptions": (reports.tag_descriptions, reports.DESCRIPTION_TAGS_SQL),
     "skill_demand": (reports.skill_demand, reports.SKILL_DEMAND_SQL),
     "language_demand": (reports.language_demand, reports.LANGUAGE_DEMAND_SQL),
