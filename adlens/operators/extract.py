@@ -3,6 +3,8 @@
 * HTML element text (result cards, ad text, displayed totals) needs a tolerant HTML
   reading, so it runs as Python over Arrow batches (``mapInArrow``), one page at a time,
   with no shuffle. Only the page id and body go to Python; everything else stays in the JVM.
+  Sessions should bound ``spark.sql.execution.arrow.maxBytesPerBatch`` (the local session
+  uses 64 MB), so that a batch of large pages is cut by size, not only by record count.
 * The state scripts embedded in pages and the API's JSON bodies are handled with built-in
   regular-expression and JSON functions against declared schemas.
 

@@ -14,6 +14,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Bytes per Arrow batch sent to Python tasks (HTML extraction): pages can be large, so
+# batches are cut by size as well as by record count.
+ARROW_BATCH_BYTES = 64 << 20
+
+
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "adlens") -> SparkSession:
     """A local session with the settings the jobs are tuned for (AQE on, no UI)."""
     builder = (
@@ -25,6 +30,7 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.execution.arrow.maxBytesPerBatch", str(ARROW_BATCH_BYTES))
         .config("spark.driver.memory", "8g")
     )
     spark = builder.getOrCreate()
