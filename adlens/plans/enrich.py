@@ -97,6 +97,106 @@ resolved AS (SELECT ingest_seq, job_id, posted, {POSTED_DATE_SQL} AS posted_date
 SELECT ingest_seq, job_id, posted, posted_date, strftime(posted_date, '%Y-%m') AS posted_month FROM resolved
 """
 
+def _replace_chain_sql(expr: str, patterns: list[str], target: str) -> str:
+    for pattern in patterns:
+        expr = f"replace({expr}, '{pattern}', '{target}')"
+    return expr
+
+
+_SQL_SPACE = r"[\p{Z}\t\n\x0B\f\r\x1C-\x1F\x85]"
+_SQL_DOLLAR = r"\$" + _SQL_SPACE + "?([0-9]+)"
+
+
+def _first_amount_sql(text: str, pattern: str) -> str:
+    return f"coalesce(TRY_CAST(nullif(regexp_extract({text}, '{pattern}', 1), '') AS DOUBLE), 0.0::DOUBLE)"
+
+
+def _zero_below_sql(expr: str) -> str:
+    return f"CASE WHEN {expr} < 20 THEN 0.0::DOUBLE ELSE {expr} END"
+
+
+_REWRITE_SQL = "lower(replace(salary_text, 'to', '-'))"
+_REWRITE_SQL = "replace(" + _REWRITE_SQL + ", ',', '')"
+_REWRITE_SQL = ("regexp_replace(" + _REWRITE_SQL + r", '(\p{Nd})" + _SQL_SPACE + r"+(\p{Nd})', '\1\2', 'g')")
+for _patterns, _target in ((salary.HOUR_PATTERNS, "per hr"), (salary.DAY_PATTERNS, "per dy"),
+                           (salary.FORTNIGHT_PATTERNS, "per fn"), (salary.WEEK_PATTERNS, "per w"),
+                           (salary.YEAR_PATTERNS, "per yr")):
+    _REWRITE_SQL = _replace_chain_sql(_REWRITE_SQL, _patterns, _target)
+_REWRITE_SQL = "replace(" + _REWRITE_SQL + ", 'k', '000')"
+
+# The salary rules in stages over each distinct pay text: rewrite (f), range (lo, hi),
+# multiplier m on the range, repair (lo2, hi2) and annual figures.
+SALARY_STAGES_SQL = """
+texts AS (SELECT DISTINCT salary_text FROM listing_rows),
+rewritten AS (
+  SELECT salary_text, salary_text IS NULL OR salary_text IN ('', 'Unknown') AS blank,
+    CASE WHEN salary_text IS NULL THEN 'Unknown' WHEN salary_text IN ('', 'Unknown') THEN salary_text
+         ELSE """ + _REWRITE_SQL + """ END AS f
+  FROM texts),
+parts AS (
+  SELECT *, length(f) - length(replace(f, '-', '')) AS n,
+    list_filter(list_transform(regexp_extract_all(f, '""" + _SQL_DOLLAR + """', 1),
+                               lambda x: TRY_CAST(x AS DOUBLE)), lambda x: x > 20) AS a
+  FROM rewritten),
+paired AS (
+  SELECT *, list_filter(list_transform(generate_series(1, len(a)), lambda i: {'lo': a[i], 'hi':
+      list_filter(list_slice(a, i + 1, len(a)), lambda y: a[i] / y > 0.5 AND a[i] / y < 2)[1]}),
+    lambda q: q.hi IS NOT NULL)[-1] AS pair
+  FROM parts),
+ranged AS (
+  SELECT salary_text, blank, f,
+    CASE WHEN blank THEN 0.0::DOUBLE
+         WHEN n = 0 THEN """ + _first_amount_sql("f", _SQL_DOLLAR) + """
+         WHEN n = 1 THEN """ + _zero_below_sql(_first_amount_sql("split_part(f, '-', 1)", _SQL_DOLLAR)) + """
+         ELSE coalesce(pair.lo, 0.0::DOUBLE) END AS lo,
+    CASE WHEN blank THEN 0.0::DOUBLE
+         WHEN n = 0 THEN """ + _first_amount_sql("f", _SQL_DOLLAR) + """
+         WHEN n = 1 THEN """ + _zero_below_sql(_first_amount_sql("split_part(f, '-', 2)", "([0-9]+)")) + """
+         ELSE coalesce(pair.hi, 0.0::DOUBLE) END AS hi
+  FROM paired),
+mids AS (
+  SELECT *, CASE WHEN lo <> 0 AND hi <> 0 THEN floor((lo + hi) / 2) WHEN lo <> 0 THEN lo ELSE hi END AS mid
+  FROM ranged),
+mult AS (
+  SELECT *, CAST(CASE WHEN lo > 1000000 OR hi > 1000000 OR mid > 1000000 THEN 0.001
+       WHEN contains(f, 'per yr') OR mid >= 1000000 THEN 1
+       WHEN contains(f, 'per hr') AND mid < 400 THEN 1976
+       WHEN contains(f, 'per dy') AND mid < 4000 THEN 260
+       WHEN contains(f, 'per wk') AND mid < 20000 THEN 52
+       WHEN contains(f, 'per fn') AND mid < 30000 THEN 26
+       WHEN mid < 400 THEN 1976
+       WHEN mid > 400 AND mid < 4000 THEN 260
+       ELSE 1 END AS DOUBLE) AS m
+  FROM mids),
+rep1 AS (
+  SELECT *,
+    CASE WHEN lo < hi / 1000 AND hi < 1000000 THEN lo * 1000 ELSE lo END AS lo1,
+    CASE WHEN lo < hi / 1000 AND NOT (hi < 1000000) AND hi > 1000000 THEN hi / 1000 ELSE hi END AS hi1
+  FROM mult),
+rep2 AS (
+  SELECT *,
+    CASE WHEN hi1 < lo1 AND NOT (lo1 < 1000000) AND lo1 > 1000000 THEN lo1 / 1000 ELSE lo1 END AS lo2,
+    CASE WHEN hi1 < lo1 AND lo1 < 1000000 THEN hi1 * 1000 ELSE hi1 END AS hi2
+  FROM rep1),
+figures AS (
+  SELECT salary_text, f, lo, hi,
+    CASE WHEN blank THEN 0.0::DOUBLE ELSE lo2 * m END AS salary_min,
+    CASE WHEN blank THEN 0.0::DOUBLE ELSE hi2 * m END AS salary_max,
+    CASE WHEN blank THEN 0.0::DOUBLE ELSE floor((lo2 + hi2) / 2) * m END AS per_annum
+  FROM rep2),
+salaries AS (
+  SELECT salary_text, salary_min, salary_max, per_annum,
+    floor(per_annum / 1976) AS per_hour, floor(per_annum / 260) AS per_day, f AS salary_formatted, lo, hi
+  FROM figures)"""
+
+SALARY_REWRITES_SQL = "WITH " + SALARY_STAGES_SQL + "\nSELECT salary_text, salary_formatted FROM salaries\n"
+SALARY_RANGES_SQL = "WITH " + SALARY_STAGES_SQL + "\nSELECT salary_text, lo, hi FROM salaries\n"
+ANNUAL_SALARIES_SQL = ("WITH " + SALARY_STAGES_SQL
+                       + "\nSELECT salary_text, salary_min, salary_max, per_annum, per_hour, per_day FROM salaries\n")
+NORMALIZED_SALARIES_SQL = ("WITH " + SALARY_STAGES_SQL + "\nSELECT salary_text, salary_min, salary_max, per_annum, "
+                           "per_hour, per_day, salary_formatted FROM salaries\n")
+
+
 LATEST_LISTING_WITH_DESCRIPTION_SQL = """
 WITH l AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY ingest_seq DESC) AS rn

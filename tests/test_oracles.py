@@ -22,6 +22,10 @@ CASES = {
     "standardize_listings": (enrich.standardize_listings, enrich.STANDARD_LISTING_FIELDS_SQL),
     "resolve_posted_dates": (enrich.resolve_posted_dates, enrich.POSTED_DATES_SQL),
     "join_descriptions": (enrich.join_descriptions, enrich.LATEST_LISTING_WITH_DESCRIPTION_SQL),
+    "salary_text_rewrite": (enrich.salary_text_rewrite, enrich.SALARY_REWRITES_SQL),
+    "salary_range_extract": (enrich.salary_range_extract, enrich.SALARY_RANGES_SQL),
+    "salary_annualise": (enrich.salary_annualise, enrich.ANNUAL_SALARIES_SQL),
+    "normalize_salaries": (enrich.normalize_salaries, enrich.NORMALIZED_SALARIES_SQL),
     "flatten_response_metadata": (ingest.flatten_response_metadata, ingest.RESPONSE_PAGING_SQL),
     "flatten_related_searches": (ingest.flatten_related_searches, ingest.RELATED_SEARCH_ROWS_SQL),
     "flatten_search_results": (ingest.flatten_search_results, ingest.SEARCH_RESULT_ROWS_SQL),
