@@ -158,6 +158,92 @@ UNION ALL
 SELECT DISTINCT 'work_type', work_type FROM standard WHERE search_term = 'Data analyst' AND work_type IS NOT NULL
 """
 
+# Processed rows with their pay figures: each described listing joined with the figures of
+# its pay text (null text included), plus the readable term and normalised work type.
+_PROCESSED_PAY = "WITH " + _LATEST_DESCRIPTIONS + "," + _DESCRIBED + "," + enrich.SALARY_STAGES_SQL + """,
+processed_pay AS (
+  SELECT d.job_id, d.title, d.location, d.classification,
+    """ + enrich.TERM_SQL.replace("search_term", "d.search_term") + """ AS search_term,
+    """ + enrich.WORK_TYPE_SQL.replace("work_type", "d.work_type") + """ AS work_type,
+    coalesce(d.salary_text, 'Unknown') AS salary_text, s.per_annum, s.per_hour, s.per_day,
+    coalesce(s.per_annum BETWEEN 50000 AND 500000, false) AS valid
+  FROM described d JOIN salaries s ON s.salary_text IS NOT DISTINCT FROM d.salary_text)"""
+
+VALID_SALARY_FLAGS_SQL = _PROCESSED_PAY + """
+SELECT job_id, per_annum, valid,
+  CASE WHEN valid THEN 'Salary Mentioned' ELSE 'Salary Not Mentioned' END AS label
+FROM processed_pay
+"""
+
+SALARY_BY_WORK_TYPE_SQL = _PROCESSED_PAY + """
+SELECT work_type, round_even(avg(per_annum), 2) AS per_annum, count(*) AS listings
+FROM processed_pay WHERE valid AND work_type IS NOT NULL GROUP BY work_type
+"""
+
+SALARY_DISCLOSURE_SQL = _PROCESSED_PAY + """
+SELECT CASE WHEN valid THEN 'Salary Mentioned' ELSE 'Salary Not Mentioned' END AS label, count(*) AS listings,
+  round_even(100.0 * count(*) / (SELECT count(*) FROM processed_pay), 1) AS share
+FROM processed_pay GROUP BY valid
+"""
+
+SALARY_HISTOGRAM_SQL = _PROCESSED_PAY + """,
+binned AS (
+  SELECT CAST(least(floor((per_annum - 50000) / 4500.0::DOUBLE), 99) AS INTEGER) AS bin, count(*) AS listings
+  FROM processed_pay WHERE valid GROUP BY 1)
+SELECT CAST(b.i AS INTEGER) AS bin, 50000 + b.i * 4500.0::DOUBLE AS bin_lo, 50000 + (b.i + 1) * 4500.0::DOUBLE AS bin_hi,
+  coalesce(binned.listings, 0) AS listings
+FROM range(100) AS b(i) LEFT JOIN binned ON binned.bin = b.i
+"""
+
+SALARY_BY_SKILL_SQL = _PROCESSED_PAY + """
+SELECT l.label, round_even(avg(p.per_annum), 2) AS per_annum, count(*) AS listings
+FROM processed_pay p JOIN desc_labels l ON l.job_id = p.job_id AND l.category = 'skill'
+WHERE p.valid GROUP BY l.label HAVING count(*) > 10
+ORDER BY per_annum DESC, l.label LIMIT 30
+"""
+
+SALARY_BY_TITLE_SQL = _PROCESSED_PAY + """
+SELECT substr(title, 1, 35) AS title, avg(per_annum) AS per_annum, avg(per_hour) AS per_hour,
+  avg(per_day) AS per_day, count(*) AS listings
+FROM processed_pay WHERE per_annum > 0 AND per_annum < 600000 AND title IS NOT NULL
+GROUP BY 1 ORDER BY per_annum DESC, title LIMIT 100
+"""
+
+COMMON_TITLE_SALARIES_SQL = _PROCESSED_PAY + """
+SELECT title, avg(per_annum) AS per_annum, count(*) AS listings
+FROM processed_pay WHERE valid AND contains(lower(title), 'engineer')
+GROUP BY title HAVING count(*) > 5 ORDER BY per_annum DESC, title LIMIT 30
+"""
+
+RARE_HIGH_SALARY_TITLES_SQL = _PROCESSED_PAY + """
+SELECT substr(title, 1, 30) AS title, per_annum, listings FROM (
+  SELECT title, avg(per_annum) AS per_annum, count(*) AS listings
+  FROM processed_pay WHERE valid AND contains(lower(title), 'data')
+  GROUP BY title HAVING count(*) < 5 AND avg(per_annum) > 300000
+  ORDER BY per_annum DESC, title LIMIT 30)
+"""
+
+UNPARSED_PHRASES_SQL = _PROCESSED_PAY + """
+SELECT phrase, listings FROM (
+  SELECT salary_text AS phrase, count(*) AS listings FROM processed_pay
+  WHERE salary_text <> 'Unknown' AND per_annum = 0 AND regexp_matches(salary_text, '[A-Za-z]')
+  GROUP BY salary_text ORDER BY listings DESC, phrase LIMIT 25)
+WHERE NOT contains(phrase, '55k')
+"""
+
+SALARY_BY_LANGUAGE_SUBSTRING_SQL = _PROCESSED_PAY + """,
+joined AS (
+  SELECT p.job_id, p.per_annum,
+    coalesce(array_to_string(list_sort(list(l.label) FILTER (WHERE l.category = 'programming')), ':'), '') AS text
+  FROM processed_pay p LEFT JOIN desc_labels l ON l.job_id = p.job_id
+  WHERE p.valid GROUP BY p.job_id, p.per_annum),
+labels AS (SELECT DISTINCT label FROM keyword_map WHERE category = 'programming')
+SELECT labels.label, round_even(avg(joined.per_annum), 2) AS per_annum, count(*) AS listings
+FROM labels JOIN joined ON contains(joined.text, labels.label)
+GROUP BY labels.label HAVING count(*) > 10
+ORDER BY per_annum DESC, labels.label LIMIT 30
+"""
+
 def processed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The processed table over the whole raw tables of ``tables_dir``."""
     t = Tables(spark, tables_dir)

@@ -42,11 +42,23 @@ CASES = {
     "degree_counts": (reports.degree_counts, reports.DEGREE_COUNTS_SQL),
     "monthly_posted_listings": (reports.monthly_posted_listings, reports.MONTHLY_POSTED_SQL),
     "filter_listings": (reports.filter_listings, reports.FILTERED_LISTINGS_SQL),
+    "flag_valid_salaries": (reports.flag_valid_salaries, reports.VALID_SALARY_FLAGS_SQL),
+    "salary_by_work_type": (reports.salary_by_work_type, reports.SALARY_BY_WORK_TYPE_SQL),
+    "salary_disclosure_rate": (reports.salary_disclosure_rate, reports.SALARY_DISCLOSURE_SQL),
+    "salary_histogram": (reports.salary_histogram, reports.SALARY_HISTOGRAM_SQL),
+    "salary_by_skill": (reports.salary_by_skill, reports.SALARY_BY_SKILL_SQL),
+    "salary_by_title": (reports.salary_by_title, reports.SALARY_BY_TITLE_SQL),
+    "common_title_salaries": (reports.common_title_salaries, reports.COMMON_TITLE_SALARIES_SQL),
+    "rare_high_salary_titles": (reports.rare_high_salary_titles, reports.RARE_HIGH_SALARY_TITLES_SQL),
+    "unparsed_salary_phrases": (reports.unparsed_salary_phrases, reports.UNPARSED_PHRASES_SQL),
+    "salary_by_language_substring": (reports.salary_by_language_substring, reports.SALARY_BY_LANGUAGE_SUBSTRING_SQL),
 }
 
 
 def _hashable(row) -> tuple:
-    return tuple(tuple(v) if isinstance(v, list) else v for v in row)
+    """Lists as tuples; doubles rounded to 6 decimals, since means summed in another order
+    differ in their last bits."""
+    return tuple(tuple(v) if isinstance(v, list) else round(v, 6) if isinstance(v, float) else v for v in row)
 
 
 def _sql_rows(tables_dir: str, sql: str) -> tuple[list[str], Counter]:
