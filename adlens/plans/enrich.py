@@ -97,6 +97,12 @@ resolved AS (SELECT ingest_seq, job_id, posted, {POSTED_DATE_SQL} AS posted_date
 SELECT ingest_seq, job_id, posted, posted_date, strftime(posted_date, '%Y-%m') AS posted_month FROM resolved
 """
 
+CLEANED_TEXT_SQL = r"""
+SELECT DISTINCT ingest_seq, job_id, lower(regexp_replace(description, '[^\p{L}\p{N}_]+', ' ', 'g')) AS cleaned
+FROM job_descriptions
+"""
+
+
 def _replace_chain_sql(expr: str, patterns: list[str], target: str) -> str:
     for pattern in patterns:
         expr = f"replace({expr}, '{pattern}', '{target}')"

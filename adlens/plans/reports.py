@@ -244,6 +244,32 @@ GROUP BY labels.label HAVING count(*) > 10
 ORDER BY per_annum DESC, labels.label LIMIT 30
 """
 
+SKILL_DEMAND_BY_TERM_SQL = _PROCESSED_PAY + """,
+term_rows AS (SELECT search_term, count(*) AS selected FROM processed_pay GROUP BY search_term),
+counts AS (
+  SELECT p.search_term, l.label, count(*) AS listings
+  FROM processed_pay p JOIN desc_labels l ON l.job_id = p.job_id AND l.category = 'skill'
+  GROUP BY p.search_term, l.label)
+SELECT c.search_term, c.label, c.listings, round_even(100.0 * c.listings / t.selected, 2) AS share
+FROM counts c JOIN term_rows t USING (search_term)
+"""
+
+SALARY_BY_TITLE_BY_TERM_SQL = _PROCESSED_PAY + """
+SELECT search_term, substr(title, 1, 35) AS title, avg(per_annum) AS per_annum, avg(per_hour) AS per_hour,
+  avg(per_day) AS per_day, count(*) AS listings
+FROM processed_pay WHERE per_annum > 0 AND per_annum < 600000 AND title IS NOT NULL
+GROUP BY search_term, substr(title, 1, 35)
+"""
+
+PRECLEANED_TAGS_SQL = "WITH " + _LATEST_DESCRIPTIONS + "," + _DESCRIPTION_TERMS + """
+SELECT d.job_id,
+  list_sort(coalesce(list(DISTINCT h.label) FILTER (WHERE h.category = 'skill'), [])) AS skill,
+  list_sort(coalesce(list(DISTINCT h.label) FILTER (WHERE h.category = 'programming'), [])) AS programming,
+  list_sort(coalesce(list(DISTINCT h.label) FILTER (WHERE h.category = 'qualification'), [])) AS qualification
+FROM latest_desc d LEFT JOIN (SELECT * FROM term_hits WHERE label IS NOT NULL) h USING (job_id)
+GROUP BY d.job_id
+"""
+
 def processed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The processed table over the whole raw tables of ``tables_dir``."""
     t = Tables(spark, tables_dir)

@@ -51,6 +51,10 @@ CASES = {
     "common_title_salaries": (reports.common_title_salaries, reports.COMMON_TITLE_SALARIES_SQL),
     "rare_high_salary_titles": (reports.rare_high_salary_titles, reports.RARE_HIGH_SALARY_TITLES_SQL),
     "unparsed_salary_phrases": (reports.unparsed_salary_phrases, reports.UNPARSED_PHRASES_SQL),
+    "skill_demand_by_term": (reports.skill_demand_by_term, reports.SKILL_DEMAND_BY_TERM_SQL),
+    "salary_by_title_by_term": (reports.salary_by_title_by_term, reports.SALARY_BY_TITLE_BY_TERM_SQL),
+    "tag_descriptions_precleaned": (reports.tag_descriptions_precleaned, reports.PRECLEANED_TAGS_SQL),
+    "clean_description_text": (enrich.clean_description_text, enrich.CLEANED_TEXT_SQL),
     "salary_by_language_substring": (reports.salary_by_language_substring, reports.SALARY_BY_LANGUAGE_SUBSTRING_SQL),
 }
 
