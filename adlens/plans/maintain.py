@@ -18,6 +18,7 @@ from adlens.functions import listing as L
 from adlens.functions import salary
 from adlens.operators.tagging import tag_keywords
 from adlens.operators.keyed import dedup_by_key, update_seen_index as seen_update, upsert_latest
+from adlens.plans import enrich, reports
 from adlens.plans import processed as P
 from adlens.session import work_path
 from adlens.sources import files
@@ -71,6 +72,42 @@ WHERE latest.description IS NOT NULL
 """
 
 
+def _enriched_rows_sql(rows_cte: str) -> str:
+    """SQL enriching the rows of CTE ``rows`` (listing columns plus job_id's latest
+    description) into processed columns."""
+    return ("WITH " + reports.DESCRIPTION_LABEL_CTES + "," + enrich.SALARY_STAGES_SQL + "," + rows_cte + """,
+tags AS (
+  SELECT job_id,
+    list_sort(list(label) FILTER (WHERE category = 'skill')) AS skill,
+    list_sort(list(label) FILTER (WHERE category = 'programming')) AS programming,
+    list_sort(list(label) FILTER (WHERE category = 'qualification')) AS qualification
+  FROM desc_labels GROUP BY job_id)
+SELECT r.job_id, r.title, r.advertiser, r.classification, r.sub_classification,
+  (SELECT """ + enrich.POSTED_DATE_SQL + """ FROM (SELECT lower(r.posted) AS p, r.search_date AS search_date)) AS posted_date,
+  r.country, r.location, r.area,
+  """ + enrich.WORK_TYPE_SQL.replace("work_type", "r.work_type") + """ AS work_type,
+  r.salary_text, r.teaser, r.status, r.listing_type,
+  """ + enrich.TERM_SQL.replace("search_term", "r.search_term") + """ AS search_term,
+  r.search_location, r.search_date,
+  coalesce(t.skill, []) AS skill, coalesce(t.programming, []) AS programming,
+  coalesce(t.qualification, []) AS qualification,
+  s.salary_min, s.salary_max, s.per_annum, s.per_hour, s.per_day, s.salary_formatted
+FROM rows r
+LEFT JOIN tags t ON t.job_id = r.job_id
+JOIN salaries s ON s.salary_text IS NOT DISTINCT FROM r.salary_text
+""")
+
+
+PROCESSED_TABLE_SQL = _enriched_rows_sql("""
+rows AS (
+  SELECT l.* EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY ingest_seq DESC) AS rn
+    FROM listing_rows WHERE job_id IS NOT NULL) l
+  JOIN latest_desc USING (job_id) WHERE l.rn = 1)""")
+
+PREPARED_SIGHTINGS_SQL = _enriched_rows_sql("""
+rows AS (SELECT * FROM listing_rows WHERE job_id IS NOT NULL)""")
+
 def dedup_listings_first(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One whole row per ad id: the first sighting to arrive."""
     return dedup_by_key(Tables(spark, tables_dir).listing_rows, "job_id", "ingest_seq", keep="first")

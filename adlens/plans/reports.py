@@ -23,7 +23,7 @@ from adlens.sources.tables import Tables
 # Reference SQL for tagging and tag demand, over the raw tables as views of the same names.
 # Tokens: delete what is neither a word character nor white space, lower-case, split on
 # white space; each token is looked up exactly in the dictionary.
-_LATEST_DESCRIPTIONS = r"""
+DESCRIPTION_LABEL_CTES = r"""
 latest_desc AS (
   SELECT job_id, description FROM (
     SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY ingest_seq DESC) AS rn
@@ -38,7 +38,7 @@ desc_labels AS (
   FROM desc_tokens t JOIN keyword_map k ON k.token = t.tok WHERE k.label IS NOT NULL)"""
 
 DESCRIPTION_TAGS_SQL = f"""
-WITH {_LATEST_DESCRIPTIONS}
+WITH {DESCRIPTION_LABEL_CTES}
 SELECT d.job_id,
   list_sort(coalesce(list(l.label) FILTER (WHERE l.category = 'skill'), [])) AS skill,
   list_sort(coalesce(list(l.label) FILTER (WHERE l.category = 'programming'), [])) AS programming,
@@ -48,7 +48,7 @@ GROUP BY d.job_id
 """
 
 _DEMAND_TEMPLATE = """
-WITH """ + _LATEST_DESCRIPTIONS + """,
+WITH """ + DESCRIPTION_LABEL_CTES + """,
 described AS (
   SELECT DISTINCT l.job_id FROM listing_rows l JOIN latest_desc d USING (job_id) WHERE l.job_id IS NOT NULL),
 counts AS (
@@ -93,13 +93,13 @@ _TIER = """CASE WHEN bool_or(l.category = 'qualification' AND l.label = 'Higher
        WHEN bool_or(l.category = 'qualification' AND l.label = 'Certificate') THEN 'Certificate'
        ELSE 'No Degree' END"""
 
-QUALIFICATION_TIERS_SQL = "WITH " + _LATEST_DESCRIPTIONS + """
+QUALIFICATION_TIERS_SQL = "WITH " + DESCRIPTION_LABEL_CTES + """
 SELECT d.job_id, """ + _TIER + """ AS tier
 FROM latest_desc d LEFT JOIN desc_labels l USING (job_id)
 GROUP BY d.job_id
 """
 
-QUALIFICATION_SHARE_SQL = "WITH " + _LATEST_DESCRIPTIONS + "," + _DESCRIBED + """,
+QUALIFICATION_SHARE_SQL = "WITH " + DESCRIPTION_LABEL_CTES + "," + _DESCRIBED + """,
 tiers AS (
   SELECT d.job_id, """ + _TIER + """ AS tier
   FROM described d LEFT JOIN desc_labels l USING (job_id) GROUP BY d.job_id)
@@ -107,7 +107,7 @@ SELECT tier, count(*) AS listings, round_even(100.0 * count(*) / (SELECT count(*
 FROM tiers GROUP BY tier
 """
 
-DESCRIPTION_TERMS_SQL = "WITH " + _LATEST_DESCRIPTIONS + "," + _DESCRIPTION_TERMS + """
+DESCRIPTION_TERMS_SQL = "WITH " + DESCRIPTION_LABEL_CTES + "," + _DESCRIPTION_TERMS + """
 SELECT d.job_id,
   list_sort(coalesce(list(h.tok) FILTER (WHERE h.category = 'skill'), [])) AS skill_terms,
   list_sort(coalesce(list(h.tok) FILTER (WHERE h.category = 'programming'), [])) AS programming_terms,
@@ -116,24 +116,24 @@ FROM latest_desc d LEFT JOIN (SELECT DISTINCT job_id, category, tok FROM term_hi
 GROUP BY d.job_id
 """
 
-DEGREE_TERMS_SQL = "WITH " + _LATEST_DESCRIPTIONS + "," + _DESCRIPTION_TERMS + """
+DEGREE_TERMS_SQL = "WITH " + DESCRIPTION_LABEL_CTES + "," + _DESCRIPTION_TERMS + """
 SELECT job_id, requires_degree, degree_type FROM degree_terms
 """
 
-DEGREE_COUNTS_SQL = "WITH " + _LATEST_DESCRIPTIONS + "," + _DESCRIPTION_TERMS + "," + _DESCRIBED + """
+DEGREE_COUNTS_SQL = "WITH " + DESCRIPTION_LABEL_CTES + "," + _DESCRIPTION_TERMS + "," + _DESCRIBED + """
 SELECT 'requires_degree' AS dimension, CAST(requires_degree AS VARCHAR) AS value, count(*) AS listings
 FROM described JOIN degree_terms USING (job_id) GROUP BY requires_degree
 UNION ALL
 SELECT 'degree_type', degree_type, count(*) FROM described JOIN degree_terms USING (job_id) GROUP BY degree_type
 """
 
-MONTHLY_POSTED_SQL = "WITH " + _LATEST_DESCRIPTIONS + "," + _DESCRIBED + """,
+MONTHLY_POSTED_SQL = "WITH " + DESCRIPTION_LABEL_CTES + "," + _DESCRIBED + """,
 dated AS (SELECT """ + enrich.POSTED_DATE_SQL + """ AS posted_date FROM (SELECT *, lower(posted) AS p FROM described))
 SELECT strftime(posted_date, '%Y-%m') AS posted_month, count(*) AS listings
 FROM dated WHERE posted_date IS NOT NULL GROUP BY posted_month
 """
 
-FILTERED_LISTINGS_SQL = "WITH " + _LATEST_DESCRIPTIONS + "," + _DESCRIBED + """,
+FILTERED_LISTINGS_SQL = "WITH " + DESCRIPTION_LABEL_CTES + "," + _DESCRIBED + """,
 standard AS (
   SELECT job_id, """ + enrich.TERM_SQL + """ AS search_term, location, classification,
     """ + enrich.WORK_TYPE_SQL + """ AS work_type
@@ -143,7 +143,7 @@ WHERE search_term = 'Data analyst' AND classification = 'Information & Technolog
 """
 
 
-FACET_VALUES_SQL = "WITH " + _LATEST_DESCRIPTIONS + "," + _DESCRIBED + """,
+FACET_VALUES_SQL = "WITH " + DESCRIPTION_LABEL_CTES + "," + _DESCRIBED + """,
 standard AS (
   SELECT """ + enrich.TERM_SQL + """ AS search_term, location, classification,
     """ + enrich.WORK_TYPE_SQL + """ AS work_type
@@ -160,7 +160,7 @@ SELECT DISTINCT 'work_type', work_type FROM standard WHERE search_term = 'Data a
 
 # Processed rows with their pay figures: each described listing joined with the figures of
 # its pay text (null text included), plus the readable term and normalised work type.
-_PROCESSED_PAY = "WITH " + _LATEST_DESCRIPTIONS + "," + _DESCRIBED + "," + enrich.SALARY_STAGES_SQL + """,
+_PROCESSED_PAY = "WITH " + DESCRIPTION_LABEL_CTES + "," + _DESCRIBED + "," + enrich.SALARY_STAGES_SQL + """,
 processed_pay AS (
   SELECT d.job_id, d.title, d.location, d.classification,
     """ + enrich.TERM_SQL.replace("search_term", "d.search_term") + """ AS search_term,
@@ -261,7 +261,7 @@ FROM processed_pay WHERE per_annum > 0 AND per_annum < 600000 AND title IS NOT N
 GROUP BY search_term, substr(title, 1, 35)
 """
 
-PRECLEANED_TAGS_SQL = "WITH " + _LATEST_DESCRIPTIONS + "," + _DESCRIPTION_TERMS + """
+PRECLEANED_TAGS_SQL = "WITH " + DESCRIPTION_LABEL_CTES + "," + _DESCRIPTION_TERMS + """
 SELECT d.job_id,
   list_sort(coalesce(list(DISTINCT h.label) FILTER (WHERE h.category = 'skill'), [])) AS skill,
   list_sort(coalesce(list(DISTINCT h.label) FILTER (WHERE h.category = 'programming'), [])) AS programming,

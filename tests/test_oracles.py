@@ -55,6 +55,8 @@ CASES = {
     "salary_by_title_by_term": (reports.salary_by_title_by_term, reports.SALARY_BY_TITLE_BY_TERM_SQL),
     "tag_descriptions_precleaned": (reports.tag_descriptions_precleaned, reports.PRECLEANED_TAGS_SQL),
     "clean_description_text": (enrich.clean_description_text, enrich.CLEANED_TEXT_SQL),
+    "refresh_full": (maintain.refresh_full, maintain.PROCESSED_TABLE_SQL),
+    "prepare_listings": (enrich.prepare_listings, maintain.PREPARED_SIGHTINGS_SQL),
     "salary_by_language_substring": (reports.salary_by_language_substring, reports.SALARY_BY_LANGUAGE_SUBSTRING_SQL),
 }
 
