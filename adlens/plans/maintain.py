@@ -108,6 +108,14 @@ rows AS (
 PREPARED_SIGHTINGS_SQL = _enriched_rows_sql("""
 rows AS (SELECT * FROM listing_rows WHERE job_id IS NOT NULL)""")
 
+EXPORTED_PROCESSED_SQL = ("SELECT job_id, array_to_string(skill, ':') AS skill, array_to_string(programming, ':') "
+                          "AS programming, array_to_string(qualification, ':') AS qualification, per_annum FROM ("
+                          + PROCESSED_TABLE_SQL + ")")
+
+DATABASE_PROCESSED_SQL = ("SELECT job_id, title, array_to_string(skill, ':') AS skill, "
+                          "array_to_string(programming, ':') AS programming, per_annum FROM ("
+                          + PROCESSED_TABLE_SQL + ")")
+
 def dedup_listings_first(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One whole row per ad id: the first sighting to arrive."""
     return dedup_by_key(Tables(spark, tables_dir).listing_rows, "job_id", "ingest_seq", keep="first")
