@@ -286,6 +286,13 @@ def read_landing(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFr
     return spark.read.parquet(root)
 
 
+LANDING_KEY_COUNTS_SQL = """
+SELECT coalesce(replace(lower(search_term), ' ', '-'), 'unknown') AS term,
+  coalesce(replace(lower(search_location), ' ', '-'), 'unknown') AS loc,
+  search_date AS day, count(*) AS rows
+FROM listing_rows GROUP BY ALL
+"""
+
 def land_listing_files(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Land all raw listing rows partitioned by term, location and day; rows per key."""
     root = work_path(spark, "landing")

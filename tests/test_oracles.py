@@ -58,6 +58,7 @@ CASES = {
     "refresh_full": (maintain.refresh_full, maintain.PROCESSED_TABLE_SQL),
     "prepare_listings": (enrich.prepare_listings, maintain.PREPARED_SIGHTINGS_SQL),
     "export_processed_csv": (maintain.export_processed_csv, maintain.EXPORTED_PROCESSED_SQL),
+    "land_listing_files": (maintain.land_listing_files, maintain.LANDING_KEY_COUNTS_SQL),
     "sync_processed_database": (maintain.sync_processed_database, maintain.DATABASE_PROCESSED_SQL),
     "salary_by_language_substring": (reports.salary_by_language_substring, reports.SALARY_BY_LANGUAGE_SUBSTRING_SQL),
 }
