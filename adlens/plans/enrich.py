@@ -203,6 +203,63 @@ NORMALIZED_SALARIES_SQL = ("WITH " + SALARY_STAGES_SQL + "\nSELECT salary_text,
                            "per_hour, per_day, salary_formatted FROM salaries\n")
 
 
+_EXPLICIT_REWRITE_SQL = "replace(replace(lower(replace(salary_text, 'to', '-')), 'k', '000'), ',', '')"
+for _patterns, _target in ((salary.EXPLICIT_HOUR_PATTERNS, "per hr"), (salary.EXPLICIT_DAY_PATTERNS, "per dy"),
+                           (salary.EXPLICIT_FORTNIGHT_PATTERNS, "per fn"), (salary.EXPLICIT_WEEK_PATTERNS, "per wk")):
+    _EXPLICIT_REWRITE_SQL = _replace_chain_sql(_EXPLICIT_REWRITE_SQL, _patterns, _target)
+_SQL_ANY = "([0-9]+)"
+
+# The older explicit rules: only a written period counts, '$' optional unless the text has
+# exactly one hyphen, spaced digits not joined, no repair and no halving.
+EXPLICIT_SALARIES_SQL = """
+WITH texts AS (SELECT DISTINCT salary_text FROM listing_rows),
+rewritten AS (
+  SELECT salary_text, salary_text IS NULL OR salary_text IN ('', 'Unknown') AS blank,
+    coalesce(""" + _EXPLICIT_REWRITE_SQL + """, '') AS f
+  FROM texts),
+parts AS (
+  SELECT *, length(f) - length(replace(f, '-', '')) AS n,
+    list_filter(list_transform(regexp_extract_all(f, '""" + _SQL_ANY + """', 1),
+                               lambda x: TRY_CAST(x AS DOUBLE)), lambda x: x > 20) AS a
+  FROM rewritten),
+paired AS (
+  SELECT *, list_filter(list_transform(generate_series(1, len(a)), lambda i: {'lo': a[i], 'hi':
+      list_filter(list_slice(a, i + 1, len(a)), lambda y: a[i] / y > 0.5 AND a[i] / y < 2)[1]}),
+    lambda q: q.hi IS NOT NULL)[-1] AS pair
+  FROM parts),
+ranged AS (
+  SELECT salary_text, blank, f,
+    CASE WHEN blank THEN 0.0::DOUBLE
+         WHEN n = 0 THEN """ + _first_amount_sql("f", _SQL_ANY) + """
+         WHEN n = 1 THEN """ + _zero_below_sql(_first_amount_sql("split_part(f, '-', 1)", _SQL_DOLLAR)) + """
+         ELSE coalesce(pair.lo, 0.0::DOUBLE) END AS lo,
+    CASE WHEN blank THEN 0.0::DOUBLE
+         WHEN n = 0 THEN """ + _first_amount_sql("f", _SQL_ANY) + """
+         WHEN n = 1 THEN """ + _zero_below_sql(_first_amount_sql("split_part(f, '-', 2)", _SQL_ANY)) + """
+         ELSE coalesce(pair.hi, 0.0::DOUBLE) END AS hi
+  FROM paired),
+mids AS (
+  SELECT *, CASE WHEN lo <> 0 AND hi <> 0 THEN floor((lo + hi) / 2) WHEN lo <> 0 THEN lo ELSE hi END AS mid
+  FROM ranged),
+mult AS (
+  SELECT *, CAST(CASE WHEN lo > 1000000 OR hi > 1000000 OR mid > 1000000 THEN 0.001
+       WHEN contains(f, 'per hr') AND mid < 999 THEN 1976
+       WHEN contains(f, 'per dy') AND mid < 4000 THEN 260
+       WHEN contains(f, 'per wk') AND mid < 20000 THEN 52
+       WHEN contains(f, 'per fn') AND mid < 40000 THEN 26
+       ELSE 1 END AS DOUBLE) AS m
+  FROM mids),
+figures AS (
+  SELECT salary_text,
+    CASE WHEN blank OR mid = 0 THEN 0.0::DOUBLE ELSE lo * m END AS salary_min,
+    CASE WHEN blank OR mid = 0 THEN 0.0::DOUBLE ELSE hi * m END AS salary_max,
+    CASE WHEN blank OR mid = 0 THEN 0.0::DOUBLE ELSE mid * m END AS per_annum
+  FROM mult)
+SELECT salary_text, salary_min, salary_max, per_annum, floor(per_annum / 1976) AS per_hour,
+  floor(per_annum / 260) AS per_day
+FROM figures
+"""
+
 LATEST_LISTING_WITH_DESCRIPTION_SQL = """
 WITH l AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY ingest_seq DESC) AS rn

@@ -293,6 +293,12 @@ SELECT coalesce(replace(lower(search_term), ' ', '-'), 'unknown') AS term,
 FROM listing_rows GROUP BY ALL
 """
 
+REPLAYED_LISTINGS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY search_date DESC, ingest_seq DESC) AS rn
+  FROM listing_rows WHERE job_id IS NOT NULL) WHERE rn = 1
+"""
+
 def land_listing_files(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Land all raw listing rows partitioned by term, location and day; rows per key."""
     root = work_path(spark, "landing")

@@ -270,6 +270,9 @@ FROM latest_desc d LEFT JOIN (SELECT * FROM term_hits WHERE label IS NOT NULL) h
 GROUP BY d.job_id
 """
 
+WORD_CLOUD_SQL = ("SELECT listings AS weight, phrase AS word, '#ff7f0e' AS color, "
+                  "'https://www.google.com/search?q=' || phrase AS url FROM (" + UNPARSED_PHRASES_SQL + ")")
+
 def processed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The processed table over the whole raw tables of ``tables_dir``."""
     t = Tables(spark, tables_dir)

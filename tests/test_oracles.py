@@ -59,6 +59,9 @@ CASES = {
     "prepare_listings": (enrich.prepare_listings, maintain.PREPARED_SIGHTINGS_SQL),
     "export_processed_csv": (maintain.export_processed_csv, maintain.EXPORTED_PROCESSED_SQL),
     "land_listing_files": (maintain.land_listing_files, maintain.LANDING_KEY_COUNTS_SQL),
+    "replay_daily_upserts": (maintain.replay_daily_upserts, maintain.REPLAYED_LISTINGS_SQL),
+    "salary_phrase_export": (reports.salary_phrase_export, reports.WORD_CLOUD_SQL),
+    "normalize_salaries_explicit": (enrich.normalize_salaries_explicit, enrich.EXPLICIT_SALARIES_SQL),
     "sync_processed_database": (maintain.sync_processed_database, maintain.DATABASE_PROCESSED_SQL),
     "salary_by_language_substring": (reports.salary_by_language_substring, reports.SALARY_BY_LANGUAGE_SUBSTRING_SQL),
 }
