@@ -89,6 +89,18 @@ def tag_demand(df: DataFrame, tag_col: str = "skill", top_n: int | str = ALL,
     return out.orderBy(F.col("listings").desc(), F.col("label").asc()).limit(_top(top_n))
 
 
+
+def tag_mention_totals(df: DataFrame, categories: Sequence[str] = ("skill", "programming")) -> DataFrame:
+    """Per category: the selected rows and the total label mentions among them (the sum of
+    the per-label listing counts that ``tag_demand`` reports), in one aggregation."""
+    sizes = [F.size(F.array_distinct(F.coalesce(F.col(c), F.array().cast("array<string>")))).alias(c)
+             for c in categories]
+    totals = df.select(*sizes).agg(F.count(F.lit(1)).alias("listings"),
+                                   *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in categories])
+    rows = F.array(*[F.struct(F.lit(c).alias("category"), F.col(c).alias("mentions")) for c in categories])
+    return totals.select(F.explode(rows).alias("t"), "listings").select(
+        "t.category", F.col("listings").cast("bigint").alias("listings"), "t.mentions")
+
 def qualification_share(df: DataFrame) -> DataFrame:
     """Listings and share (2 dp) per qualification tier; the tiers partition the rows."""
     tiers = df.select(L.qualification_tier("qualification").alias("tier")).groupBy("tier").agg(

@@ -273,6 +273,15 @@ GROUP BY d.job_id
 WORD_CLOUD_SQL = ("SELECT listings AS weight, phrase AS word, '#ff7f0e' AS color, "
                   "'https://www.google.com/search?q=' || phrase AS url FROM (" + UNPARSED_PHRASES_SQL + ")")
 
+TAG_MENTION_TOTALS_SQL = "WITH " + DESCRIPTION_LABEL_CTES + "," + _DESCRIBED + """,
+per_category AS (
+  SELECT l.category, count(*) AS mentions
+  FROM described d JOIN desc_labels l USING (job_id)
+  WHERE l.category IN ('skill', 'programming') GROUP BY l.category)
+SELECT c.category, (SELECT count(*) FROM described) AS listings, coalesce(p.mentions, 0) AS mentions
+FROM (VALUES ('skill'), ('programming')) AS c(category) LEFT JOIN per_category p USING (category)
+"""
+
 def processed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The processed table over the whole raw tables of ``tables_dir``."""
     t = Tables(spark, tables_dir)
@@ -307,6 +316,10 @@ def filter_listings(spark: SparkSession, tables_dir: str, term: str = "Data anal
     return df.select("job_id", "search_term", "location", "classification", "work_type")
 
 
+def tag_mention_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Selected listings and total skill and language mentions, as the demand report's totals."""
+    return R.tag_mention_totals(processed_table(spark, tables_dir))
+
 def qualification_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listings and share per qualification tier."""
     return R.qualification_share(processed_table(spark, tables_dir))

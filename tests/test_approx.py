@@ -1,4 +1,5 @@
-"""Approximate reports checked against exact brute-force answers on the mid-size tables."""
+"""Approximate reports checked against exact brute-force answers, and report totals checked
+against the per-label counts, on the mid-size tables."""
 
 import bisect
 from collections import defaultdict
@@ -42,3 +43,11 @@ def test_distinct_ads_within_five_percent_and_never_above_sightings(spark, mid_d
         assert r["sightings"] == sightings
         assert r["ads"] <= r["sightings"]
         assert abs(r["ads"] - ads) <= 0.05 * ads, (r["term"], r["ads"], ads)
+
+
+def test_mention_totals_equal_the_sum_of_label_counts(spark, mid_dir):
+    totals = {r["category"]: r for r in reports.tag_mention_totals(spark, mid_dir).collect()}
+    for category, job in (("skill", reports.skill_demand), ("programming", reports.language_demand)):
+        demand = job(spark, mid_dir).collect()
+        assert totals[category]["mentions"] == sum(r["listings"] for r in demand)
+        assert all(r["listings"] <= totals[category]["listings"] for r in demand)

@@ -37,6 +37,7 @@ CASES = {
     "language_demand": (reports.language_demand, reports.LANGUAGE_DEMAND_SQL),
     "classify_qualifications": (reports.classify_qualifications, reports.QUALIFICATION_TIERS_SQL),
     "qualification_share": (reports.qualification_share, reports.QUALIFICATION_SHARE_SQL),
+    "tag_mention_totals": (reports.tag_mention_totals, reports.TAG_MENTION_TOTALS_SQL),
     "match_description_terms": (reports.match_description_terms, reports.DESCRIPTION_TERMS_SQL),
     "classify_degree_terms": (reports.classify_degree_terms, reports.DEGREE_TERMS_SQL),
     "degree_counts": (reports.degree_counts, reports.DEGREE_COUNTS_SQL),
