@@ -8,8 +8,10 @@ is the case for a bare local session.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -38,16 +40,45 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
     return spark
 
 
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers.
+
+    Functions that run in tasks are sent by reference, so workers must find the package even
+    where it is on the driver's path only. Its sources are added to the session once.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _shipped:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    top = os.path.dirname(package)
+    archive = os.path.join(tempfile.mkdtemp(prefix="adlens-package-"), "adlens-package.zip")
+    with zipfile.ZipFile(archive, "w") as z:
+        for folder, _, files in os.walk(package):
+            for name in sorted(files):
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    z.write(path, os.path.relpath(path, top))
+    spark.sparkContext.addPyFile(archive)
+    _shipped.add(app)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job state, as configured on the session.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). Only when neither is
-    set, as in a bare local session, a fresh folder is created and registered.
+    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). When neither is set,
+    a local session gets a fresh folder; on a cluster that would be a disk of the driver
+    alone, so the setting is required there.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError(f"set spark.checkpoint.dir to a folder that all machines of {master} share")
         root = tempfile.mkdtemp(prefix="adlens-checkpoints-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
