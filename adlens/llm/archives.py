@@ -25,6 +25,8 @@ from adlens.session import ship_package, work_path
 
 #: Uncompressed bytes after which a frame ends, and compressed bytes after which a bundle ends.
 FRAME, BUNDLE = 1 << 20, 256 << 20
+#: Compressed bytes that one task reads.
+TASK = 64 << 20
 _SKIPPABLE, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -156,6 +158,10 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     ship_package(index.sparkSession)
     frames = index.groupBy("bundle", "frame_start", "frame_bytes").agg(
         F.collect_list(F.struct("record_start", "record_bytes")).alias("records"))
+    # the index is small beside the frames that its rows stand for, so tasks are set by the latter
+    packed = frames.agg(F.sum("frame_bytes")).first()[0] or 0
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, packed // TASK)
+    frames = frames.repartition(tasks, "bundle", "frame_start")
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, path = fs.FileSystem.from_uri(folder)
