@@ -23,6 +23,9 @@ RADIUS = 19
 #: Benchmark shingles up to this number are sent to every executor (24 bytes each); more are joined
 #: by a shuffle.
 BROADCAST_SHINGLES = 1_000_000
+#: Documents with windows are marked in a table of so many places at most, sent to every executor.
+#: It keeps nearly all other texts out of the shuffle that brings texts and windows together.
+MARKS = 1 << 20
 
 
 def _words(text: Column) -> Column:
@@ -104,15 +107,17 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = SIM
     small = items.count() <= BROADCAST_SHINGLES
     sent = F.broadcast if small else (lambda df: df)
 
-    texts = docs.select("doc_id", _row_key().alias("doc"),
-                        _shingles(F.col("text")).alias("shingles"))
-    hits = (texts.select("doc", F.posexplode("shingles").alias("found", "shingle"))
+    texts = docs.select("doc_id", _row_key().alias("doc"), "text")
+    hits = (texts.select("doc", F.posexplode(_shingles(F.col("text"))).alias("found", "shingle"))
             .join(sent(items), "shingle"))
     # where the item would begin, moved inside the document
     windows = stored(hits.select("doc", "item_id", "count",
                                  F.greatest(F.col("found") - F.col("at"), F.lit(0)).alias("start")).distinct(), "windows")
     laid = windows.groupBy("doc").agg(F.collect_list(F.struct("item_id", "start", "count")).alias("windows"))
-    inside = (texts.join(laid, "doc").select("doc_id", "doc", "shingles", F.explode("windows").alias("w"))
+    mark = F.pmod("doc", F.lit(MARKS))
+    marked = texts.join(F.broadcast(windows.select(mark.alias("mark")).distinct()), mark == F.col("mark"), "left_semi")
+    inside = (marked.join(laid, "doc").select("doc_id", "doc", _shingles(F.col("text")).alias("shingles"), "windows")
+              .select("doc_id", "doc", "shingles", F.explode("windows").alias("w"))
               .select("doc_id", "doc", "w.item_id", "w.start", "w.count",
                       F.explode(F.slice("shingles", F.col("w.start") + 1, F.col("w.count"))).alias("shingle")))
     keys = ("doc_id", "doc", "item_id", "start", "count")
