@@ -28,7 +28,7 @@ PIECE = 1 << 20
 #: Places in the table that marks candidate lines; it is sent to every executor.
 MARKS = 1 << 20
 
-KEYS = "key long, line long, letters long, indexed boolean"
+KEYS = "key long, line long, letters int, indexed boolean"
 
 
 def _segments(length: int, edits: int) -> list[tuple[int, int]]:
@@ -62,7 +62,7 @@ def _keys(lines: list[str], edits: int, known: dict) -> pa.RecordBatch:
     digest = xxhash.xxh3_64_intdigest
     codes = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32)
     starts = np.cumsum([0, *map(len, lines[:-1])])
-    classes = np.uint64(1) << ((codes * np.uint32(2654435761)) >> np.uint32(26)).astype(np.uint64)
+    classes = np.uint32(1) << ((codes * np.uint32(2654435761)) >> np.uint32(27))
     letters = np.bitwise_xor.reduceat(classes, starts)
     keys, counts, indexed = [], [], []
     for line in lines:
@@ -75,9 +75,10 @@ def _keys(lines: list[str], edits: int, known: dict) -> pa.RecordBatch:
         indexed += flags
         counts.append(len(parts))
     ids = np.array([xxhash.xxh64_intdigest(x, 42) for x in lines], np.uint64)
-    longs = (np.array(keys, np.uint64), np.repeat(ids, counts), np.repeat(letters, counts))
-    return pa.RecordBatch.from_arrays([*[pa.array(x.view(np.int64)) for x in longs], pa.array(indexed, pa.bool_())],
-                                      ["key", "line", "letters", "indexed"])
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.array(keys, np.uint64).view(np.int64)), pa.array(np.repeat(ids, counts).view(np.int64)),
+         pa.array(np.repeat(letters, counts).view(np.int32)), pa.array(indexed, pa.bool_())],
+        ["key", "line", "letters", "indexed"])
 
 
 def within(a: str, b: str, edits: int) -> bool:
