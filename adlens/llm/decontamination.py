@@ -124,7 +124,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = SIM
     weighted = inside.groupBy(*keys, "shingle").agg(F.count("*").alias("weight"))
     own = items.groupBy("item_id", "shingle").agg(F.count("*").alias("own"))
     shared = (weighted.join(sent(own), ["item_id", "shingle"], "left")
-              .select(*keys, "shingle", "weight", F.coalesce(F.least("weight", "own"), F.lit(0)).alias("shared")))
+              .select(*keys, "shingle", "weight", F.least("weight", F.coalesce("own", F.lit(0))).alias("shared")))
     prints = stored(_print(shared, *keys), "window-fingerprints")
     item_prints = _print(own.withColumnRenamed("own", "weight"), "item_id")
 

@@ -96,17 +96,18 @@ def fit(labelled: DataFrame, per_language: int = 300, clusters: int = 3,
 
     def count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"lang": batch["lang"],
-                                "grams": [gram_counts(t).astype(np.float32) for t in batch["text"]]})
+            yield pd.DataFrame({"lang": batch["lang"], "grams": [
+                np.log1p(gram_counts(t)).astype(np.float32).tobytes() for t in batch["text"]]})
 
     sample = (usable.where(spread < share[F.col("lang")]).select("lang", "text")
-              .mapInPandas(count_grams, "lang string, grams array<float>").toPandas())
+              .mapInPandas(count_grams, "lang string, grams binary").toPandas())
     if sample.empty:
         return LanguageModel([], np.zeros((0, FEATURES)), np.ones(FEATURES), 1.0)
     sample = sample.sort_values("lang", kind="stable")
-    grams = np.stack(sample["grams"])
-    idf = np.log((1 + len(grams)) / (1 + (grams > 0).sum(0))) + 1
-    vectors = np.log1p(grams) * idf
+    # one array in single precision, weighted and scaled in place, to keep the driver small
+    vectors = np.frombuffer(bytearray().join(sample.pop("grams")), np.float32).reshape(-1, FEATURES)
+    idf = (np.log((1 + len(vectors)) / (1 + np.count_nonzero(vectors, axis=0))) + 1).astype(np.float32)
+    vectors *= idf
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     languages, centres, lowest = [], [], 1.0
     for lang, rows in sample.reset_index(drop=True).groupby("lang").groups.items():
