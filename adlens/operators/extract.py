@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from adlens.functions.html import first_element, first_text, marked_elements
 from adlens.functions.text import SPACE_CLASS
+from adlens.session import ship_package
 
 UNKNOWN = "Unknown"
 
@@ -151,6 +152,8 @@ def _marked_text_rows(marks: tuple[str, ...]):
 
 
 def _with_binary_body(pages: DataFrame) -> DataFrame:
+    """The only columns that Python tasks need, once their workers can import this package."""
+    ship_package(pages.sparkSession)
     return pages.select("page_id", F.col("body").cast("binary").alias("__body"))
 
 

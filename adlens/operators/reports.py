@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlens.functions import listing as L
+from adlens.operators.tagging import text_array
 
 ALL = "All"
 # Top-N choices of the dashboard; 'All' means 100.
@@ -197,7 +198,7 @@ def salary_by_tag(df: DataFrame, tag_col: str = "skill", min_count: int = 10, to
         hits = rows.select(F.explode(F.array_distinct(tag_col)).alias("label"), "per_annum")
     else:
         joined = F.array_join(F.array_sort(F.coalesce(F.col(tag_col), F.array().cast("array<string>"))), ":")
-        cands = F.array(*[F.lit(x) for x in sorted(set(labels))]).cast("array<string>")
+        cands = text_array(sorted(set(labels)))
         hits = rows.select(F.explode(F.filter(cands, lambda lab: F.instr(joined, lab) > 0)).alias("label"),
                            "per_annum")
     agg = hits.groupBy("label").agg(F.avg("per_annum").alias("per_annum"), F.count(F.lit(1)).alias("listings"))

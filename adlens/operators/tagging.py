@@ -8,8 +8,8 @@ text. Each category becomes one array column of distinct labels sorted by code p
 
 Two strategies give the same result:
 
-* ``literal`` (default for small dictionaries): the dictionary is collected once, its size
-  checked, and embedded in the plan as literal maps. Tagging is then a narrow projection
+* ``literal`` (default): the dictionary is collected once, its size
+  checked, and embedded in the plan as a constant map. Tagging is then a narrow projection
   with no shuffle and no join.
 * ``join``: tokens are exploded and joined with the dictionary, then regrouped per key.
   Used when the dictionary is too large to embed.
@@ -25,8 +25,15 @@ from pyspark.sql import functions as F
 from adlens.functions.text import clean_text, clean_tokens, tokens
 from adlens.schemas import CATEGORIES
 
-# Largest dictionary embedded as literals in the plan; larger ones are joined.
-MAX_LITERAL_ENTRIES = 20000
+# Largest dictionary held by the driver and embedded in the plan (some tens of MB).
+MAX_LITERAL_ENTRIES = 1_000_000
+
+
+def text_array(values: Sequence[str]) -> Column:
+    """A constant array of strings. One literal holds them all, joined by a character that
+    text tables don't hold, so a plan doesn't grow by a node per value."""
+    return F.split(F.lit("\x00".join(values)), "\x00") if values else empty_tags()
+
 
 def empty_tags() -> Column:
     """An empty array of strings."""
@@ -50,21 +57,13 @@ def dictionary_entries(dictionary: DataFrame, limit: int = MAX_LITERAL_ENTRIES)
     return out
 
 
-def _literal_map(entries: dict[str, list[str]]) -> Column:
-    keys = sorted(entries)
-    return F.map_from_arrays(
-        F.array(*[F.lit(k) for k in keys]).cast("array<string>"),
-        F.array(*[F.array(*[F.lit(v) for v in entries[k]]) for k in keys]).cast("array<array<string>>"),
-    )
-
-
 def _labels_for(toks: Column, entries: dict[str, list[str]]) -> Column:
     if not entries:
         return empty_tags()
-    keys = F.array(*[F.lit(k) for k in sorted(entries)]).cast("array<string>")
-    m = _literal_map(entries)
-    hits = F.array_intersect(toks, keys)
-    return F.array_sort(F.array_distinct(F.flatten(F.transform(hits, lambda t: m[t]))))
+    keys = sorted(entries)
+    labels = F.map_from_arrays(text_array(keys), text_array(["\x01".join(entries[k]) for k in keys]))
+    hits = F.array_intersect(toks, text_array(keys))
+    return F.array_sort(F.array_distinct(F.flatten(F.transform(hits, lambda t: F.split(labels[t], "\x01")))))
 
 
 def tag_keywords(df: DataFrame, text_col: str, dictionary: DataFrame,
@@ -121,6 +120,6 @@ def match_terms(df: DataFrame, text_col: str, vocabularies: dict[str, Sequence[s
     staged = df.withColumn("__tokens", F.array_distinct(clean_tokens(text_col)))
     for c in vocabularies:
         terms = sorted(set(vocabularies[c]))
-        vocab = F.array(*[F.lit(t) for t in terms]).cast("array<string>") if terms else empty_tags()
-        staged = staged.withColumn(f"{c}{suffix}", F.array_sort(F.array_intersect(F.col("__tokens"), vocab)))
+        staged = staged.withColumn(f"{c}{suffix}",
+                                   F.array_sort(F.array_intersect(F.col("__tokens"), text_array(terms))))
     return staged.drop("__tokens")

@@ -190,9 +190,13 @@ def ingest_search_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_related_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily trends of advertised totals from stored related-search responses."""
+    """Daily trends of advertised totals from stored related-search responses; unusable
+    responses are written to a quarantine table."""
     t = Tables(spark, tables_dir)
-    table = SnapshotTable(spark, work_path(spark, "ingest_related_searches"), schemas.TRENDS)
+    root = work_path(spark, "ingest_related_searches")
+    bad = X.quarantine_payloads(t.search_responses.filter(F.col("endpoint") == "related"), None)
+    bad.write.mode("overwrite").parquet(f"{root}/quarantine")
+    table = SnapshotTable(spark, f"{root}/trends", schemas.TRENDS)
     return table.commit(ingest_related(t.search_responses, table.read()))
 
 

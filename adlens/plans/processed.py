@@ -108,8 +108,9 @@ def select_unprocessed(listing_rows: DataFrame, processed: DataFrame) -> DataFra
 def refresh_incremental(listing_rows: DataFrame, job_descriptions: DataFrame, dictionary: DataFrame,
                         processed: DataFrame) -> DataFrame:
     """Rows to append to ``processed``: described ads whose job_id is not stored yet,
-    enriched. The anti-join runs before enrichment, so stored ads cost nothing; appending
-    the result and running again yields no rows."""
-    fresh_ids = listing_rows.join(processed.select("job_id"), "job_id", "left_anti")
+    enriched. Sightings are first reduced to one row per ad, so an ad seen very often never
+    gathers in one task; the anti-join then runs before enrichment, so stored ads cost
+    nothing. Appending the result and running again yields no rows."""
+    fresh_ids = select_unprocessed(listing_rows, processed)
     new_desc = job_descriptions.join(processed.select("job_id"), "job_id", "left_anti")
     return build_processed(fresh_ids, new_desc, dictionary)

@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from adlens.operators.reports import salary_by_tag
 from adlens.operators.tagging import match_terms, tag_keywords
 from adlens.sources.tables import read_table
 
@@ -77,3 +78,21 @@ def test_token_with_several_labels_gives_all_of_them(spark):
         assert rows[1]["skill"] == ["AWS", "Azure", "Excel"], strategy
         assert rows[1]["programming"] == ["Go"], strategy
         assert rows[2]["skill"] == [] and rows[2]["qualification"] == [], strategy
+
+
+def test_large_dictionary_gives_the_same_columns(spark):
+    entries = [("skill", f"tok{i}", f"Label {i % 20_000}") for i in range(25_000)] + [("skill", "tok7", "Also")]
+    dictionary = spark.createDataFrame(entries, "category string, token string, label string")
+    ads = spark.createDataFrame([(1, "Tok7 and tok20007, tok24999"), (2, None)], "job_id long, description string")
+    tagged = {r.job_id: r.skill for r in tag_keywords(ads, "description", dictionary).collect()}
+    assert tagged == {1: ["Also", "Label 4999", "Label 7"], 2: []}
+    terms = {r.job_id: r.skill_terms for r in match_terms(ads, "description", dictionary).collect()}
+    assert terms[1] == ["tok20007", "tok24999", "tok7"]
+
+
+def test_substring_report_takes_a_large_label_list(spark):
+    ads = spark.createDataFrame([(i, ["JavaScript"], 100_000.0, "x") for i in range(12)],
+                                "job_id long, programming array<string>, per_annum double, description string")
+    labels = ["Java", "JavaScript", *(f"Other {i}" for i in range(25_000))]
+    got = salary_by_tag(ads, "programming", labels=labels).collect()
+    assert [(r.label, r.listings) for r in got] == [("Java", 12), ("JavaScript", 12)]
