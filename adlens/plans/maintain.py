@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from adlens import schemas
 from adlens.functions import listing as L
 from adlens.functions import salary
-from adlens.operators.tagging import tag_keywords
 from adlens.operators.keyed import dedup_by_key, update_seen_index as seen_update, upsert_latest
+from adlens.operators.tagging import empty_tags
 from adlens.plans import enrich, reports
 from adlens.plans import processed as P
 from adlens.session import work_path
@@ -260,30 +260,27 @@ def write_landing(df: DataFrame, root: str, fmt: str = "parquet") -> None:
     sized by the advisory partition size.
     """
     spark = df.sparkSession
-    settings = {"spark.sql.sources.partitionOverwriteMode": "dynamic",
-                "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16KB"}
-    previous = {k: spark.conf.get(k, None) for k in settings}
-    for k, v in settings.items():
-        spark.conf.set(k, v)
+    smallest = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    previous = spark.conf.get(smallest, None)
+    spark.conf.set(smallest, "16KB")
     try:
         keyed = landing_keys(df).hint("rebalance", "term", "loc", "day")
-        files.write_table(keyed, root, fmt=fmt, mode="overwrite", partition_by=["term", "loc", "day"])
+        files.write_table(keyed, root, fmt=fmt, mode="overwrite", partition_by=["term", "loc", "day"],
+                          null_text=files.NULL_TEXT, partitionOverwriteMode="dynamic")
     finally:
-        for k, v in previous.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
+        if previous is None:
+            spark.conf.unset(smallest)
+        else:
+            spark.conf.set(smallest, previous)
 
 
 def read_landing(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
-    """Every landed row with its term, loc and day."""
-    if fmt == "csv":
-        schema = schemas._schema(*[(f.name, f.dataType) for f in schemas.LISTING_ROWS.fields],
-                                 ("term", schemas.S), ("loc", schemas.S), ("day", schemas.DT))
-        return (spark.read.schema(schema).option("header", True).option("multiLine", True).option("escape", '"')
-                .option("timestampNTZFormat", files.TIMESTAMP_FORMAT).csv(root))
-    return spark.read.parquet(root)
+    """Every landed row with its term, loc and day. The keys are text as declared, so a term
+    such as '007' stays as it is."""
+    schema = schemas._schema(*[(f.name, f.dataType) for f in schemas.LISTING_ROWS.fields],
+                             ("term", schemas.S), ("loc", schemas.S), ("day", schemas.DT))
+    reader = spark.read.schema(schema)
+    return reader.options(**files.CSV_LANDING).csv(root) if fmt == "csv" else reader.parquet(root)
 
 
 LANDING_KEY_COUNTS_SQL = """
@@ -367,9 +364,9 @@ def refresh_from_files(spark: SparkSession, prefix: str, job_descriptions: DataF
     write one Parquet output. Returns the written table."""
     rows = files.read_prefix(spark, prefix, extension, schemas.LISTING_ROWS)
     first = dedup_by_key(rows.drop("file_path"), "job_id", "ingest_seq", keep="first")
-    desc = P.latest_descriptions(job_descriptions).select("job_id", "description")
-    joined = first.join(desc, "job_id", "left")
-    tagged = tag_keywords(joined, "description", dictionary, schemas.CATEGORIES)
+    tagged = first.join(P.latest_tags(job_descriptions, dictionary), "job_id", "left")
+    for c in schemas.CATEGORIES:
+        tagged = tagged.withColumn(c, F.coalesce(F.col(c), empty_tags()))
     out = (tagged.withColumn("search_term", L.standardize_term("search_term"))
            .withColumn("work_type", L.normalize_work_type("work_type"))
            .withColumn("posted_date", L.resolve_posted_date("posted", "search_date"))

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from adlens import schemas
 from adlens.functions import listing as L
 from adlens.operators import reports as R
-from adlens.operators.tagging import dictionary_entries, match_terms, tag_keywords
+from adlens.operators.keyed import dedup_by_key
+from adlens.operators.tagging import dictionary_entries, match_terms
 from adlens.plans import enrich
-from adlens.plans.processed import build_processed, join_descriptions, latest_descriptions
+from adlens.plans.processed import build_processed, latest_tags
 from adlens.session import work_path
 from adlens.sources import files
 from adlens.sources.tables import Tables
@@ -331,9 +332,9 @@ def degree_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     Degree terms are matched on the cleaned description text; their labels decide the type.
     They are computed on the same joined rows that form the processed table."""
     t = Tables(spark, tables_dir)
-    joined = join_descriptions(t.listing_rows, t.job_descriptions)
-    tagged = tag_keywords(joined.select("job_id", "description"), "description", t.keyword_map,
-                          ["qualification"], preclean=True)
+    tags = latest_tags(t.job_descriptions, t.keyword_map, ["qualification"], preclean=True)
+    listed = t.listing_rows.select("job_id").where("job_id IS NOT NULL").distinct()
+    tagged = tags.join(listed, "job_id", "left_semi")
     return R.degree_counts(tagged.withColumnRenamed("qualification", "qualification_matched"))
 
 
@@ -436,9 +437,7 @@ def classify_degree_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each ad asks for a degree and which type, from qualification terms found in
     its cleaned text."""
     t = Tables(spark, tables_dir)
-    desc = latest_descriptions(t.job_descriptions)
-    tagged = tag_keywords(desc.select("job_id", "description"), "description", t.keyword_map,
-                          ["qualification"], preclean=True)
+    tagged = latest_tags(t.job_descriptions, t.keyword_map, ["qualification"], preclean=True)
     labels = F.col("qualification")
     return tagged.select("job_id", (F.size(labels) > 0).alias("requires_degree"),
                          L.degree_type(labels).alias("degree_type"))
@@ -447,9 +446,7 @@ def classify_degree_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tag_descriptions(spark: SparkSession, tables_dir: str, preclean: bool = False) -> DataFrame:
     """Labels of each keyword category found in each ad's latest description."""
     t = Tables(spark, tables_dir)
-    desc = latest_descriptions(t.job_descriptions).select("job_id", "description")
-    return tag_keywords(desc, "description", t.keyword_map, preclean=preclean).select(
-        "job_id", "skill", "programming", "qualification")
+    return latest_tags(t.job_descriptions, t.keyword_map, preclean=preclean)
 
 
 def tag_descriptions_precleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -460,6 +457,7 @@ def tag_descriptions_precleaned(spark: SparkSession, tables_dir: str) -> DataFra
 def match_description_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vocabulary tokens of each category found in each ad's cleaned description."""
     t = Tables(spark, tables_dir)
-    desc = latest_descriptions(t.job_descriptions).select("job_id", "description")
-    return match_terms(desc, "description", t.keyword_map).select(
+    rows = t.job_descriptions.select("job_id", "description", "ingest_seq")
+    terms = match_terms(rows, "description", t.keyword_map).drop("description")
+    return dedup_by_key(terms, "job_id", "ingest_seq", keep="last").select(
         "job_id", "skill_terms", "programming_terms", "qualification_terms")
