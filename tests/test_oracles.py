@@ -7,7 +7,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from adlens.plans import enrich, ingest, maintain, reports
+from adlens.plans import enrich, ingest, insights, maintain, reports
 
 TABLES = ["listing_rows", "job_descriptions", "search_responses", "seen_index", "html_pages", "keyword_map"]
 
@@ -65,6 +65,11 @@ CASES = {
     "normalize_salaries_explicit": (enrich.normalize_salaries_explicit, enrich.EXPLICIT_SALARIES_SQL),
     "sync_processed_database": (maintain.sync_processed_database, maintain.DATABASE_PROCESSED_SQL),
     "salary_by_language_substring": (reports.salary_by_language_substring, reports.SALARY_BY_LANGUAGE_SUBSTRING_SQL),
+    "pay_history": (insights.pay_history, insights.PAY_HISTORY_SQL),
+    "skills_asked_together": (insights.skills_asked_together, insights.LABEL_PAIRS_SQL),
+    "rank_ads_for_profile": (insights.rank_ads_for_profile, insights.PROFILE_RANKING_SQL),
+    "advertised_totals_trend": (insights.advertised_totals_trend, insights.MONTHLY_TOTALS_SQL),
+    "salary_by_language_exact": (insights.salary_by_language_exact, insights.LANGUAGE_SALARIES_SQL),
 }
 
 
