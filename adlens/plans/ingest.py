@@ -21,6 +21,7 @@ from adlens import schemas
 from adlens.functions.text import clean_text
 from adlens.operators import extract as X
 from adlens.operators.keyed import append_new, dedup_by_key, update_seen_index, upsert_latest
+from adlens.plans.processed import refresh_full
 from adlens.session import work_path
 from adlens.sources.store import SnapshotTable
 from adlens.sources.tables import Tables
@@ -222,6 +223,20 @@ def backfill_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.commit(backfill(t.listing_rows, t.job_descriptions, t.html_pages))
 
 
+def catch_up_and_process(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill missing ad texts from stored detail pages, then refresh the processed table from
+    the filled texts, so that newly described ads appear in it. Both tables are written; a
+    second run over them changes neither."""
+    t = Tables(spark, tables_dir)
+    root = work_path(spark, "catch_up_and_process")
+    texts = SnapshotTable(spark, f"{root}/descriptions")
+    filled = texts.commit(backfill(t.listing_rows, t.job_descriptions, t.html_pages))
+    processed = SnapshotTable(spark, f"{root}/processed", schemas.PROCESSED)
+    # one text per ad, so the id serves as its place in the order of arrival
+    return processed.commit(refresh_full(t.listing_rows, filled.withColumn("ingest_seq", F.col("job_id")),
+                                         t.keyword_map, processed.read()))
+
+
 def extract_result_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Displayed total, context and stable key of each stored result page."""
     out = X.extract_result_counts(X.ok_pages(Tables(spark, tables_dir).html_pages, "result"))
