@@ -2,7 +2,7 @@
 
 * HTML element text (result cards, ad text, displayed totals) needs a tolerant HTML
   reading, so it runs as Python over Arrow batches (``mapInArrow``), one page at a time,
-  with no shuffle. Only the page id and body go to Python; everything else stays in the JVM.
+  with no shuffle. The body goes to Python with the few columns that the result carries.
   Sessions should bound ``spark.sql.execution.arrow.maxBytesPerBatch`` (the local session
   uses 64 MB), so that a batch of large pages is cut by size, not only by record count.
 * The state scripts embedded in pages and the API's JSON bodies are handled with built-in
@@ -19,6 +19,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adlens.functions.html import first_element, first_text, marked_elements
 from adlens.functions.text import SPACE_CLASS
@@ -48,23 +49,38 @@ RELATED_BODY = "struct<relatedSearches:array<struct<keywords:string,totalJobs:st
 REDUX_STATE_SCHEMA = "struct<results:struct<jobIds:array<string>>>"
 
 
+# Follows a text that is read as the first element of a JSON array.
+END_MARK = "end of text"
+
+
+def is_json(text: Column) -> Column:
+    """Whether the whole text is one JSON value. A repeated key is allowed; anything behind
+    the value is not. False for null and blank texts.
+
+    The text is read as the first of two array elements, so a value that ends early or goes on
+    leaves the mark behind it out of place."""
+    read = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')), "array<string>",
+                       {"allowSingleQuotes": "false"})
+    return F.coalesce((F.size(read) == 2) & (F.get(read, F.lit(1)) == END_MARK), F.lit(False))
+
+
 # ---------------------------------------------------------------- page state (JVM side)
 
 def state_json(body: Column, marker: str) -> Column:
     """The JSON text assigned on the last line of the state script that contains
     ``marker``: from the line's first '= ' to its last ';', with bare ``undefined`` values
-    read as null. Null when any step fails."""
+    read as null. Null when any step fails or the text is not JSON."""
     script = F.regexp_extract(body, STATE_SCRIPT, 1)
     lines = F.regexp_extract_all(script, F.lit(f"(?m)^.*{marker}.*$"), 0)
     line = F.try_element_at(lines, F.lit(-1))
     captured = F.regexp_extract(line, r"^.*?= (.*);", 1)
     fixed = F.regexp_replace(captured, BARE_UNDEFINED, "null")
-    return F.when(F.length(captured) > 0, fixed)
+    return F.get(F.filter(F.array(fixed), is_json), F.lit(0))  # finds the text only once
 
 
 def state_parses(body: Column, marker: str = "DL_STATE") -> Column:
     """True when the state line holds valid JSON."""
-    return F.coalesce(F.try_parse_json(state_json(body, marker)).isNotNull(), F.lit(False))
+    return state_json(body, marker).isNotNull()
 
 
 def page_state(pages: DataFrame, attributes: list[str] = STATE_ATTRIBUTES) -> DataFrame:
@@ -136,34 +152,32 @@ _CARD_SCHEMA = pa.schema([("page_id", pa.int64()), ("position", pa.int32()), ("t
                           ("classification", pa.string())])
 
 
-def _marked_text_rows(marks: tuple[str, ...]):
+def _marked_text_rows(marks: dict[str, str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("page_id", pa.int64())] + [(f"__t{i}", pa.string()) for i in range(len(marks))])
         for batch in batches:
-            ids = batch.column(batch.schema.get_field_index("page_id")).to_pylist()
-            cols = [[] for _ in marks]
+            texts = {name: [] for name in marks}
             for body in _bodies(batch):
                 els = marked_elements(body)
-                for i, m in enumerate(marks):
-                    cols[i].append(first_text(els, m))
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64())] + [pa.array(c, pa.string()) for c in cols],
-                                             schema=schema)
+                for name, mark in marks.items():
+                    texts[name].append(first_text(els, mark))
+            kept = {n: c for n, c in zip(batch.schema.names, batch.columns) if n != "__body"}
+            yield pa.RecordBatch.from_pydict(kept | {n: pa.array(t, pa.string()) for n, t in texts.items()})
     return run
 
 
-def _with_binary_body(pages: DataFrame) -> DataFrame:
+def _with_binary_body(pages: DataFrame, keep: list[str]) -> DataFrame:
     """The only columns that Python tasks need, once their workers can import this package."""
     ship_package(pages.sparkSession)
-    return pages.select("page_id", F.col("body").cast("binary").alias("__body"))
+    return pages.select(*keep, F.col("body").cast("binary").alias("__body"))
 
 
 def marked_texts(pages: DataFrame, marks: dict[str, str]) -> DataFrame:
-    """Per page: the text of the first element with each ``data-automation`` mark (null
-    when missing). ``marks`` maps output column to mark. Invalid UTF-8 is dropped."""
-    names = list(marks)
-    ddl = "page_id bigint, " + ", ".join(f"__t{i} string" for i in range(len(names)))
-    texts = _with_binary_body(pages).mapInArrow(_marked_text_rows(tuple(marks[n] for n in names)), ddl)
-    return texts.select("page_id", *[F.col(f"__t{i}").alias(n) for i, n in enumerate(names)])
+    """``pages`` with ``body`` replaced by the text of the first element with each
+    ``data-automation`` mark (null when missing). ``marks`` maps new columns to marks. Invalid
+    UTF-8 is dropped. The other columns pass through Python: select those needed first."""
+    keep = [c for c in pages.columns if c != "body"]
+    schema = T.StructType([*pages.select(*keep).schema, *[T.StructField(n, T.StringType()) for n in marks]])
+    return _with_binary_body(pages, keep).mapInArrow(_marked_text_rows(marks), schema)
 
 
 def extract_cards(pages: DataFrame) -> DataFrame:
@@ -172,7 +186,7 @@ def extract_cards(pages: DataFrame) -> DataFrame:
     when missing) and the ad id between '/job/' and '?' in the link."""
     ddl = ("page_id bigint, position int, title string, link string, company string, location string, "
            "classification string")
-    cards = _with_binary_body(pages).mapInArrow(_card_rows, ddl)
+    cards = _with_binary_body(pages, ["page_id"]).mapInArrow(_card_rows, ddl)
     return cards.select("page_id", "position", F.regexp_extract("link", r"/job/([0-9]+)\?", 1)
                         .try_cast("bigint").alias("job_id"), "title", "link", "company", "location",
                         "classification")
@@ -181,9 +195,9 @@ def extract_cards(pages: DataFrame) -> DataFrame:
 def extract_details(pages: DataFrame) -> DataFrame:
     """Per detail page: the ad id from its URL, the ad text and the displayed work type
     ('Unknown' for a missing element), as written (not lower-cased or cleaned)."""
-    texts = marked_texts(pages, {"description": "jobAdDetails", "work_type": "job-detail-work-type"})
-    ids = pages.select("page_id", id_from_url("url").alias("job_id"))
-    return ids.join(texts, "page_id").select(
+    texts = marked_texts(pages.select("page_id", id_from_url("url").alias("job_id"), "body"),
+                         {"description": "jobAdDetails", "work_type": "job-detail-work-type"})
+    return texts.select(
         "page_id", "job_id", F.coalesce("description", F.lit(UNKNOWN)).alias("description"),
         F.coalesce("work_type", F.lit(UNKNOWN)).alias("work_type"))
 
@@ -203,10 +217,10 @@ def count_key(term: Column, location: Column, day: Column) -> Column:
 
 def extract_result_counts(pages: DataFrame) -> DataFrame:
     """Per result page: the displayed total with its search context and stable key."""
-    texts = marked_texts(pages, {"__total": "totalJobsCount"})
-    ctx = pages.select("page_id", "search_term", F.col("search_location").alias("location"),
-                       F.to_date("fetched_at").alias("search_date"), "ingest_seq")
-    out = ctx.join(texts, "page_id").withColumn("jobs_count", displayed_total(F.col("__total")))
+    context = pages.select("page_id", "search_term", F.col("search_location").alias("location"),
+                           F.to_date("fetched_at").alias("search_date"), "ingest_seq", "body")
+    out = marked_texts(context, {"__total": "totalJobsCount"}).withColumn(
+        "jobs_count", displayed_total(F.col("__total")))
     return out.withColumn("row_key", count_key(F.col("search_term"), F.col("location"), F.col("search_date"))).drop(
         "__total")
 
@@ -220,7 +234,7 @@ def ok_pages(pages: DataFrame, kind: str) -> DataFrame:
 def ok_responses(responses: DataFrame, endpoint: str) -> DataFrame:
     """Responses of ``endpoint`` with status 200 and a body that parses as JSON."""
     return responses.filter((F.col("endpoint") == endpoint) & (F.col("http_status") == 200)
-                            & F.try_parse_json("body").isNotNull())
+                            & is_json(F.col("body")))
 
 
 def search_items(responses: DataFrame) -> DataFrame:
@@ -272,7 +286,8 @@ def flatten_related_searches(responses: DataFrame) -> DataFrame:
 
 def flatten_response_metadata(responses: DataFrame) -> DataFrame:
     """Paging metadata of each search response whose body is a JSON object (any status)."""
-    good = responses.filter((F.col("endpoint") == "search") & F.json_object_keys("body").isNotNull())
+    good = responses.filter((F.col("endpoint") == "search") & is_json(F.col("body"))
+                            & F.json_object_keys("body").isNotNull())
     b = F.from_json("body", SEARCH_BODY)
     return good.select(
         "response_id",
@@ -336,7 +351,7 @@ def quarantine_payloads(responses: DataFrame | None, pages: DataFrame | None) ->
     if responses is not None:
         body = F.col("body")
         reason = (F.when(F.col("http_status") != 200, "status").when(_blank(body), "empty")
-                  .when(F.try_parse_json(body).isNull(), "unparseable"))
+                  .when(~is_json(body), "unparseable"))
         parts.append(responses.select(F.lit("search_responses").alias("source"),
                                       F.col("response_id").alias("payload_id"), reason.alias("reason")))
     if pages is not None:

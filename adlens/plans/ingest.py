@@ -86,31 +86,31 @@ class PageIngest:
     skipped: DataFrame
 
 
-def page_listings(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows, skipped) from detail pages with status 200: one listing row per page with a
-    readable state and an integer jobId, plus its cleaned ad text; skipped pages with the
-    reason."""
-    detail = X.ok_pages(pages, "detail")
-    state = X.page_state(detail, list(set(PAGE_STATE_COLUMNS.values()) | {"jobId"}))
-    texts = X.marked_texts(detail, {"__desc": "jobAdDetails", "__wt": "job-detail-work-type"})
-    rows = state.join(texts, "page_id").withColumn("job_id", F.col("jobId").try_cast("bigint"))
-    skipped = rows.filter(~F.col("parsed") | F.col("job_id").isNull()).select(
-        "page_id", F.when(~F.col("parsed"), "unparseable").otherwise("no id").alias("reason"))
-    ok = rows.filter(F.col("parsed") & F.col("job_id").isNotNull())
-    out = ok.select(
-        "job_id", *[F.col(a).alias(c) for c, a in PAGE_STATE_COLUMNS.items()],
+def read_detail_pages(pages: DataFrame) -> DataFrame:
+    """One row per detail page with status 200: its listing columns and cleaned ad text, and in
+    ``skipped`` why the page cannot be used (null if it can: its state is readable and holds an
+    integer jobId)."""
+    state = X.page_state(X.ok_pages(pages, "detail"), list(set(PAGE_STATE_COLUMNS.values()) | {"jobId"}))
+    rows = X.marked_texts(state, {"__desc": "jobAdDetails", "__wt": "job-detail-work-type"})
+    job_id = F.col("jobId").try_cast("bigint")
+    return rows.select(
+        "page_id", F.when(~F.col("parsed"), "unparseable").when(job_id.isNull(), "no id").alias("skipped"),
+        job_id.alias("job_id"), *[F.col(a).alias(c) for c, a in PAGE_STATE_COLUMNS.items()],
         F.coalesce("__wt", F.lit(X.UNKNOWN)).alias("work_type"), "search_term", "search_location",
         F.to_date("fetched_at").alias("search_date"), "ingest_seq", "fetched_at",
         F.coalesce(clean_text("__desc"), F.lit(X.UNKNOWN)).alias("description"))
-    return out, skipped
 
 
-def ingest_pages(pages: DataFrame, listings: DataFrame | None = None, descriptions: DataFrame | None = None,
+def ingest_pages(details: DataFrame, listings: DataFrame | None = None, descriptions: DataFrame | None = None,
                  seen: DataFrame | None = None) -> PageIngest:
-    """Insert-if-absent ingest of detail pages: per new job_id the earliest page by
-    ingest_seq gives the listing and the description; every attempted id is recorded once
-    in the seen index with its first fetch time. A second run inserts nothing."""
-    rows, skipped = page_listings(pages)
+    """Insert-if-absent ingest of the rows of ``read_detail_pages``: per new job_id the earliest
+    page by ingest_seq gives the listing and the description; every attempted id is recorded
+    once in the seen index with its first fetch time. A second run inserts nothing.
+
+    All four results read ``details``, so pass a written table rather than a plan that parses
+    the pages."""
+    rows = details.filter(F.col("skipped").isNull())
+    skipped = details.filter(F.col("skipped").isNotNull()).select("page_id", F.col("skipped").alias("reason"))
     empty_keys = rows.sparkSession.createDataFrame([], "job_id bigint")
     stored = listings.select("job_id") if listings is not None else empty_keys
     new = append_new(stored, rows, "job_id", "ingest_seq")
@@ -136,13 +136,12 @@ def backfill(listing_rows: DataFrame, job_descriptions: DataFrame, pages: DataFr
         "job_id").distinct()
     backlog = listing_rows.filter(F.col("job_id").isNotNull()).select("job_id").distinct().join(
         usable, "job_id", "left_anti")
-    detail = X.ok_pages(pages, "detail").withColumn("job_id", X.id_from_url("url"))
-    detail = detail.join(backlog, "job_id", "left_semi")
-    latest_page = dedup_by_key(detail.select("job_id", "page_id", "url", "body", "ingest_seq"), "job_id",
-                               "ingest_seq", keep="last")
-    texts = X.marked_texts(latest_page.select("page_id", "body"), {"text": "jobAdDetails"})
-    filled = latest_page.select("page_id", "job_id").join(texts, "page_id").filter(
-        F.col("text").isNotNull()).select("job_id", F.col("text").alias("description"))
+    # pages are chosen by their narrow columns; bodies are read for the chosen ones only
+    details = X.ok_pages(pages, "detail").select(X.id_from_url("url").alias("job_id"), "page_id", "ingest_seq")
+    latest_page = dedup_by_key(details.join(backlog, "job_id", "left_semi"), "job_id", "ingest_seq", keep="last")
+    bodies = pages.select("page_id", "body").join(latest_page.select("page_id", "job_id"), "page_id")
+    filled = X.marked_texts(bodies.select("job_id", "body"), {"description": "jobAdDetails"}).filter(
+        F.col("description").isNotNull())
     kept = current.select("job_id", "description").join(filled.select("job_id"), "job_id", "left_anti")
     return kept.unionByName(filled)
 
@@ -209,7 +208,10 @@ def ingest_detail_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     listings = SnapshotTable(spark, f"{root}/listings", schemas.PAGE_LISTINGS)
     descs = SnapshotTable(spark, f"{root}/descriptions")
     seen = SnapshotTable(spark, f"{root}/seen", schemas.SEEN_INDEX)
-    result = ingest_pages(t.html_pages, listings.read(), descs.read(), seen.read())
+    details = read_detail_pages(t.html_pages)
+    details.write.parquet(f"{root}/details")
+    details = spark.read.schema(details.schema).parquet(f"{root}/details")
+    result = ingest_pages(details, listings.read(), descs.read(), seen.read())
     result.skipped.write.mode("overwrite").parquet(f"{root}/skipped")
     descs.commit(result.descriptions)
     seen.commit(result.seen)
