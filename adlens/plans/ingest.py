@@ -18,10 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens import schemas
+from adlens.functions import salary
+from adlens.functions.listing import normalize_work_type, or_unknown, standardize_term
 from adlens.functions.text import clean_text
 from adlens.operators import extract as X
 from adlens.operators.keyed import append_new, dedup_by_key, update_seen_index, upsert_latest
-from adlens.plans.processed import refresh_full
+from adlens.plans.processed import latest_tags, refresh_full
 from adlens.session import work_path
 from adlens.sources.store import SnapshotTable
 from adlens.sources.tables import Tables
@@ -239,6 +241,43 @@ def catch_up_and_process(spark: SparkSession, tables_dir: str) -> DataFrame:
                                          t.keyword_map, processed.read()))
 
 
+def crawled_descriptions(pages: DataFrame) -> DataFrame:
+    """``(job_id, description, ingest_seq)``: raw ad text of each ad's latest detail page that
+    has one (highest ingest_seq, then highest page_id)."""
+    details = X.ok_pages(pages, "detail").select(X.id_from_url("url").alias("job_id"), "page_id", "ingest_seq", "body")
+    texts = X.marked_texts(details, {"description": "jobAdDetails"}).filter(F.col("description").isNotNull())
+    return dedup_by_key(texts, "job_id", ["ingest_seq", "page_id"], keep="last").drop("page_id")
+
+
+def process_listings(listings: DataFrame, descriptions: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Processed rows of the described ads among API ``listings``: tags of the text, a readable
+    search term, the work type's standard name and pay in figures."""
+    rows = listings.join(latest_tags(descriptions, dictionary), "job_id").select(
+        *[F.col(c) for c in API_COLUMNS if c not in ("posted", "search_term", "work_type", "salary_text", "ingest_seq")],
+        F.col("posted").alias("posted_date"), standardize_term("search_term").alias("search_term"),
+        normalize_work_type("work_type").alias("work_type"), or_unknown("salary_text").alias("salary_text"),
+        *schemas.CATEGORIES)
+    return salary.normalize(rows, "salary_text", prefix="__s").select(
+        *[c for c in schemas.PROCESSED_COLUMNS if c not in ("status", "listing_type")])
+
+
+def process_crawl(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From a crawl's stored responses and ad pages to the processed table in one run.
+
+    Writes the listings, description, trends and processed tables, each keyed, and a quarantine
+    of unusable responses, items and pages. A second run over the same input changes no table."""
+    t = Tables(spark, tables_dir)
+    root = work_path(spark, "process_crawl")
+    _, bad_items = response_sightings(t.search_responses)
+    X.quarantine_payloads(t.search_responses, t.html_pages).unionByName(bad_items).write.parquet(f"{root}/quarantine")
+    listings = SnapshotTable(spark, f"{root}/listings", schemas.API_LISTINGS)
+    trends = SnapshotTable(spark, f"{root}/trends", schemas.TRENDS)
+    texts, processed = SnapshotTable(spark, f"{root}/descriptions"), SnapshotTable(spark, f"{root}/processed")
+    trends.commit(ingest_related(t.search_responses))
+    return processed.commit(process_listings(listings.commit(ingest_responses(t.search_responses)),
+                                             texts.commit(crawled_descriptions(t.html_pages)), t.keyword_map))
+
+
 def extract_result_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Displayed total, context and stable key of each stored result page."""
     out = X.extract_result_counts(X.ok_pages(Tables(spark, tables_dir).html_pages, "result"))

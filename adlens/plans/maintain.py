@@ -352,6 +352,16 @@ def sync_processed_database(spark: SparkSession, tables_dir: str, url: str | Non
     return back.select("job_id", "title", "skill", "programming", "per_annum")
 
 
+def refresh_with_dictionaries(listing_rows: DataFrame, job_descriptions: DataFrame, folder: str,
+                              processed: DataFrame | None = None) -> DataFrame:
+    """The processed table after a full refresh with every dictionary file in ``folder``. A file
+    ``<category>_keywords.json`` beyond the default ones adds the tag column ``<category>``."""
+    dictionary = files.load_dictionaries(listing_rows.sparkSession, folder)
+    found = sorted(r.category for r in dictionary.select("category").distinct().collect())  # one per file
+    categories = [*schemas.CATEGORIES, *[c for c in found if c not in schemas.CATEGORIES]]
+    return P.refresh_full(listing_rows, job_descriptions, dictionary, processed, categories)
+
+
 LANDED_OUTPUT = ["job_id", "title", "advertiser", "search_term", "search_location", "search_date", "work_type",
                  "posted_date", "posted_month", "salary_text", "skill", "programming", "qualification",
                  "salary_min", "salary_max", "per_annum", "per_hour", "per_day"]

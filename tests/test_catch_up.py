@@ -3,6 +3,7 @@
 from adlens.plans import ingest, maintain
 from adlens.plans.processed import refresh_full
 from adlens.schemas import CATEGORIES
+from adlens.sources.tables import Tables
 
 
 def test_filled_ads_appear_and_others_stay(spark, small_dir):
@@ -32,3 +33,16 @@ def test_new_category_becomes_a_column(spark):
     assert {(r.job_id, *r.skill, *r.arrangement) for r in table.collect()} == {(1, "Python"), (2,)}
     table = refresh_full(rows, texts, words, stored, [*CATEGORIES, "arrangement"])
     assert {(r.job_id, *r.skill, *r.arrangement) for r in table.collect()} == {(1, "Python", "Remote"), (2,)}
+
+
+def test_every_dictionary_file_gives_a_column(spark, small_dir, tmp_path):
+    # dictionaries made up for the test
+    (tmp_path / "skill_keywords.json").write_text('{"kafka": "Kafka"}')
+    (tmp_path / "place_keywords.json").write_text('{"office": "Office"}')
+    t = Tables(spark, small_dir)
+    stored = maintain.refresh_full(spark, small_dir)
+    table = maintain.refresh_with_dictionaries(t.listing_rows, t.job_descriptions, str(tmp_path), stored)
+    labels = {(tuple(r.skill), tuple(r.programming), tuple(r.place)) for r in table.collect()}
+    assert {s for s, _, _ in labels} == {(), ("Kafka",)} and {p for _, p, _ in labels} == {()}
+    assert {p for _, _, p in labels} == {(), ("Office",)}
+    assert table.count() == stored.count()

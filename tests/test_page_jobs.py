@@ -99,3 +99,20 @@ def test_detail_pages_insert_only_new_ads(spark):
     assert sorted((r.job_id, r.title) for r in both.listings.collect()) == [(1, "First"), (2, "Second")]
     assert sorted((r.job_id, r.description) for r in both.descriptions.collect()) == [(1, "one"), (2, "two")]
     assert sorted((r.job_id, r.seen_at) for r in both.seen.collect()) == [(1, NOON), (2, NOON)]
+
+
+def test_crawl_is_processed_from_responses_and_pages(spark):
+    items = [{"id": 1, "title": "A", "salary": "$100,000", "roleId": "data-analyst", "listingDate": "2026-04-30T01:00:00Z"},
+             {"id": 2, "title": "No page"}]
+    fields = schemas.SEARCH_RESPONSES.fields
+    response = {"response_id": 1, "endpoint": "search", "http_status": 200, "body": json.dumps({"data": items}),
+                "ingest_seq": 1, "fetched_at": NOON}
+    responses = spark.createDataFrame([tuple(response.get(f.name) for f in fields)], schemas.SEARCH_RESPONSES)
+    pages = _pages(spark, (1, "detail", "x/job/1", 200, _ad("Java")), (2, "detail", "x/job/1", 200, _ad("We use Python")),
+                   (3, "detail", "x/job/1", 200, "<p>no ad text</p>"), (4, "detail", "x/job/3", 200, _ad("Python")))
+    words = spark.createDataFrame([("programming", "python", "Python"), ("programming", "java", "Java")],
+                                  schemas.KEYWORD_MAP)
+    row, = ingest.process_listings(ingest.ingest_responses(responses), ingest.crawled_descriptions(pages),
+                                   words).collect()
+    assert (row.job_id, row.programming, row.skill, row.search_term) == (1, ["Python"], [], "Data analyst")
+    assert row.posted_date == dt.date(2026, 4, 30) and row.per_annum == 100000
