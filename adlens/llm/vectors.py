@@ -1,8 +1,9 @@
-"""Near-duplicate embeddings by NN-descent, within equal labels.
+"""Near-duplicate embeddings within equal labels, found exactly.
 
-Every vector keeps a short list of near neighbours. Lists start from random hyperplane buckets
-and improve as the neighbours of a vector are compared with each other. Lists that are full of
-links are enlarged to the whole group they belong to.
+The vectors of a large label are dealt to the nearest of some pivots. A vector is compared with
+all vectors dealt to its own pivot, and with those of every other pivot whose border is within
+the distance of a link; no link can lie beyond. Cells are compared in blocks, so a task's size
+doesn't depend on the size of a label or of a group of copies.
 """
 
 from __future__ import annotations
@@ -11,24 +12,23 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.llm.support import components, stored
 from adlens.session import ship_package
 
 LINK = 0.98
-#: Neighbours below this cosine don't lead to links and are not kept.
-FLOOR = 0.95
-#: Neighbours in a list, vectors compared at once, and vectors that share a bucket on average.
-LIST, BLOCK, BUCKET = 16, 512, 64
-#: Hyperplane tables of a pass, passes at most, vectors in the audit and the recall it asks for.
-TABLES, PASSES, AUDITED, RECALL = 8, 4, 200, 0.99
+#: Distance of unit vectors at that cosine, with some room for rounding.
+REACH = (2 - 2 * LINK) ** 0.5 + 1e-6
+#: Vectors compared with as many others at once; labels of more vectors get pivots.
+BLOCK = 1024
+#: Numbers in all pivots together at most; they are sent to every executor. Fewer pivots only
+#: make larger cells.
+PIVOT_NUMBERS = 4_000_000
 #: Rows of groups that one Python call takes; a call takes many small groups.
 ROWS = 20_000
 
-PAIRS = "a long, b long, cosine double"
-
 
 def _unit(vectors: pd.Series) -> np.ndarray:
     m = np.array(vectors.tolist(), dtype=np.float64)
@@ -48,99 +48,97 @@ def _in_groups(rows: DataFrame, handle: Callable[[pd.DataFrame], pd.DataFrame],
     return rows.groupBy(F.pmod(F.xxhash64("group"), F.lit(calls))).applyInPandas(each, schema)
 
 
-def _nearest(group: pd.DataFrame) -> pd.DataFrame:
-    """Up to a list of neighbours for every vector from its group. All links count the same, so
-    they are taken in a random order; a list of the nearest only would close tight knots off."""
-    group = group.drop_duplicates("id")
-    ids, m = group["id"].to_numpy(), _unit(group["vector"])
-    cosine = m @ m.T
-    np.fill_diagonal(cosine, -1)
-    mixed = (ids[:, None] ^ ids[None, :]).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    order = np.where(cosine >= LINK, 2 + (mixed >> np.uint64(40)) / 2.0**24, cosine)
-    take = min(LIST, len(ids) - 1)
-    best = np.argpartition(-order, take - 1, axis=1)[:, :take] if take else np.empty((len(ids), 0), int)
-    a, b = np.repeat(np.arange(len(ids)), take), best.ravel()
-    near = cosine[a, b] >= FLOOR
-    return pd.DataFrame({"a": ids[a[near]], "b": ids[b[near]], "cosine": cosine[a[near], b[near]]})
-
-
-def _shortened(pairs: DataFrame) -> DataFrame:
-    """The best of each list, in the order of :func:`_nearest`."""
-    rank = F.when(F.col("cosine") >= LINK, 2 + F.pmod(F.xxhash64(F.col("a").bitwiseXOR(F.col("b"))), F.lit(1 << 24)))
-    best = Window.partitionBy("a").orderBy(F.desc(F.coalesce(rank, "cosine")), "b")
-    return (pairs.dropDuplicates(["a", "b"]).withColumn("rank", F.row_number().over(best))
-            .where(F.col("rank") <= LIST).drop("rank"))
-
-
-def _buckets(vectors: DataFrame, bits: int, seed: int) -> DataFrame:
-    """Deal vectors into hyperplane buckets, once for each table; large buckets into random parts."""
-
-    def codes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for n, same in batch.groupby(batch["vector"].map(len)):
-                planes = np.random.default_rng([seed, n]).standard_normal((n, TABLES * bits))
-                signs = (_unit(same["vector"]) @ planes > 0).reshape(-1, TABLES, bits)
-                packed = signs @ (1 << np.arange(bits, dtype=np.int64))
-                yield pd.DataFrame({"id": same["id"], "space": same["space"], "codes": list(packed)})
-
-    dealt = vectors.mapInPandas(codes, "id long, space long, codes array<long>")
-    dealt = dealt.select("id", F.posexplode("codes").alias("table", "code"), "space").select(
-        "id", F.xxhash64("space", "table", "code").alias("bucket"))
-    dealt = stored(dealt, "vector-buckets")
-    sizes = dealt.groupBy("bucket").count().where("count > 1").withColumnRenamed("bucket", "of")
-    parts = F.ceil(F.col("count") / BLOCK)
-    return (dealt.join(sizes, F.col("bucket") == F.col("of"))
-            .select("id", F.xxhash64("bucket", F.pmod(F.xxhash64("id", "bucket"), parts)).alias("group")))
-
-
-def _compared(groups: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Neighbours that meet in ``(group, id)``."""
-    return _in_groups(groups.join(vectors.select("id", "vector"), "id"), _nearest, PAIRS)
-
-
-def _link_counts(members: DataFrame) -> DataFrame:
-    """``(id, links)``: links of every vector inside its group ``component``, copies included.
-
-    Groups are compared in blocks, two at a time, and only counts leave the task."""
-    size = members.groupBy("component").count().withColumnRenamed("component", "of")
-    blocks = F.ceil(F.col("count") / BLOCK).cast("int")
-    placed = (members.join(size, F.col("component") == F.col("of"))
-              .withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")))
-    pairs = placed.select("id", "vector", "copies", "block", "component",
-                          F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    rows = pairs.select("id", "vector", "copies", (F.col("block") <= F.col("other")).alias("first"),
-                        (F.col("block") == F.col("other")).alias("same"),
-                        F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other")).alias("group"))
-
-    def count(group: pd.DataFrame) -> pd.DataFrame:
-        m, copies, first = _unit(group["vector"]), group["copies"].to_numpy(), group["first"].to_numpy()
-        linked = m @ m.T >= LINK
-        np.fill_diagonal(linked, False)
-        if not group["same"].iloc[0]:
-            linked &= first[:, None] != first[None, :]
-        return pd.DataFrame({"id": group["id"], "links": linked @ copies})
-
-    return _in_groups(rows, count, "id long, links long").groupBy("id").agg(F.sum("links").alias("links"))
-
-
-def _recall(vectors: DataFrame, grouped: DataFrame, seed: int) -> float:
-    """Share of all links of some vectors, found by brute force, that lie inside their groups."""
-    asked = vectors.orderBy(F.xxhash64("id", F.lit(seed))).limit(AUDITED).toPandas()
-    if asked.empty:
-        return 1.0
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _pivots(vectors: DataFrame) -> dict[int, np.ndarray]:
+    """Some vectors of every space that is larger than a block, none within two links' reach of
+    another: close pivots would only send the same vectors to more cells."""
+    large = vectors.groupBy("space").agg(F.count("*").alias("n"), F.sum(F.size("vector")).alias("numbers")).where(F.col("n") > BLOCK)
+    share = min(1 / BLOCK, PIVOT_NUMBERS / (large.agg(F.sum("numbers")).first()[0] or 1))
+    drawn = F.pmod(F.xxhash64("id"), F.lit(1 << 40)) < int(share * (1 << 40))
+    sample = vectors.where(drawn).join(large, "space", "left_semi").select("space", "id", "vector").toPandas()
+    chosen = {}
+    for space, rows in sample.sort_values("id").groupby("space"):
+        m, kept = _unit(rows["vector"]), []
+        apart = np.ones(len(m), bool)
+        for i in range(len(m)):
+            if apart[i]:
+                kept.append(i)
+                apart &= m @ m[i] < 1 - 2 * REACH ** 2
+        chosen[space] = m[kept]
+    return chosen
+
+
+def _cells(m: np.ndarray, pivots: np.ndarray) -> tuple[list[int], list[np.ndarray]]:
+    """The nearest pivot of every unit vector, and all pivots in whose cells it may have links."""
+    nearest, reached = [], []
+    step = max(PIVOT_NUMBERS // len(pivots), 1)
+    for part in (m[i:i + step] for i in range(0, len(m), step)):
+        cosine = part @ pivots.T
+        own = cosine.argmax(1)
+        # distance to the border between two cells, times the distance of their pivots
+        beyond = cosine[np.arange(len(part)), own][:, None] - cosine
+        between = np.sqrt(np.maximum(2 - 2 * pivots @ pivots[own].T, 0)).T
+        nearest += own.tolist()
+        reached += [np.flatnonzero(row) for row in beyond <= REACH * between + 1e-9]
+    return nearest, reached
+
+
+def _dealt(vectors: DataFrame) -> DataFrame:
+    """Add ``home``, the cell that a vector belongs to, and ``cells``, those it is compared with."""
+    pivots = _pivots(vectors)
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for space, rows in batch.groupby("space"):
-                queries = asked[asked["space"] == space]
-                if len(queries):
-                    q, r = np.nonzero(_unit(queries["vector"]) @ _unit(rows["vector"]).T >= LINK)
-                    yield pd.DataFrame({"a": queries["id"].to_numpy()[q], "b": rows["id"].to_numpy()[r]})
-
-    links = vectors.mapInPandas(search, "a long, b long").where("a <> b")
-    of = lambda c: grouped.select(F.col("node").alias(c), F.col("component").alias(f"{c}_group"))
-    same = (F.coalesce("a_group", "a") == F.coalesce("b_group", "b")).cast("int")
-    return links.join(of("a"), "a", "left").join(of("b"), "b", "left").agg(F.avg(same)).first()[0] or 1.0
+                home, cells = [0] * len(rows), [[0]] * len(rows)
+                if space in pivots:
+                    home, cells = _cells(_unit(rows["vector"]), pivots[space])
+                yield rows.assign(home=home, cells=cells)
+
+    kind = vectors.schema["vector"].dataType.simpleString()
+    return vectors.select("id", "space", "copies", "vector").mapInPandas(
+        deal, f"id long, space long, copies long, vector {kind}, home int, cells array<int>")
+
+
+def _meetings(dealt: DataFrame) -> DataFrame:
+    """Rows of ``group``: up to a block of a cell's own vectors (``own``) and up to a block of those
+    compared with them. Every vector meets all vectors of its cells once."""
+    visits = dealt.select("id", "copies", "vector", "home", F.explode("cells").alias("at"), "space").select(
+        "id", "copies", "vector", F.xxhash64("space", "at").alias("cell"), (F.col("at") == F.col("home")).alias("belongs"))
+    blocks = lambda n: F.ceil(n / BLOCK).cast("int")
+    sizes = (visits.groupBy(F.col("cell").alias("of")).agg(blocks(F.count_if("belongs")).alias("homes"), blocks(F.count("*")).alias("guests"),
+                                                           F.count("*").alias("n"))
+             .where("n > 1 and homes > 0"))
+    place = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+    every = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    asks = F.transform(every("homes"), lambda i: F.struct(i.alias("home"), place("guests").alias("guest"), F.lit(False).alias("own")))
+    answers = F.transform(every("guests"), lambda i: F.struct(place("homes").alias("home"), i.alias("guest"), F.lit(True).alias("own")))
+    return (visits.join(sizes, F.col("cell") == F.col("of"))
+            .select("id", "copies", "vector", "cell", F.explode(F.when(F.col("belongs"), F.concat(asks, answers)).otherwise(asks)).alias("m"))
+            .select("id", "copies", "vector", "m.own", F.xxhash64("cell", "m.home", "m.guest").alias("group")))
+
+
+def _links(group: pd.DataFrame) -> pd.DataFrame:
+    """Links of each vector in its group, copies included, and for each one other vector at most
+    (``to``), so that these few links connect all that are connected."""
+    own = group["own"].to_numpy()
+    ids, copies, m = group["id"].to_numpy(), group["copies"].to_numpy(), _unit(group["vector"])
+    linked = (m[~own] @ m[own].T >= LINK) & (ids[~own][:, None] != ids[own][None, :])
+    rows, columns = np.flatnonzero(linked.any(1)), np.flatnonzero(linked.any(0))
+    guests, homes, linked = ids[~own][rows], ids[own][columns], linked[np.ix_(rows, columns)]
+    counts = linked @ copies[own][columns]
+    frames = [pd.DataFrame({"id": guests, "links": counts, "to": guests})]
+    left, free = np.ones(len(guests), bool), np.ones(len(homes), bool)
+    for start in range(len(guests)):
+        fresh = np.array([start] if left[start] else [], int)
+        while len(fresh):
+            left[fresh] = False
+            met = np.flatnonzero(linked[fresh].any(0) & free)
+            free[met] = False
+            following = np.flatnonzero(linked[:, met].any(1) & left)
+            reached = np.concatenate([homes[met], guests[following]])
+            frames.append(pd.DataFrame({"id": reached, "links": 0, "to": guests[start]}))
+            fresh = following
+    return pd.concat(frames)
 
 
 def link_vectors(embeddings: DataFrame, seed: int = 0) -> DataFrame:
@@ -150,8 +148,8 @@ def link_vectors(embeddings: DataFrame, seed: int = 0) -> DataFrame:
     ``n_links``, ``component_id`` (smallest id reachable by links) and ``kept`` (whether that is
     its own). Rows without label, and vectors that are null, empty, zero or hold anything but
     finite numbers, link with nothing; neither do vectors of different lengths. Equal vectors
-    are searched once and counted as links of each other. Passes with new hyperplanes are added
-    until an audit by brute force finds 99% of the links inside the groups.
+    are searched once and counted as links of each other. No link is missed; where a label has
+    no structure that pivots could use, the work grows with the square of its size.
     """
     spark = embeddings.sparkSession
     ship_package(spark)
@@ -163,26 +161,9 @@ def link_vectors(embeddings: DataFrame, seed: int = 0) -> DataFrame:
     firsts = stored(rows.where("space is not null and vec_id is not null").groupBy("space", "print")
                     .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.any_value("embedding").alias("vector")),
                     "distinct-vectors")
-    spaces = max(firsts.select("space").distinct().count(), 1)
-    bits = max(4, int(np.ceil(np.log2(max(firsts.count() / spaces / BUCKET, 1)))))
-    lists = None
-    for step in range(PASSES):
-        met = _compared(_buckets(firsts, bits, seed + step), firsts)
-        lists = stored(_shortened(met if lists is None else lists.union(met)), "neighbours")
-        for _ in range(2):
-            # a vector's neighbours, and those whose neighbour it is, are neighbours' neighbours of each other
-            back = _shortened(lists.select(F.col("b").alias("a"), F.col("a").alias("b"), "cosine"))
-            around = lists.union(back).select(F.col("a").alias("group"), F.col("b").alias("id"))
-            full = lists.where(F.col("cosine") >= LINK).groupBy("a").count().where(F.col("count") >= LIST)
-            # full lists have nothing to gain here: their groups are completed below
-            around = around.join(full.select(F.col("a").alias("group")), "group", "left_anti")
-            lists = stored(_shortened(lists.union(_compared(around, firsts))), "neighbours")
-        grouped = components(lists.where(F.col("cosine") >= LINK).select("a", "b"))
-        if _recall(firsts, grouped, seed + step) >= RECALL:
-            break
-    hubs = grouped.select(F.col("component").alias("node"), "component").distinct()
-    members = firsts.join(grouped.union(hubs), F.col("id") == F.col("node")).select("id", "vector", "copies", "component")
-    counts = _link_counts(members)
+    met = stored(_in_groups(_meetings(stored(_dealt(firsts), "dealt-vectors")), _links, "id long, links long, to long"), "vector-links")
+    counts = met.groupBy("id").agg(F.sum("links").alias("links"))
+    grouped = components(met.select(F.col("id").alias("a"), F.col("to").alias("b")))
     found = (firsts.select("space", "print", "id", "copies").join(counts, "id", "left")
              .join(grouped, F.col("id") == F.col("node"), "left")
              .select(F.col("space").alias("of_space"), F.col("print").alias("of_print"),

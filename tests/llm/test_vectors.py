@@ -36,3 +36,16 @@ def test_empty_table_and_missing_ids(spark):
     df = spark.createDataFrame([(None, [1.0, 2.0], 1), (4, [1.0, 2.0], 1)], "vec_id long, embedding array<float>, label int")
     assert link_vectors(df.limit(0)).count() == 0
     assert {(r.vec_id, r.n_links, r.component_id) for r in link_vectors(df).collect()} == {(None, 0, None), (4, 0, 4)}
+
+
+def test_lone_pairs_in_a_large_label_are_found(spark):
+    rng = np.random.default_rng(3)
+    v = rng.standard_normal((6000, 32))
+    v /= np.linalg.norm(v, axis=1, keepdims=True)
+    side = rng.standard_normal((40, 32))
+    side -= (side * v[:40]).sum(1, keepdims=True) * v[:40]
+    side /= np.linalg.norm(side, axis=1, keepdims=True)
+    v[-40:] = 0.981 * v[:40] + (1 - 0.981 ** 2) ** 0.5 * side
+    rows = [(i, x.tolist(), 1) for i, x in enumerate(v)] + [(10_000 + i, [1.0, float(i)], i) for i in range(400)]
+    got = link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).where("n_links > 0")
+    assert {(r.vec_id, r.n_links, r.component_id) for r in got.collect()} == {(i + 5960 * k, 1, i) for i in range(40) for k in (0, 1)}
