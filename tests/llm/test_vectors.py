@@ -49,3 +49,14 @@ def test_lone_pairs_in_a_large_label_are_found(spark):
     rows = [(i, x.tolist(), 1) for i, x in enumerate(v)] + [(10_000 + i, [1.0, float(i)], i) for i in range(400)]
     got = link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).where("n_links > 0")
     assert {(r.vec_id, r.n_links, r.component_id) for r in got.collect()} == {(i + 5960 * k, 1, i) for i in range(40) for k in (0, 1)}
+
+
+def test_rare_pairs_beside_a_large_group_of_copies(spark):
+    rng = np.random.default_rng(9)
+    v = rng.standard_normal((3000, 32))
+    v[:600] = v[0] + 0.05 * rng.standard_normal((600, 32))
+    v[-30:] = v[1000:1030] + 0.1 * rng.standard_normal((30, 32))
+    rows = [(i, x.tolist(), 1) for i, x in enumerate(v)] + [(10_000 + i, [1.0, float(i)], i) for i in range(400)]
+    got = link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).where("n_links > 0")
+    want = {i: (599, 0) for i in range(600)} | {i + 1970 * k: (1, i) for i in range(1000, 1030) for k in (0, 1)}
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got.collect()} == want
