@@ -60,3 +60,20 @@ def test_rare_pairs_beside_a_large_group_of_copies(spark):
     got = link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).where("n_links > 0")
     want = {i: (599, 0) for i in range(600)} | {i + 1970 * k: (1, i) for i in range(1000, 1030) for k in (0, 1)}
     assert {r.vec_id: (r.n_links, r.component_id) for r in got.collect()} == want
+
+
+def test_dense_groups_that_touch_are_one(spark):
+    rng = np.random.default_rng(1)
+    at = lambda degrees: np.array([np.cos(np.radians(degrees)), np.sin(np.radians(degrees)), *[0.0] * 30])
+    rows = []
+    for i in range(20):  # two groups 17 degrees apart, each with one vector near enough to the other's
+        for centre, bridge in ((0, 4), (17, 13)):
+            v = [at(centre) + 0.006 * rng.standard_normal(32) for _ in range(300)] + [at(bridge)]
+            rows += [(len(rows) + k, x.tolist(), i) for k, x in enumerate(v)]
+    got = link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {(r.vec_id // 602, r.component_id) for r in got} == {(i, 602 * i) for i in range(20)}
+    vectors = {i: np.array(v) / np.linalg.norm(v) for i, v, _ in rows}
+    for start in range(0, len(rows), 602):
+        m = np.array([vectors[start + i] for i in range(602)])
+        links = (m @ m.T >= 0.98).sum(1) - 1
+        assert {r.vec_id: r.n_links for r in got if start <= r.vec_id < start + 602} == dict(enumerate(links, start))
