@@ -92,15 +92,18 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = SIM
     """Benchmark items found in documents: one row per document and item.
 
     ``docs`` has ``doc_id, text``, ``benchmark`` has ``item_id, text``; other columns are
-    ignored. Returns ``doc_id, item_id``, a ``doc`` key of id and text, and the most similar window: ``start`` (its first word, from 0), ``words``,
+    ignored. Returns ``doc_id, item_id``, the keys ``doc`` and ``item`` of id and text, and the most similar window: ``start`` (its first word, from 0), ``words``,
     ``bits`` (differing bits of the fingerprints) and ``similarity``, the weight that window
     and item share over the weight of both together, repeated shingles counted. Items under
     five words are too short to be told from ordinary prose and match nothing; null and empty
-    texts hold no passage. Repeated rows give one result. Items of over 32,000 words would
+    texts hold no passage. Repeated rows give one result; different texts under one id are
+    different items. Items of over 32,000 words would
     overflow the bit counters and are rejected by an error.
     """
-    items = benchmark.select("item_id", _shingles(F.col("text")).alias("shingles")).distinct()
-    items = items.select("item_id", F.size("shingles").alias("count"), F.posexplode("shingles").alias("at", "shingle"))
+    items = benchmark.select("item_id", _shingles(F.col("text")).alias("shingles"))
+    # ids may be missing, or repeated by benchmarks that were numbered apart
+    items = items.withColumn("item", F.xxhash64("item_id", "shingles")).distinct()
+    items = items.select("item", "item_id", F.size("shingles").alias("count"), F.posexplode("shingles").alias("at", "shingle"))
     items = items.withColumn("count", F.when(F.col("count") < 32_000, F.col("count")).otherwise(
         F.raise_error(F.lit("a benchmark item has over 32,000 words")).cast("int")))
     items = stored(items, "benchmark-shingles")
@@ -109,37 +112,37 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = SIM
 
     texts = docs.select("doc_id", _row_key().alias("doc"), "text")
     hits = (texts.select("doc", F.posexplode(_shingles(F.col("text"))).alias("found", "shingle"))
-            .join(sent(items), "shingle"))
+            .join(sent(items.drop("item_id")), "shingle"))
     # where the item would begin, moved inside the document
-    windows = stored(hits.select("doc", "item_id", "count",
+    windows = stored(hits.select("doc", "item", "count",
                                  F.greatest(F.col("found") - F.col("at"), F.lit(0)).alias("start")).distinct(), "windows")
-    laid = windows.groupBy("doc").agg(F.collect_list(F.struct("item_id", "start", "count")).alias("windows"))
+    laid = windows.groupBy("doc").agg(F.collect_list(F.struct("item", "start", "count")).alias("windows"))
     mark = F.pmod("doc", F.lit(MARKS))
     marked = texts.join(F.broadcast(windows.select(mark.alias("mark")).distinct()), mark == F.col("mark"), "left_semi")
-    inside = (marked.join(laid, "doc").select("doc_id", "doc", _shingles(F.col("text")).alias("shingles"), "windows")
+    inside = (marked.dropDuplicates(["doc"]).join(laid, "doc").select("doc_id", "doc", _shingles(F.col("text")).alias("shingles"), "windows")
               .select("doc_id", "doc", "shingles", F.explode("windows").alias("w"))
-              .select("doc_id", "doc", "w.item_id", "w.start", "w.count",
+              .select("doc_id", "doc", "w.item", "w.start", "w.count",
                       F.explode(F.slice("shingles", F.col("w.start") + 1, F.col("w.count"))).alias("shingle")))
-    keys = ("doc_id", "doc", "item_id", "start", "count")
+    keys = ("doc_id", "doc", "item", "start", "count")
     weighted = inside.groupBy(*keys, "shingle").agg(F.count("*").alias("weight"))
-    own = items.groupBy("item_id", "shingle").agg(F.count("*").alias("own"))
-    shared = (weighted.join(sent(own), ["item_id", "shingle"], "left")
+    own = items.groupBy("item", "item_id", "shingle").agg(F.count("*").alias("own"))
+    shared = (weighted.join(sent(own.drop("item_id")), ["item", "shingle"], "left")
               .select(*keys, "shingle", "weight", F.least("weight", F.coalesce("own", F.lit(0))).alias("shared")))
     prints = stored(_print(shared, *keys), "window-fingerprints")
-    item_prints = _print(own.withColumnRenamed("own", "weight"), "item_id")
+    item_prints = _print(own.withColumnRenamed("own", "weight"), "item", "item_id")
 
     left = prints.select("*", F.explode(_blocks("fingerprint")).alias("b"))
-    right = item_prints.select("item_id", F.col("total").alias("item_total"), F.col("fingerprint").alias("item_print"),
+    right = item_prints.select("item", "item_id", F.col("total").alias("item_total"), F.col("fingerprint").alias("item_print"),
                                F.explode(_blocks("fingerprint")).alias("b"))
     bits = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_print")))
     alike = F.col("shared") / (F.col("total") + F.col("item_total") - F.col("shared"))
     best = F.max(F.struct("similarity", (-F.col("start")).alias("first"), "words", "bits"))
-    return (left.join(sent(right), ["item_id", "b"])
-            .select("doc_id", "doc", "item_id", "start", (F.col("count") + SHINGLE - 1).alias("words"),
+    return (left.join(sent(right), ["item", "b"])
+            .select("doc_id", "doc", "item", "item_id", "start", (F.col("count") + SHINGLE - 1).alias("words"),
                     bits.alias("bits"), alike.alias("similarity"))
             .where((F.col("bits") <= RADIUS) & (F.col("similarity") >= similarity))
-            .groupBy("doc_id", "doc", "item_id").agg(best.alias("best"))
-            .select("doc_id", "doc", "item_id", (-F.col("best.first")).alias("start"), "best.words", "best.bits",
+            .groupBy("doc_id", "doc", "item", "item_id").agg(best.alias("best"))
+            .select("doc_id", "doc", "item", "item_id", (-F.col("best.first")).alias("start"), "best.words", "best.bits",
                     "best.similarity"))
 
 
@@ -153,4 +156,4 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every benchmark passage in the documents, with its place and similarity."""
     return find_passages(spark.read.parquet(f"{tables_dir}/documents.parquet"),
-                         spark.read.parquet(f"{tables_dir}/benchmark.parquet")).drop("doc")
+                         spark.read.parquet(f"{tables_dir}/benchmark.parquet")).drop("doc", "item")

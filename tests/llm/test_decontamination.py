@@ -48,3 +48,13 @@ def test_passages_equal_those_of_all_windows(spark):
     assert sorted(str(r.doc_id) for r in left.collect()) == sorted([*(str(r[0]) for r in rows[:-2] if r[0] not in leaked), "None"])
     assert find_passages(corpus.limit(0), benchmark).count() == 0
     assert decontaminate(corpus, benchmark.limit(0)).count() == len(rows)
+
+
+def test_repeated_rows_and_shared_or_missing_ids(spark):
+    texts = [" ".join(f"{c}{i}" for i in range(20)) for c in "abc"]
+    rows = [(1, texts[0]), (1, texts[0]), (None, texts[1]), (None, texts[1]), (2, texts[2]), (3, "clean")]
+    corpus = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(0, texts[0]), (0, texts[1]), (None, texts[2])], "item_id long, text string")
+    got = [(r.doc_id, r.item_id, r.similarity) for r in find_passages(corpus, benchmark).collect()]
+    assert sorted(got, key=str) == [(1, 0, 1.0), (2, None, 1.0), (None, 0, 1.0)]
+    assert [r.doc_id for r in decontaminate(corpus, benchmark).collect()] == [3]
