@@ -46,22 +46,22 @@ def _shingles(text: Column) -> Column:
     return F.get(F.transform(F.array(_words(text)), runs), 0)
 
 
-#: Four counters of 16 bits fit into a long, so sixteen sums count all 64 bits of the hashes.
-_LANES = 0x0001000100010001
+#: Two counters of 32 bits fit into a long, so 32 sums count all 64 bits of the hashes.
+_LANES = 0x0000000100000001
 
 
 def _bit_sums(shingle: str, weight: str) -> list[Column]:
     return [F.sum(F.shiftrightunsigned(shingle, b).bitwiseAND(F.lit(_LANES)) * F.col(weight)).alias(f"bits{b}")
-            for b in range(16)]
+            for b in range(32)]
 
 
 def _fingerprint(total: str) -> Column:
     """SimHash from the bit sums: a bit is set if over half of the weight has it."""
     out = F.lit(0).cast("long")
-    for b in range(16):
-        for lane in range(4):
-            count = F.shiftrightunsigned(f"bits{b}", 16 * lane).bitwiseAND(F.lit(0xFFFF))
-            out = out.bitwiseOR(F.when(count * 2 > F.col(total), F.shiftleft(F.lit(1).cast("long"), b + 16 * lane))
+    for b in range(32):
+        for lane in range(2):
+            count = F.shiftrightunsigned(f"bits{b}", 32 * lane).bitwiseAND(F.lit(0xFFFFFFFF))
+            out = out.bitwiseOR(F.when(count * 2 > F.col(total), F.shiftleft(F.lit(1).cast("long"), b + 32 * lane))
                                 .otherwise(F.lit(0).cast("long")))
     return out
 
@@ -97,15 +97,12 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = SIM
     and item share over the weight of both together, repeated shingles counted. Items under
     five words are too short to be told from ordinary prose and match nothing; null and empty
     texts hold no passage. Repeated rows give one result; different texts under one id are
-    different items. Items of over 32,000 words would
-    overflow the bit counters and are rejected by an error.
+    different items.
     """
     items = benchmark.select("item_id", _shingles(F.col("text")).alias("shingles"))
     # ids may be missing, or repeated by benchmarks that were numbered apart
     items = items.withColumn("item", F.xxhash64("item_id", "shingles")).distinct()
     items = items.select("item", "item_id", F.size("shingles").alias("count"), F.posexplode("shingles").alias("at", "shingle"))
-    items = items.withColumn("count", F.when(F.col("count") < 32_000, F.col("count")).otherwise(
-        F.raise_error(F.lit("a benchmark item has over 32,000 words")).cast("int")))
     items = stored(items, "benchmark-shingles")
     small = items.count() <= BROADCAST_SHINGLES
     sent = F.broadcast if small else (lambda df: df)

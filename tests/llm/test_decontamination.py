@@ -58,3 +58,10 @@ def test_repeated_rows_and_shared_or_missing_ids(spark):
     got = [(r.doc_id, r.item_id, r.similarity) for r in find_passages(corpus, benchmark).collect()]
     assert sorted(got, key=str) == [(1, 0, 1.0), (2, None, 1.0), (None, 0, 1.0)]
     assert [r.doc_id for r in decontaminate(corpus, benchmark).collect()] == [3]
+
+
+def test_very_long_items(spark):
+    item = " ".join(f"w{i}" for i in range(70_000))
+    corpus = spark.createDataFrame([(1, f"before {item} after"), (2, item[:100_000])], "doc_id long, text string")
+    found, = find_passages(corpus, spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert (found.doc_id, found.item_id, found.start, found.words, found.similarity) == (1, 7, 1, 70_000, 1.0)
