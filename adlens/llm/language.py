@@ -16,6 +16,10 @@ from adlens.session import ship_package
 UNKNOWN = "und"
 #: Hashed n-gram features, and the n-gram lengths in UTF-8 bytes.
 FEATURES, GRAMS = 4096, (2, 3, 4)
+#: Classes of texts by the number of different features, each up to twice as many as the last.
+SIZES = FEATURES.bit_length() + 1
+#: Share of a language's own texts that lie below its low cosine, and cosines needed to tell it.
+LOW, ENOUGH = 0.01, 20
 #: Bytes of a long text that are counted at once.
 PIECE = 1 << 20
 
@@ -41,14 +45,19 @@ def gram_counts(text: str) -> np.ndarray:
     return counts
 
 
+def _size(counts: np.ndarray) -> int:
+    return int(np.count_nonzero(counts)).bit_length()
+
+
 @dataclass
 class LanguageModel:
-    """Unit centroids with their languages, feature weights, and the least cosine accepted."""
+    """Unit centroids with their languages, feature weights, and the least cosine accepted for
+    each centroid and class of size."""
 
     languages: list[str]
     centroids: np.ndarray
     idf: np.ndarray
-    least_cosine: float
+    least_cosine: np.ndarray
 
     def vector(self, counts: np.ndarray) -> np.ndarray:
         v = np.log1p(counts) * self.idf
@@ -60,10 +69,11 @@ class LanguageModel:
         Null and texts without any letter are ``und`` with score 0 and are rejected."""
         if text is None or not self.languages or not _LETTER.search(text):
             return UNKNOWN, 0.0, False
-        cosines = self.centroids @ self.vector(gram_counts(text))
+        counts = gram_counts(text)
+        cosines = self.centroids @ self.vector(counts)
         best = int(np.argmax(cosines))
         score = float(np.clip(cosines[best], 0, 1))
-        return self.languages[best], score, score >= self.least_cosine
+        return self.languages[best], score, score >= self.least_cosine[best, _size(counts)]
 
 
 def _centroids(vectors: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
@@ -76,21 +86,56 @@ def _centroids(vectors: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
     return centres
 
 
+def _own_cosines(sample: DataFrame, model: LanguageModel, sums: np.ndarray) -> pd.DataFrame:
+    """Cosines ``(lang, size, cosine)`` of sampled texts, and of their beginnings, to their own
+    language. ``sums`` has the summed vectors of each centroid; a text is taken out of its sum, as
+    it would otherwise seem nearer than new texts are."""
+    of = np.array(model.languages)
+
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for lang, text in zip(batch["lang"], batch["text"]):
+                whole, own = model.vector(gram_counts(text)), np.flatnonzero(of == lang)
+                others = sums[own].astype(np.float64)
+                others[np.argmax(model.centroids[own] @ whole)] -= whole
+                norms = np.linalg.norm(others, axis=1)
+                others = others[norms > 1e-3] / norms[norms > 1e-3, None]
+                ends = [1 << k for k in range(2, len(text).bit_length()) if 1 << k < len(text)] + [len(text)]
+                for part in (text[:end] for end in ends if len(others)):
+                    if _LETTER.search(part):
+                        counts = gram_counts(part)
+                        rows.append((lang, _size(counts), float((others @ model.vector(counts)).max())))
+            yield pd.DataFrame(rows, columns=["lang", "size", "cosine"])
+
+    return sample.mapInPandas(measure, "lang string, size int, cosine double").toPandas()
+
+
+def _low_cosines(cosines: pd.DataFrame, languages: list[str]) -> np.ndarray:
+    """The low quantile for each of ``languages`` and each size. Where a language has too few texts
+    of a size, the lowest of all languages holds; sizes beyond all texts take that of the largest."""
+    found = cosines.groupby(["lang", "size"])["cosine"].agg(["count", lambda c: c.quantile(LOW)])
+    found.columns = ["count", "low"]
+    table = lambda rows: rows["low"].unstack().reindex(index=sorted(set(languages)), columns=range(SIZES)).astype(float)
+    low = table(found[found["count"] >= ENOUGH]).fillna(table(found).min())
+    return low.ffill(axis=1).fillna(0.0).loc[languages].to_numpy()
+
+
 def fit(labelled: DataFrame, per_language: int = 300, clusters: int = 3,
-        reject_share: float = 0.2) -> LanguageModel:
+        reject_share: float = 0.75) -> LanguageModel:
     """Learn centroids from ``(text, lang)`` rows.
 
     Of each language about ``per_language`` rows are taken, those whose texts hash lowest, so
     the sample on the driver is bounded by the number of languages; rows without language or
-    letters are left out. ``least_cosine`` is ``reject_share`` of the lowest cosine that any
-    sampled text has to its own language: texts as short or as odd as those seen are accepted.
+    letters are left out. ``least_cosine`` is ``reject_share`` of the cosine that 99% of a
+    language's own texts of similar size reach, so a few odd texts don't open it to others.
     Without any labelled row the model knows no language and rejects everything.
     """
     ship_package(labelled.sparkSession)
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     counts = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
     if not counts:
-        return LanguageModel([], np.zeros((0, FEATURES)), np.ones(FEATURES), 1.0)
+        return LanguageModel([], np.zeros((0, FEATURES)), np.ones(FEATURES), np.ones((0, SIZES)))
     spread = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, per_language / n)])
 
@@ -99,23 +144,26 @@ def fit(labelled: DataFrame, per_language: int = 300, clusters: int = 3,
             yield pd.DataFrame({"lang": batch["lang"], "grams": [
                 np.log1p(gram_counts(t)).astype(np.float32).tobytes() for t in batch["text"]]})
 
-    sample = (usable.where(spread < share[F.col("lang")]).select("lang", "text")
-              .mapInPandas(count_grams, "lang string, grams binary").toPandas())
+    chosen = usable.where(spread < share[F.col("lang")]).select("lang", "text")
+    sample = (chosen.mapInPandas(count_grams, "lang string, grams binary").toPandas())
     if sample.empty:
-        return LanguageModel([], np.zeros((0, FEATURES)), np.ones(FEATURES), 1.0)
+        return LanguageModel([], np.zeros((0, FEATURES)), np.ones(FEATURES), np.ones((0, SIZES)))
     sample = sample.sort_values("lang", kind="stable")
     # one array in single precision, weighted and scaled in place, to keep the driver small
     vectors = np.frombuffer(bytearray().join(sample.pop("grams")), np.float32).reshape(-1, FEATURES)
     idf = (np.log((1 + len(vectors)) / (1 + np.count_nonzero(vectors, axis=0))) + 1).astype(np.float32)
     vectors *= idf
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    languages, centres, lowest = [], [], 1.0
+    languages, centres, sums = [], [], []
     for lang, rows in sample.reset_index(drop=True).groupby("lang").groups.items():
         own = _centroids(vectors[rows], clusters)
-        lowest = min(lowest, float((vectors[rows] @ own.T).max(1).min()))
+        nearest = np.argmax(vectors[rows] @ own.T, axis=1)
+        sums += [vectors[rows[nearest == i]].sum(0) for i in range(len(own))]
         languages += [lang] * len(own)
         centres.append(own)
-    return LanguageModel(languages, np.concatenate(centres), idf, reject_share * lowest)
+    model = LanguageModel(languages, np.concatenate(centres), idf, np.zeros((len(languages), SIZES)))
+    model.least_cosine = reject_share * _low_cosines(_own_cosines(chosen, model, np.array(sums)), languages)
+    return model
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:

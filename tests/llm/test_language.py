@@ -34,3 +34,12 @@ def test_no_labels_and_no_rows(spark):
     assert identify(empty, model).count() == 0
     row, = identify(spark.createDataFrame([("words", "xx")], "text string, lang string"), model).collect()
     assert (row.lang_pred, row.accepted) == ("und", False)
+
+
+def test_a_language_without_labels_is_rejected(spark, mid_dir):
+    docs = spark.read.parquet(f"{mid_dir}/documents.parquet").where("length(text) > 100").select("doc_id", "text", "lang")
+    odd = spark.createDataFrame([("A.", "en"), ("De.", "es"), ("Re.", "fr")], "text string, lang string")
+    model = fit(docs.where("doc_id % 2 = 0 and lang <> 'de'").select("text", "lang").union(odd))
+    got = identify(docs.where("doc_id % 2 = 1"), model).selectExpr("lang = 'de' as new", "accepted").collect()
+    share = lambda new: sum(r.accepted for r in got if r.new == new) / sum(r.new == new for r in got)
+    assert share(True) <= 0.05 and share(False) >= 0.97
