@@ -4,12 +4,14 @@ Near copies are found by a segment-partition join. A line is cut into one segmen
 edits are allowed, so two lines within that distance have an untouched segment in common. Each
 line is indexed under its segments, and looked up under the substrings that could be such a
 segment in a line of equal or slightly smaller length. Candidates are verified by a banded
-bit-parallel edit distance.
+bit-parallel edit distance. Long lines are compared word by word in the same way, with more
+words allowed to differ the longer they are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from math import isqrt
 
 import numpy as np
 import pandas as pd
@@ -23,6 +25,10 @@ from adlens.session import ship_package
 
 #: Characters below which a line is too short to be called a copy, and edits between near copies.
 SHORTEST, EDITS = 20, 2
+#: Words from which on a line may also differ in whole words.
+LONG = 15
+#: Tells the keys of words from those of characters.
+WORD_SEED = 1 << 40
 #: Characters whose lines are keyed at once.
 PIECE = 1 << 20
 #: Places in the table that marks candidate lines; it is sent to every executor.
@@ -38,17 +44,26 @@ def _segments(length: int, edits: int) -> list[tuple[int, int]]:
     return [(sum(sizes[:i]), n) for i, n in enumerate(sizes)]
 
 
-def lookups(length: int, edits: int) -> tuple[list[tuple], list[tuple]]:
+def word_edits(words: int) -> int:
+    """Words that may be replaced, added or left out between near copies, by the shorter line:
+    one from 15 words on, two from 60, three from 135, and so on with the square root."""
+    return isqrt(words // LONG)
+
+
+def lookups(length: int, allowed: Callable[[int], int]) -> tuple[list[tuple], list[tuple]]:
     """Substrings under which a line of ``length`` is indexed and looked up, as ``(start, end,
     seed)``. The seed tells lengths and segments apart.
 
     A lookup may be off by as many characters as edits can lie before the segment, and as many
-    as can lie behind it.
+    as can lie behind it. ``allowed`` gives the edits by the length of the shorter line.
     """
+    edits = allowed(length)
     index = [(a, a + n, length * (edits + 1) + i) for i, (a, n) in enumerate(_segments(length, edits))]
     probes = []
     for shorter in range(max(length - edits, edits + 1), length + 1):
-        gap = length - shorter
+        gap, edits = length - shorter, allowed(shorter)
+        if gap > edits:
+            continue
         for i, (a, n) in enumerate(_segments(shorter, edits)):
             first = max(a - i, a + gap - (edits - i), 0)
             last = min(a + i, a + gap + (edits - i), length - n)
@@ -58,7 +73,7 @@ def lookups(length: int, edits: int) -> tuple[list[tuple], list[tuple]]:
 
 def _keys(lines: list[str], edits: int, known: dict) -> pa.RecordBatch:
     """Index and lookup keys of some lines. ``letters`` has a bit for each class of characters
-    that occurs an odd number of times, so an edit changes two bits at most."""
+    that occurs an odd number of times, so an edit changes two bits at most; keys of words have none."""
     digest = xxhash.xxh3_64_intdigest
     codes = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32)
     starts = np.cumsum([0, *map(len, lines[:-1])])
@@ -68,21 +83,32 @@ def _keys(lines: list[str], edits: int, known: dict) -> pa.RecordBatch:
     for line in lines:
         size = len(line)
         if size not in known:
-            index, probes = lookups(size, edits)
+            index, probes = lookups(size, lambda _: edits)
             known[size] = index + probes, [True] * len(index) + [False] * len(probes)
         parts, flags = known[size]
         keys += [digest(line[a:b], seed) for a, b, seed in parts]
         indexed += flags
         counts.append(len(parts))
-    ids = np.array([xxhash.xxh64_intdigest(x, 42) for x in lines], np.uint64)
+        words = line.split()
+        size = -len(words)  # negative for counts of words
+        if size not in known:
+            index, probes = lookups(-size, word_edits) if -size >= LONG else ([], [])
+            known[size] = index + probes, [True] * len(index) + [False] * len(probes)
+        parts, flags = known[size]
+        keys += [digest(" ".join(words[a:b]), WORD_SEED + seed) for a, b, seed in parts]
+        indexed += flags
+        counts.append(len(parts))
+    letters = np.column_stack([letters, np.zeros_like(letters)]).ravel()
+    ids = np.array([xxhash.xxh64_intdigest(x, 42) for x in lines], np.uint64).repeat(2)
     return pa.RecordBatch.from_arrays(
         [pa.array(np.array(keys, np.uint64).view(np.int64)), pa.array(np.repeat(ids, counts).view(np.int64)),
          pa.array(np.repeat(letters, counts).view(np.int32)), pa.array(indexed, pa.bool_())],
         ["key", "line", "letters", "indexed"])
 
 
-def within(a: str, b: str, edits: int) -> bool:
-    """Whether two lines are at most ``edits`` insertions, deletions and replacements apart.
+def within(a: str | list[str], b: str | list[str], edits: int) -> bool:
+    """Whether two lines, or lists of words, are at most ``edits`` insertions, deletions and
+    replacements apart.
 
     Bit ``d`` of ``reached[e]`` says that the characters read so far match those of ``b`` up to
     ``d - edits`` further on with ``e`` edits; only this band can lead to the end in time.
@@ -106,12 +132,21 @@ def within(a: str, b: str, edits: int) -> bool:
     return bool(reached[-1] >> (len(b) - len(a) + edits) & 1)
 
 
+def near_copies(a: str, b: str, edits: int) -> bool:
+    """Whether two lines differ in ``edits`` characters at most, or in few words for their length."""
+    if within(a, b, edits):
+        return True
+    x, y = a.split(), b.split()
+    words = word_edits(min(len(x), len(y)))
+    return words > 0 and within(x, y, words)
+
+
 def _lines(text: str | Column) -> Column:
     return F.split(text, "\n")
 
 
 def link_lines(texts: DataFrame, edits: int = EDITS) -> DataFrame:
-    """Links ``(a, b)`` between the hashes of different lines of ``text`` within ``edits``."""
+    """Links ``(a, b)`` between the hashes of different lines of ``text`` that are near copies."""
     ship_package(texts.sparkSession)
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,7 +166,7 @@ def link_lines(texts: DataFrame, edits: int = EDITS) -> DataFrame:
 
     @F.pandas_udf("boolean")
     def near(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([within(x, y, edits) for x, y in zip(a, b)], dtype=bool)
+        return pd.Series([near_copies(x, y, edits) for x, y in zip(a, b)], dtype=bool)
 
     keys = texts.select("text").mapInArrow(keyed, KEYS)
     keys = stored(keys.distinct(), "line-keys")
@@ -155,7 +190,9 @@ def link_lines(texts: DataFrame, edits: int = EDITS) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     """Keep each line of the corpus once, where it comes first by ``doc_id`` and place.
 
-    Lines linked by ``edits`` or fewer, directly or through others, count as one. Lines under
+    Lines within ``edits`` characters of each other count as one, directly or through others; so do
+    lines of 15 words or more that differ in one word, of 60 or more in two, of 135 or more in three
+    and so on (:func:`word_edits`). Lines under
     20 characters stay everywhere. Replaces ``text`` and adds ``n_lines`` and ``n_removed``.
     Null texts stay null; rows that repeat id and text are one document and keep the same
     lines; documents without id come last.

@@ -51,3 +51,26 @@ def test_lines_stay_where_they_come_first(spark):
     assert got == [(0, "", 1, 1), (1, rows[1][1], 3, 0), (2, f"short\n{b}", 3, 1), (4, "", 1, 0), (5, "", 3, 2),
                    (7, rows[6][1], 1, 0), (7, rows[6][1], 1, 0)]
     assert drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_long_lines_may_differ_in_words(spark):
+    rng = random.Random(7)
+    word = lambda: "".join(rng.choices("abcdefgh", k=rng.randrange(4, 9)))
+    lines = []
+    for size in (13, 14, 15, 16, 30, 59, 60, 61, 62):
+        base = [word() for _ in range(size)]
+        lines.append(" ".join(base))
+        for times in (1, 1, 1, 2, 2, 3):
+            copy = list(base)
+            for _ in range(times):
+                at = rng.randrange(len(copy))
+                copy[at:at + 1] = rng.choice([[], [word()], [copy[at], word()]])
+            lines.append(" ".join(copy))
+    lines = sorted(set(lines))
+    texts = spark.createDataFrame([(x,) for x in lines], "text string")
+    ids = {r[1]: r[0] for r in texts.selectExpr("text", "xxhash64(text)").collect()}
+    allowed = lambda n: 0 if n < 15 else 1 if n < 60 else 2
+    near = lambda a, b: 0 < distance(a.split(), b.split()) <= allowed(min(len(a.split()), len(b.split())))
+    want = {frozenset((a, b)) for i, a in enumerate(lines) for b in lines[:i] if near(a, b)}
+    got = {frozenset((ids[r.a], ids[r.b])) for r in link_lines(texts, 0).collect()}
+    assert got == want and len(want) > 20
