@@ -44,6 +44,17 @@ def dedup_by_key(df: DataFrame, keys: Sequence[str] | str, order: Sequence[str]
     return agg.select(*keys, "__row.*").select(*cols)
 
 
+def unmatched(batch: DataFrame, stored: DataFrame, keys: Sequence[str] | str) -> DataFrame:
+    """Rows of ``batch`` whose keys are not stored.
+
+    The stored side is cut to the batch's keys first. Spark broadcasts these where it knows
+    them to be small, as for a batch read from files, so only the matches are shuffled,
+    however large the stored table is."""
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    held = stored.select(*keys).join(batch.select(*keys), keys, "left_semi")
+    return batch.join(held, keys, "left_anti")
+
+
 def append_new(existing: DataFrame, incoming: DataFrame, keys: Sequence[str] | str,
                order: Sequence[str] | str = "ingest_seq") -> DataFrame:
     """Rows of ``incoming`` whose key is not stored yet: the batch is first reduced to its
@@ -53,7 +64,7 @@ def append_new(existing: DataFrame, incoming: DataFrame, keys: Sequence[str] | s
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     first = dedup_by_key(incoming, keys, order, keep="first")
-    return first.join(existing.select(*keys), on=keys, how="left_anti")
+    return unmatched(first, existing, keys)
 
 
 def insert_if_absent(existing: DataFrame, incoming: DataFrame, keys: Sequence[str] | str,

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlens.functions import listing as L
-from adlens.operators.tagging import text_array
 
 ALL = "All"
 # Top-N choices of the dashboard; 'All' means 100.
@@ -184,24 +183,42 @@ def rare_high_salary_titles(df: DataFrame, pattern: str = "data", max_count: int
     return top.select(F.substring("title", 1, cut).alias("title"), "per_annum", "listings")
 
 
+def label_sets(df: DataFrame, tag_col: str) -> DataFrame:
+    """Distinct sets of labels among the valid rows (``labels``, sorted), each with its number of
+    ``listings`` and their total ``pay``."""
+    return valid_rows(df).groupBy(F.array_sort(F.coalesce(tag_col, F.array().cast("array<string>"))).alias("labels")).agg(
+        F.count("*").alias("listings"), F.sum("per_annum").alias("pay"))
+
+
+def labels_inside(sets: DataFrame, labels: DataFrame) -> DataFrame:
+    """One row for each of ``labels`` (``label``) that occurs anywhere in the labels of a set joined
+    by ':'. Each set is cut once into all pieces as long as some label, and the pieces are joined
+    with the labels, so the work per set does not grow with their number."""
+    lengths = [r[0] for r in labels.select(F.length("label")).dropna().distinct().collect()]  # as many as there are lengths
+    joined = F.array_join("labels", ":")
+
+    def pieces(n: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(joined) - n + 1, F.lit(1)))
+        return F.transform(starts, lambda i: F.substring(joined, i, n))
+
+    every = F.array_distinct(F.flatten(F.transform(F.array(*map(F.lit, lengths)).cast("array<int>"), pieces)))
+    return sets.select("*", F.explode(every).alias("label")).join(labels.select("label").distinct(), "label")
+
+
 def salary_by_tag(df: DataFrame, tag_col: str = "skill", min_count: int = 10, top_n: int = 30,
-                  labels: Sequence[str] | None = None) -> DataFrame:
+                  labels: DataFrame | None = None) -> DataFrame:
     """Mean valid salary (2 dp) per label held by more than ``min_count`` valid rows; the
     ``top_n`` highest, ties by label.
 
-    With ``labels`` given, a row counts for label L when L occurs anywhere in its labels
-    joined by ':' (a case-sensitive substring test, so 'Java' also counts 'JavaScript'
-    rows). The label list is a bounded, dictionary-sized literal, tested per row: no join.
+    With ``labels`` given (a table with the column ``label``), a row counts for label L when L
+    occurs anywhere in its labels joined by ':' (a case-sensitive substring test, so 'Java' also
+    counts 'JavaScript' rows). Only distinct sets of labels are searched.
     """
-    rows = valid_rows(df)
-    if labels is None:
-        hits = rows.select(F.explode(F.array_distinct(tag_col)).alias("label"), "per_annum")
-    else:
-        joined = F.array_join(F.array_sort(F.coalesce(F.col(tag_col), F.array().cast("array<string>"))), ":")
-        cands = text_array(sorted(set(labels)))
-        hits = rows.select(F.explode(F.filter(cands, lambda lab: F.instr(joined, lab) > 0)).alias("label"),
-                           "per_annum")
-    agg = hits.groupBy("label").agg(F.avg("per_annum").alias("per_annum"), F.count(F.lit(1)).alias("listings"))
+    sets = label_sets(df, tag_col)
+    hits = labels_inside(sets, labels) if labels is not None else sets.select(
+        "*", F.explode(F.array_distinct("labels")).alias("label"))
+    agg = hits.groupBy("label").agg((F.sum("pay") / F.sum("listings")).alias("per_annum"),
+                                    F.sum("listings").alias("listings"))
     agg = agg.filter(F.col("listings") > min_count).withColumn("per_annum", F.bround("per_annum", 2))
     return agg.orderBy(F.col("per_annum").desc(), F.col("label").asc()).limit(top_n)
 

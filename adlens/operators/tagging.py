@@ -6,17 +6,14 @@ one token can appear in several categories. Text is split into tokens (see
 joined into phrases, so dictionary tokens holding punctuation or spaces never match raw
 text. Each category becomes one array column of distinct labels sorted by code point.
 
-Two strategies give the same result:
-
-* ``literal`` (default): the dictionary is collected once, its size
-  checked, and embedded in the plan as a constant map. Tagging is then a narrow projection
-  with no shuffle and no join.
-* ``join``: tokens are exploded and joined with the dictionary, then regrouped per key.
-  Used when the dictionary is too large to embed.
+The cost per text does not depend on the size of the dictionary. One that is small enough to
+travel with the plan becomes a constant hash table: an array of buckets, found by the hash of a
+token, so tagging is a narrow projection. A larger one is joined with the texts' tokens.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -25,8 +22,8 @@ from pyspark.sql import functions as F
 from adlens.functions.text import clean_text, clean_tokens, tokens
 from adlens.schemas import CATEGORIES
 
-# Largest dictionary held by the driver and embedded in the plan (some tens of MB).
-MAX_LITERAL_ENTRIES = 1_000_000
+#: Largest dictionary sent along with every task (a megabyte or so); larger ones are joined.
+MAX_LITERAL_ENTRIES = 10_000
 
 
 def text_array(values: Sequence[str]) -> Column:
@@ -40,86 +37,73 @@ def empty_tags() -> Column:
     return F.array().cast("array<string>")
 
 
-def dictionary_entries(dictionary: DataFrame, limit: int = MAX_LITERAL_ENTRIES) -> dict[str, dict[str, list[str]]] | None:
-    """``{category: {token: sorted labels}}`` if the dictionary has at most ``limit``
-    distinct entries, else None. Reads at most ``limit + 1`` rows to the driver."""
-    rows = dictionary.select("category", "token", "label").distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
+def _bucket(token: Column | str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(token), F.lit(buckets)).cast("int")
+
+
+def _hash_table(entries: DataFrame, limit: int) -> tuple[Column, int] | None:
+    """The entries as a constant array of buckets, each a map of token to its entries, and the
+    number of buckets; None if there are more than ``limit``."""
+    size = entries.limit(limit + 1).count()
+    if size > limit:
         return None
-    out: dict[str, dict[str, list[str]]] = {}
-    for r in rows:
-        if r["category"] is None or r["token"] is None or r["label"] is None:
-            continue
-        out.setdefault(r["category"], {}).setdefault(r["token"], []).append(r["label"])
-    for tokens_of in out.values():
-        for labels in tokens_of.values():
-            labels.sort()
-    return out
-
-
-def _labels_for(toks: Column, entries: dict[str, list[str]]) -> Column:
-    if not entries:
-        return empty_tags()
-    keys = sorted(entries)
-    labels = F.map_from_arrays(text_array(keys), text_array(["\x01".join(entries[k]) for k in keys]))
-    hits = F.array_intersect(toks, text_array(keys))
-    return F.array_sort(F.array_distinct(F.flatten(F.transform(hits, lambda t: F.split(labels[t], "\x01")))))
+    buckets = [{} for _ in range(max(2 * size, 1))]
+    for r in entries.select("*", _bucket("token", len(buckets)).alias("bucket")).collect():
+        buckets[r["bucket"]].setdefault(r["token"], []).append({"category": r["category"], "label": r["label"]})
+    kind = "array<map<string,array<struct<category string,label string>>>>"
+    return F.from_json(F.lit(json.dumps(buckets)), kind), len(buckets)
+
+
+def _tag(df: DataFrame, text: Column, toks: Column, dictionary: DataFrame, columns: dict[str, str],
+         limit: int) -> DataFrame:
+    """Add the column ``columns[category]`` for each category: labels of the tokens ``toks`` of
+    ``text``. It replaces a column of that name."""
+    entries = dictionary.select("category", "token", "label").dropna().where(F.col("category").isin(list(columns))).distinct()
+    table = _hash_table(entries, limit)
+    if table is None:
+        return _tag_by_join(df, text, toks, entries, columns)
+    found = F.transform(toks, lambda t: table[0][_bucket(t, table[1])][t])
+    staged = df.withColumn("__hits", F.flatten(F.filter(found, lambda hits: hits.isNotNull())))
+
+    def labels(category: str) -> Column:
+        own = F.filter("__hits", lambda hit: hit["category"] == category)
+        return F.array_sort(F.array_distinct(F.transform(own, lambda hit: hit["label"])))
+
+    return staged.withColumns({name: labels(category) for category, name in columns.items()}).drop("__hits")
+
+
+def _tag_by_join(df: DataFrame, text: Column, toks: Column, entries: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Join the distinct tokens of each text with the entries. Rows find their labels by a digest
+    of the text, so copies and rows without a key need no care."""
+    rows = df.drop(*columns.values()).withColumn("__text", F.sha2(text, 256))
+    marked = df.select(F.sha2(text, 256).alias("__text"), F.explode(F.array_distinct(toks)).alias("token"))
+    hits = (marked.join(entries, "token").groupBy("__text").pivot("category", list(columns))
+            .agg(F.array_sort(F.collect_set("label"))).withColumnsRenamed(columns))
+    tagged = rows.join(hits, "__text", "left").drop("__text")
+    return tagged.withColumns({name: F.coalesce(name, empty_tags()) for name in columns.values()})
 
 
 def tag_keywords(df: DataFrame, text_col: str, dictionary: DataFrame,
                  categories: Sequence[str] | None = CATEGORIES, preclean: bool = False,
-                 strategy: str = "auto", key: str = "job_id") -> DataFrame:
+                 literal_limit: int = MAX_LITERAL_ENTRIES) -> DataFrame:
     """Add one array column per category holding the distinct labels whose token occurs in
-    ``text_col``. Null text gives empty arrays.
+    ``text_col``. Null text gives empty arrays. ``categories=None`` takes all of the dictionary.
 
     ``preclean`` first applies ``clean_text`` so that 'Python/SQL' yields both labels (and
-    'R&D' yields R). ``strategy`` is 'literal', 'join' or 'auto'; 'join' needs a unique
-    ``key`` column.
+    'R&D' yields R). Dictionaries of more than ``literal_limit`` entries are joined.
     """
     text = clean_text(text_col) if preclean else F.col(text_col)
-    entries = None if strategy == "join" else dictionary_entries(dictionary)
-    if strategy == "literal" and entries is None:
-        raise ValueError("dictionary too large for literal tagging")
     if categories is None:
-        categories = sorted(entries) if entries is not None else [
-            r[0] for r in dictionary.select("category").distinct().orderBy("category").collect()]
-    if entries is not None:
-        staged = df.withColumn("__tokens", F.array_distinct(tokens(text)))
-        for c in categories:
-            staged = staged.withColumn(c, _labels_for(F.col("__tokens"), entries.get(c, {})))
-        return staged.drop("__tokens")
-    return _tag_by_join(df, text, dictionary, categories, key)
-
-
-def _tag_by_join(df: DataFrame, text: Column, dictionary: DataFrame, categories: Sequence[str],
-                 key: str) -> DataFrame:
-    exploded = df.select(F.col(key), F.explode(F.array_distinct(tokens(text))).alias("token"))
-    dic = dictionary.select("category", "token", "label").filter(F.col("label").isNotNull()).distinct()
-    hits = exploded.join(dic, "token").groupBy(key).pivot("category", list(categories)).agg(
-        F.array_sort(F.collect_set("label")))
-    out = df.join(hits, key, "left")
-    for c in categories:
-        out = out.withColumn(c, F.coalesce(F.col(c), empty_tags()))
-    return out
-
-
-def match_terms(df: DataFrame, text_col: str, vocabularies: dict[str, Sequence[str]] | DataFrame,
-                suffix: str = "_terms") -> DataFrame:
-    """Add ``<category><suffix>`` columns with the distinct vocabulary tokens that occur in
-    the cleaned text (the tokens themselves, not labels), sorted by code point.
-
-    ``vocabularies`` is ``{category: tokens}`` or a dictionary table, whose tokens per
-    category are used.
-    """
-    if isinstance(vocabularies, DataFrame):
-        entries = dictionary_entries(vocabularies)
-        if entries is None:
-            raise ValueError("vocabulary too large to embed")
-        ordered = [c for c in CATEGORIES if c in entries] + sorted(c for c in entries if c not in CATEGORIES)
-        vocabularies = {c: sorted(entries[c]) for c in ordered}
-    staged = df.withColumn("__tokens", F.array_distinct(clean_tokens(text_col)))
-    for c in vocabularies:
-        terms = sorted(set(vocabularies[c]))
-        staged = staged.withColumn(f"{c}{suffix}",
-                                   F.array_sort(F.array_intersect(F.col("__tokens"), text_array(terms))))
-    return staged.drop("__tokens")
+        categories = [r[0] for r in dictionary.select("category").dropna().distinct().orderBy("category").collect()]
+    return _tag(df, text, tokens(text), dictionary, {c: c for c in categories}, literal_limit)
+
+
+def match_terms(df: DataFrame, text_col: str, vocabulary: DataFrame, suffix: str = "_terms",
+                literal_limit: int = MAX_LITERAL_ENTRIES) -> DataFrame:
+    """Add ``<category><suffix>`` columns with the distinct tokens of ``vocabulary``
+    (``category, token``) that occur in the cleaned text, sorted by code point. The default
+    categories come first, then others by name."""
+    found = {r[0] for r in vocabulary.select("category").dropna().distinct().collect()}
+    ordered = [c for c in CATEGORIES if c in found] + sorted(found - set(CATEGORIES))
+    terms = vocabulary.select("category", "token", F.col("token").alias("label"))
+    return _tag(df, F.col(text_col), clean_tokens(text_col), terms, {c: f"{c}{suffix}" for c in ordered}, literal_limit)

@@ -6,15 +6,14 @@
   first-attempt index; result pages become daily count snapshots.
 * Descriptions missing for listed ads are back-filled from stored detail pages.
 
-Each library function takes and returns DataFrames; the ``*_job`` style functions at the
-bottom run one ingest over a folder of raw tables into fresh snapshot tables.
+The functions above the jobs take DataFrames or a ``TableStore``. The jobs at the bottom run one
+ingest over a folder of raw tables. ``root`` names the place of the tables that an earlier run
+left, which the job updates and commits together; without it new ones are started.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adlens import schemas
@@ -22,10 +21,11 @@ from adlens.functions import salary
 from adlens.functions.listing import normalize_work_type, or_unknown, standardize_term
 from adlens.functions.text import clean_text
 from adlens.operators import extract as X
-from adlens.operators.keyed import append_new, dedup_by_key, update_seen_index, upsert_latest
-from adlens.plans.processed import latest_tags, refresh_full
+from adlens.operators.keyed import append_new, dedup_by_key, unmatched, update_seen_index
+from adlens.plans.maintain import earlier
+from adlens.plans.processed import build_processed, latest_tags
 from adlens.session import work_path
-from adlens.sources.store import SnapshotTable
+from adlens.sources.store import Change, TableStore, open_store
 from adlens.sources.tables import Tables
 
 API_COLUMNS = [f.name for f in schemas.API_LISTINGS.fields]
@@ -51,41 +51,36 @@ def response_sightings(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad_items
 
 
-def ingest_responses(responses: DataFrame, listings: DataFrame | None = None) -> DataFrame:
-    """Listings table after applying the responses' sightings as a last-write-wins upsert
-    by job_id, ordered by (ingest_seq, position). A stored row is replaced only by a
-    sighting that arrived no earlier, so batches may be applied in any order and rerunning
-    changes nothing."""
+def latest_sightings(responses: DataFrame) -> DataFrame:
+    """One listing row per ad in the responses: its last sighting by (ingest_seq, position)."""
     good, _ = response_sightings(responses)
-    incoming = good.select(*API_COLUMNS, "position")
-    merged = upsert_latest(None, incoming, "job_id", ["ingest_seq", "position"]).select(*API_COLUMNS)
-    if listings is None:
-        return merged
-    both = listings.select(*API_COLUMNS).withColumn("__src", F.lit(0)).unionByName(
-        merged.withColumn("__src", F.lit(1)))
-    return dedup_by_key(both, "job_id", ["ingest_seq", "__src"], keep="last").drop("__src")
-
-
-def ingest_related(responses: DataFrame, trends: DataFrame | None = None) -> DataFrame:
-    """Trends table after applying related-search observations: one row per (keywords,
-    location, search_date), the last observation by (ingest_seq, position) winning, even
-    with a null total. Elements without keywords are dropped."""
-    obs = X.flatten_related_searches(responses).filter(F.col("keywords").isNotNull())
-    keys = ["keywords", "location", "search_date"]
-    latest = dedup_by_key(obs.select(*keys, "total_jobs", "ingest_seq", "position"), keys,
-                          ["ingest_seq", "position"], keep="last").select(*keys, "total_jobs")
-    return latest if trends is None else upsert_latest(trends, latest.withColumn("__o", F.lit(0)), keys,
-                                                       "__o").select(*keys, "total_jobs")
+    return dedup_by_key(good.select(*API_COLUMNS, "position"), "job_id", ["ingest_seq", "position"]).select(*API_COLUMNS)
+
+
+def arrived_later(stored: Column, incoming: Column) -> Column:
+    """Whether a row arrived no earlier than the stored one, so that batches may be applied in
+    any order."""
+    return incoming["ingest_seq"] >= stored["ingest_seq"]
+
+
+TREND_KEYS = ["keywords", "location", "search_date"]
 
 
-@dataclass
-class PageIngest:
-    """The outcome of ingesting detail pages."""
+def latest_trends(responses: DataFrame) -> DataFrame:
+    """Advertised totals from related searches: one row per (keywords, location, search_date),
+    the last observation by (ingest_seq, position) winning, even with a null total. Elements
+    without keywords are dropped."""
+    obs = X.flatten_related_searches(responses).filter(F.col("keywords").isNotNull())
+    return dedup_by_key(obs.select(*TREND_KEYS, "total_jobs", "ingest_seq", "position"), TREND_KEYS,
+                        ["ingest_seq", "position"]).select(*TREND_KEYS, "total_jobs")
+
 
-    listings: DataFrame
-    descriptions: DataFrame
-    seen: DataFrame
-    skipped: DataFrame
+def quarantine(store: TableStore, responses: DataFrame | None, pages: DataFrame | None) -> Change:
+    """Record the payloads and the listed items that cannot be used, each with its reason."""
+    bad = X.quarantine_payloads(responses, pages)
+    if responses is not None:
+        bad = bad.unionByName(response_sightings(responses)[1])
+    return store.upsert("quarantine", bad.columns, bad.distinct())
 
 
 def read_detail_pages(pages: DataFrame) -> DataFrame:
@@ -103,29 +98,23 @@ def read_detail_pages(pages: DataFrame) -> DataFrame:
         F.coalesce(clean_text("__desc"), F.lit(X.UNKNOWN)).alias("description"))
 
 
-def ingest_pages(details: DataFrame, listings: DataFrame | None = None, descriptions: DataFrame | None = None,
-                 seen: DataFrame | None = None) -> PageIngest:
-    """Insert-if-absent ingest of the rows of ``read_detail_pages``: per new job_id the earliest
-    page by ingest_seq gives the listing and the description; every attempted id is recorded
-    once in the seen index with its first fetch time. A second run inserts nothing.
-
-    All four results read ``details``, so pass a written table rather than a plan that parses
-    the pages."""
+def ingest_pages(store: TableStore, pages: DataFrame) -> None:
+    """Insert the ads of detail pages into the tables ``listings``, ``descriptions``, ``seen`` and
+    ``skipped``. Per new job_id the earliest page by ingest_seq gives the listing and the
+    description; every attempted id is recorded once with its first fetch time. A second run
+    inserts nothing. Pages are parsed once, into a work table that all four read."""
+    path = work_path(store.spark, "detail_pages")
+    details = read_detail_pages(pages)
+    details.write.parquet(path)
+    details = store.spark.read.schema(details.schema).parquet(path)
     rows = details.filter(F.col("skipped").isNull())
-    skipped = details.filter(F.col("skipped").isNotNull()).select("page_id", F.col("skipped").alias("reason"))
-    empty_keys = rows.sparkSession.createDataFrame([], "job_id bigint")
-    stored = listings.select("job_id") if listings is not None else empty_keys
-    new = append_new(stored, rows, "job_id", "ingest_seq")
-    new_listings = new.select(*PAGE_COLUMNS)
-    out_listings = new_listings if listings is None else listings.select(*PAGE_COLUMNS).unionByName(new_listings)
-    new_desc = new.select("job_id", "description", "fetched_at")
-    if descriptions is not None:
-        new_desc = new_desc.join(descriptions.select("job_id"), "job_id", "left_anti")
-        out_desc = descriptions.select("job_id", "description", "fetched_at").unionByName(new_desc)
-    else:
-        out_desc = new_desc
-    out_seen = update_seen_index(seen, rows.select("job_id", F.col("fetched_at").alias("seen_at")))
-    return PageIngest(out_listings, out_desc, out_seen, skipped)
+    stored = store.read("listings")
+    new = dedup_by_key(rows, "job_id", keep="first") if stored is None else append_new(stored, rows, "job_id")
+    store.insert("descriptions", "job_id", new.select("job_id", "description", "fetched_at"))
+    store.insert("listings", "job_id", new.select(*PAGE_COLUMNS))
+    attempts = rows.select("job_id", F.col("fetched_at").alias("seen_at"))
+    store.upsert("seen", "job_id", update_seen_index(None, attempts), newer=earlier)
+    store.upsert("skipped", "page_id", details.where("skipped IS NOT NULL").select("page_id", F.col("skipped").alias("reason")))
 
 
 def backfill(listing_rows: DataFrame, job_descriptions: DataFrame, pages: DataFrame) -> DataFrame:
@@ -155,90 +144,84 @@ def result_count_rows(pages: DataFrame) -> DataFrame:
     return counts.select("row_key", "search_term", "location", "search_date", "jobs_count", "ingest_seq")
 
 
-def record_counts(pages: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """Count-snapshot rows to append: per new row_key the first page by ingest_seq."""
-    rows = result_count_rows(pages)
-    base = stored.select("row_key") if stored is not None else pages.sparkSession.createDataFrame(
-        [], "row_key string")
-    return append_new(base, rows, "row_key", "ingest_seq").select(*[f.name for f in schemas.RESULT_COUNTS.fields])
+def first_counts(pages: DataFrame) -> DataFrame:
+    """Count-snapshot rows: per row_key the first page by ingest_seq."""
+    return dedup_by_key(result_count_rows(pages), "row_key", keep="first").select(
+        *[f.name for f in schemas.RESULT_COUNTS.fields])
 
 
 def select_unseen(pages: DataFrame, seen: DataFrame, limit: int = 100, batch_size: int = 50) -> DataFrame:
     """Ids discovered on result pages (page ingest_seq, then position) not yet attempted:
     each id's first occurrence, the first ``limit`` in discovery order, with their rank
-    and fixed-size batch number. The ranking window runs over the ``limit`` rows only."""
-    from pyspark.sql import Window
-
-    found = X.result_ids(X.ok_pages(pages, "result")).select("job_id", "ingest_seq", "position")
-    fresh = found.join(seen.select("job_id"), "job_id", "left_anti")
-    first = fresh.groupBy("job_id").agg(F.min(F.struct("ingest_seq", "position")).alias("o"))
-    top = first.orderBy("o").limit(limit)
+    and fixed-size batch number. The ranking window runs over the ``limit`` rows only.
+
+    The discovered ids are written first, so that Spark knows their size when it looks for
+    them in the index: few of them are broadcast, and the index is not shuffled."""
+    found = X.result_ids(X.ok_pages(pages, "result"))
+    path = work_path(pages.sparkSession, "discovered_ids")
+    found.groupBy("job_id").agg(F.min(F.struct("ingest_seq", "position")).alias("o")).write.parquet(path)
+    first = pages.sparkSession.read.parquet(path)
+    top = unmatched(first, seen, "job_id").orderBy("o").limit(limit)
     ranked = top.withColumn("rank", (F.row_number().over(Window.orderBy("o")) - 1).cast("int"))
     return ranked.select("job_id", "rank", (F.col("rank") / batch_size).cast("int").alias("batch"))
 
 
 # ---------------------------------------------------------------- jobs over a folder of raw tables
 
-def ingest_search_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Listings from stored search responses, written as a keyed snapshot; unusable
-    responses and id-less items are written to a quarantine table."""
-    t = Tables(spark, tables_dir)
-    root = work_path(spark, "ingest_search_responses")
-    _, bad_items = response_sightings(t.search_responses)
-    bad = X.quarantine_payloads(t.search_responses, None).unionByName(bad_items)
-    bad.write.mode("overwrite").parquet(f"{root}/quarantine")
-    table = SnapshotTable(spark, f"{root}/listings", schemas.API_LISTINGS)
-    return table.commit(ingest_responses(t.search_responses, table.read()))
-
-
-def ingest_related_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily trends of advertised totals from stored related-search responses; unusable
-    responses are written to a quarantine table."""
-    t = Tables(spark, tables_dir)
-    root = work_path(spark, "ingest_related_searches")
-    bad = X.quarantine_payloads(t.search_responses.filter(F.col("endpoint") == "related"), None)
-    bad.write.mode("overwrite").parquet(f"{root}/quarantine")
-    table = SnapshotTable(spark, f"{root}/trends", schemas.TRENDS)
-    return table.commit(ingest_related(t.search_responses, table.read()))
-
-
-def ingest_detail_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Listings inserted from stored detail pages, with descriptions and the seen index
-    written beside them."""
-    t = Tables(spark, tables_dir)
-    root = work_path(spark, "ingest_detail_pages")
-    listings = SnapshotTable(spark, f"{root}/listings", schemas.PAGE_LISTINGS)
-    descs = SnapshotTable(spark, f"{root}/descriptions")
-    seen = SnapshotTable(spark, f"{root}/seen", schemas.SEEN_INDEX)
-    details = read_detail_pages(t.html_pages)
-    details.write.parquet(f"{root}/details")
-    details = spark.read.schema(details.schema).parquet(f"{root}/details")
-    result = ingest_pages(details, listings.read(), descs.read(), seen.read())
-    result.skipped.write.mode("overwrite").parquet(f"{root}/skipped")
-    descs.commit(result.descriptions)
-    seen.commit(result.seen)
-    return listings.commit(result.listings)
-
-
-def backfill_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_search_responses(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Listings from stored search responses, the latest sighting of each ad; unusable responses
+    and items without an id go to the table ``quarantine``."""
+    responses = Tables(spark, tables_dir).search_responses
+    store = open_store(spark, root, "ingest_search_responses")
+    quarantine(store, responses, None)
+    store.upsert("listings", "job_id", latest_sightings(responses), newer=arrived_later)
+    store.commit()
+    return store.read("listings")
+
+
+def ingest_related_searches(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Daily trends of advertised totals from stored related-search responses; unusable responses
+    go to the table ``quarantine``."""
+    responses = Tables(spark, tables_dir).search_responses
+    store = open_store(spark, root, "ingest_related_searches")
+    quarantine(store, responses.filter(F.col("endpoint") == "related"), None)
+    store.upsert("trends", TREND_KEYS, latest_trends(responses))
+    store.commit()
+    return store.read("trends")
+
+
+def ingest_detail_pages(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Listings inserted from stored detail pages, with their descriptions and the seen index."""
+    store = open_store(spark, root, "ingest_detail_pages")
+    ingest_pages(store, Tables(spark, tables_dir).html_pages)
+    store.commit()
+    return store.read("listings")
+
+
+def backfill_descriptions(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """The description table with missing descriptions filled from stored detail pages."""
     t = Tables(spark, tables_dir)
-    table = SnapshotTable(spark, work_path(spark, "backfill_descriptions"))
-    return table.commit(backfill(t.listing_rows, t.job_descriptions, t.html_pages))
+    store = open_store(spark, root, "backfill_descriptions")
+    store.upsert("descriptions", "job_id", backfill(t.listing_rows, t.job_descriptions, t.html_pages))
+    store.commit()
+    return store.read("descriptions")
 
 
-def catch_up_and_process(spark: SparkSession, tables_dir: str) -> DataFrame:
+def catch_up_and_process(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Fill missing ad texts from stored detail pages, then refresh the processed table from
-    the filled texts, so that newly described ads appear in it. Both tables are written; a
-    second run over them changes neither."""
+    the filled texts, so that newly described ads appear in it. Both tables are committed
+    together; a second run over them changes neither."""
     t = Tables(spark, tables_dir)
-    root = work_path(spark, "catch_up_and_process")
-    texts = SnapshotTable(spark, f"{root}/descriptions")
-    filled = texts.commit(backfill(t.listing_rows, t.job_descriptions, t.html_pages))
-    processed = SnapshotTable(spark, f"{root}/processed", schemas.PROCESSED)
-    # one text per ad, so the id serves as its place in the order of arrival
-    return processed.commit(refresh_full(t.listing_rows, filled.withColumn("ingest_seq", F.col("job_id")),
-                                         t.keyword_map, processed.read()))
+    store = open_store(spark, root, "catch_up_and_process")
+    filled = store.upsert("descriptions", "job_id", backfill(t.listing_rows, t.job_descriptions, t.html_pages)).rows
+    store.upsert("processed", "job_id", build_processed(t.listing_rows, one_text_per_ad(filled), t.keyword_map))
+    store.commit()
+    return store.read("processed")
+
+
+def one_text_per_ad(descriptions: DataFrame) -> DataFrame:
+    """Descriptions that hold one text per ad, with the order of arrival that tagging asks for."""
+    return descriptions.select("job_id", "description", F.lit(0).cast("long").alias("ingest_seq"))
 
 
 def crawled_descriptions(pages: DataFrame) -> DataFrame:
@@ -261,21 +244,50 @@ def process_listings(listings: DataFrame, descriptions: DataFrame, dictionary: D
         *[c for c in schemas.PROCESSED_COLUMNS if c not in ("status", "listing_type")])
 
 
-def process_crawl(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """From a crawl's stored responses and ad pages to the processed table in one run.
+def apply_crawl(store: TableStore, responses: DataFrame, pages: DataFrame, dictionary: DataFrame) -> dict[str, Change]:
+    """Bring a crawl's responses and pages into the tables ``listings``, ``descriptions``,
+    ``trends`` and ``processed``; returns what changed in each. Unusable input goes to
+    ``quarantine``.
+
+    Rows of this crawl replace stored ones whole. Only ads that the crawl holds are processed
+    anew. Nothing is visible to others before the store is committed."""
+    quarantine(store, responses, pages)
+    changes = {
+        "listings": store.upsert("listings", "job_id", latest_sightings(responses)),
+        "descriptions": store.upsert("descriptions", "job_id", crawled_descriptions(pages).select("job_id", "description")),
+        "trends": store.upsert("trends", TREND_KEYS, latest_trends(responses)),
+    }
+    met = changes["listings"].rows.select("job_id").union(changes["descriptions"].rows.select("job_id")).distinct()
+    rows = process_listings(store.read("listings").join(met, "job_id", "left_semi"),
+                            one_text_per_ad(store.read("descriptions").join(met, "job_id", "left_semi")), dictionary)
+    return changes | {"processed": store.upsert("processed", "job_id", rows)}
+
+
+def process_crawl(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """From a crawl's stored responses and ad pages to the processed table in one run. A second
+    run over the same input changes no table."""
+    t = Tables(spark, tables_dir)
+    store = open_store(spark, root, "process_crawl")
+    apply_crawl(store, t.search_responses, t.html_pages, t.keyword_map)
+    store.commit()
+    return store.read("processed")
+
 
-    Writes the listings, description, trends and processed tables, each keyed, and a quarantine
-    of unusable responses, items and pages. A second run over the same input changes no table."""
+def crawl_month_by_month(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Run the crawl job once for each month of stored responses and pages, on the tables that the
+    months before left, and report what each run added and changed and the rows it left.
+
+    Repeating the latest month on the same tables adds and changes nothing."""
     t = Tables(spark, tables_dir)
-    root = work_path(spark, "process_crawl")
-    _, bad_items = response_sightings(t.search_responses)
-    X.quarantine_payloads(t.search_responses, t.html_pages).unionByName(bad_items).write.parquet(f"{root}/quarantine")
-    listings = SnapshotTable(spark, f"{root}/listings", schemas.API_LISTINGS)
-    trends = SnapshotTable(spark, f"{root}/trends", schemas.TRENDS)
-    texts, processed = SnapshotTable(spark, f"{root}/descriptions"), SnapshotTable(spark, f"{root}/processed")
-    trends.commit(ingest_related(t.search_responses))
-    return processed.commit(process_listings(listings.commit(ingest_responses(t.search_responses)),
-                                             texts.commit(crawled_descriptions(t.html_pages)), t.keyword_map))
+    store = open_store(spark, root, "crawl_month_by_month")
+    month = F.date_format("fetched_at", "yyyy-MM")
+    months = t.search_responses.select(month.alias("run")).union(t.html_pages.select(month)).distinct()
+    log = []
+    for run, in months.where("run IS NOT NULL").orderBy("run").collect():
+        changes = apply_crawl(store, t.search_responses.where(month == run), t.html_pages.where(month == run), t.keyword_map)
+        log += [(run, name, c.added, c.changed, store.read(name).count()) for name, c in changes.items()]
+        store.commit()
+    return spark.createDataFrame(log, "run string, table_name string, added bigint, changed bigint, total bigint")
 
 
 def extract_result_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -284,13 +296,12 @@ def extract_result_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("page_id", "search_term", "location", "search_date", "jobs_count", "row_key")
 
 
-def record_result_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def record_result_counts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Daily count snapshots from stored result pages, first value per key kept."""
-    t = Tables(spark, tables_dir)
-    table = SnapshotTable(spark, work_path(spark, "record_result_counts"), schemas.RESULT_COUNTS)
-    stored = table.read()
-    new = record_counts(t.html_pages, stored)
-    return table.commit(new if stored is None else stored.unionByName(new))
+    store = open_store(spark, root, "record_result_counts")
+    store.insert("counts", "row_key", first_counts(Tables(spark, tables_dir).html_pages))
+    store.commit()
+    return store.read("counts")
 
 
 def quarantine_bad_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:

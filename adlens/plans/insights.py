@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adlens.functions import salary
-from adlens.operators.reports import valid_rows
-from adlens.operators.tagging import dictionary_entries, tag_keywords, text_array
+from adlens.operators.reports import label_sets, labels_inside
+from adlens.operators.tagging import tag_keywords, text_array
 from adlens.plans import enrich, ingest, maintain, reports
 from adlens.sources.tables import Tables
 
@@ -95,18 +95,17 @@ def monthly_totals(trends: DataFrame) -> DataFrame:
                          (100 * (F.col("average") - previous) / previous).alias("change"))
 
 
-def language_salaries(processed: DataFrame, labels: list[str], min_count: int = 10) -> DataFrame:
-    """Mean valid salary per language over ads that carry the whole label, beside the figures
-    over ads whose joined labels contain it anywhere."""
-    rows = valid_rows(processed).select("per_annum", "programming", F.array_join(F.array_sort("programming"), ":")
-                                        .alias("joined"))
-    found = F.filter(text_array(labels), lambda label: F.instr(F.col("joined"), label) > 0)
-    hits = rows.select("per_annum", "programming", F.explode(found).alias("label"))
-    whole = F.array_contains("programming", F.col("label"))
+def language_salaries(processed: DataFrame, labels: DataFrame, min_count: int = 10) -> DataFrame:
+    """Mean valid salary per language of ``labels`` over ads that carry the whole label, beside the
+    figures over ads whose joined labels contain it anywhere."""
+    hits = labels_inside(label_sets(processed, "programming"), labels)
+    whole = F.array_contains("labels", F.col("label"))
+    exact = lambda c: F.sum(F.when(whole, F.col(c)))
     return (hits.groupBy("label").agg(
-        F.bround(F.avg(F.when(whole, F.col("per_annum"))), 2).alias("per_annum"),
-        F.count_if(whole).alias("listings"), F.bround(F.avg("per_annum"), 2).alias("substring_per_annum"),
-        F.count("*").alias("substring_listings")).where(F.col("substring_listings") > min_count))
+        F.bround(exact("pay") / exact("listings"), 2).alias("per_annum"),
+        F.coalesce(exact("listings"), F.lit(0)).alias("listings"),
+        F.bround(F.sum("pay") / F.sum("listings"), 2).alias("substring_per_annum"),
+        F.sum("listings").alias("substring_listings")).where(F.col("substring_listings") > min_count))
 
 
 # ---------------------------------------------------------------- jobs over a folder of raw tables
@@ -124,21 +123,18 @@ def skills_asked_together(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rank_ads_for_profile(spark: SparkSession, tables_dir: str, profile: str = PROFILE) -> DataFrame:
     """All described ads by how much of what they ask for the ``profile`` text covers."""
     known = tag_keywords(spark.range(1).select(F.lit(profile).alias("text")), "text",
-                         Tables(spark, tables_dir).keyword_map, key="text")
+                         Tables(spark, tables_dir).keyword_map)
     return rank_for_profile(reports.processed_table(spark, tables_dir), known)
 
 
 def advertised_totals_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the advertised number of jobs moves from month to month."""
-    return monthly_totals(ingest.ingest_related(Tables(spark, tables_dir).search_responses))
+    return monthly_totals(ingest.latest_trends(Tables(spark, tables_dir).search_responses))
 
 
 def salary_by_language_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Salary per language by whole labels, beside the figures of the substring rule."""
-    entries = dictionary_entries(Tables(spark, tables_dir).keyword_map)
-    if entries is None:
-        raise ValueError("keyword dictionary too large to embed")
-    labels = sorted({label for found in entries.get("programming", {}).values() for label in found})
+    labels = Tables(spark, tables_dir).keyword_map.where("category = 'programming'")
     return language_salaries(reports.processed_table(spark, tables_dir), labels)
 
 

@@ -2,27 +2,27 @@
 seen index, the description backlog, splitting wide tables, the processed-table refresh,
 daily replays, landing files and exports.
 
-Every function takes ``(spark, tables_dir)``; jobs that maintain a table write it below a
-fresh folder of the session's checkpoint root and return it read back.
+Every job takes ``(spark, tables_dir)``. Jobs that maintain tables also take ``root``, the place
+of the tables that an earlier run left; without it they start new ones in a work folder.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens import schemas
 from adlens.functions import listing as L
 from adlens.functions import salary
-from adlens.operators.keyed import dedup_by_key, update_seen_index as seen_update, upsert_latest
+from adlens.operators.keyed import dedup_by_key, update_seen_index as seen_update
 from adlens.operators.tagging import empty_tags
 from adlens.plans import enrich, reports
 from adlens.plans import processed as P
 from adlens.session import work_path
 from adlens.sources import files
-from adlens.sources.store import SnapshotTable
+from adlens.sources.store import TableStore, open_store
 from adlens.sources.tables import Tables
 
 
@@ -126,21 +126,29 @@ def dedup_listings_last(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedup_by_key(Tables(spark, tables_dir).listing_rows, "job_id", "ingest_seq", keep="last")
 
 
-def upsert_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def upsert_descriptions(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """The description table: one row per ad, the latest fetch replacing the text whole."""
-    d = Tables(spark, tables_dir).job_descriptions
-    table = SnapshotTable(spark, work_path(spark, "descriptions"))
-    latest = upsert_latest(table.read(), d.select("job_id", "description", "fetched_at", "ingest_seq"), "job_id")
-    return table.commit(latest.select("job_id", "description", "fetched_at"))
+    store = open_store(spark, root, "descriptions")
+    latest = dedup_by_key(Tables(spark, tables_dir).job_descriptions, "job_id", "ingest_seq")
+    store.upsert("descriptions", "job_id", latest.select("job_id", "description", "fetched_at"))
+    store.commit()
+    return store.read("descriptions")
 
 
-def update_seen_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+def earlier(stored: Column, incoming: Column) -> Column:
+    """Whether an attempt came before the stored one, which it then replaces."""
+    return incoming["seen_at"] < stored["seen_at"]
+
+
+def update_seen_index(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """The attempted-id index updated with every sighting's fetch time."""
     t = Tables(spark, tables_dir)
     attempts = t.listing_rows.filter(F.col("job_id").isNotNull()).select("job_id",
                                                                          F.col("fetched_at").alias("seen_at"))
-    table = SnapshotTable(spark, work_path(spark, "seen_index"), schemas.SEEN_INDEX)
-    return table.commit(seen_update(t.seen_index, attempts))
+    store = open_store(spark, root, "seen_index")
+    store.upsert("seen", "job_id", seen_update(t.seen_index, attempts), newer=earlier)
+    store.commit()
+    return store.read("seen")
 
 
 def backlog(listing_rows: DataFrame, job_descriptions: DataFrame, n: int | None = 200, seed: str = "42") -> DataFrame:
@@ -183,11 +191,28 @@ def split_listing_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/descriptions")
 
 
-def refresh_full(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The processed table after a full refresh, written as a keyed snapshot."""
+def refresh_full(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The processed table after recomputing every described listing. Rows that an earlier run
+    stored and this one doesn't recompute stay."""
+    t = Tables(spark, tables_dir)
+    store = open_store(spark, root, "processed")
+    store.upsert("processed", "job_id", P.build_processed(t.listing_rows, t.job_descriptions, t.keyword_map))
+    store.commit()
+    return store.read("processed")
+
+
+def refresh_incremental(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The processed table after adding the described ads that it lacks; stored rows stay as they
+    are. A second run adds nothing."""
     t = Tables(spark, tables_dir)
-    table = SnapshotTable(spark, work_path(spark, "processed"), schemas.PROCESSED)
-    return table.commit(P.refresh_full(t.listing_rows, t.job_descriptions, t.keyword_map, table.read()))
+    store = open_store(spark, root, "processed")
+    stored = store.read("processed")
+    if stored is None:
+        stored = spark.createDataFrame([], schemas.PROCESSED)
+    store.insert("processed", "job_id",
+                 P.refresh_incremental(t.listing_rows, t.job_descriptions, t.keyword_map, stored))
+    store.commit()
+    return store.read("processed")
 
 
 def daily_batches(listing_rows: DataFrame, path: str) -> DataFrame:
@@ -214,25 +239,22 @@ def table_as_of(batches: DataFrame, day=None) -> DataFrame:
 
 def replay(listing_rows: DataFrame, root: str) -> DataFrame:
     """Replay the daily crawl: persist one upsert batch per search day (the day's last row
-    per ad) and return the table after the last day, written as a snapshot."""
-    spark = listing_rows.sparkSession
-    batches = daily_batches(listing_rows, f"{root}/daily")
-    table = SnapshotTable(spark, f"{root}/listings", schemas.LISTING_ROWS)
-    return table.commit(table_as_of(batches))
-
-
-def replay_copy_on_write(listing_rows: DataFrame, root: str) -> DataFrame:
-    """The same replay applying each day's batch to a stored snapshot, one new snapshot per
-    day. Costs one job per day; useful to audit the state after every day."""
+    per ad) and return the stored table after the last day."""
     spark = listing_rows.sparkSession
     batches = daily_batches(listing_rows, f"{root}/daily")
-    days = [r[0] for r in batches.select("search_date").distinct().orderBy("search_date").collect()]
-    table = SnapshotTable(spark, f"{root}/listings", schemas.LISTING_ROWS)
-    state = None
-    for i, day in enumerate(days):
-        batch = batches.filter(F.col("search_date") == F.lit(day))
-        state = table.commit(upsert_latest(state, batch, "job_id", "ingest_seq"), version=i)
-    return state if state is not None else spark.createDataFrame([], schemas.LISTING_ROWS)
+    store = TableStore(spark, f"{root}/listings")
+    store.upsert("listings", "job_id", table_as_of(batches))
+    store.commit()
+    return store.read("listings")
+
+
+def replay_day_by_day(listing_rows: DataFrame, store: TableStore) -> None:
+    """The same replay as one upsert and one commit per search day, in order. A job or two per
+    day, for tables whose state after every day is to be read by others."""
+    batches = daily_batches(listing_rows, work_path(store.spark, "daily_batches"))
+    for day, in batches.select("search_date").distinct().orderBy("search_date").collect():
+        store.upsert("listings", "job_id", batches.where(F.col("search_date") == day))
+        store.commit()
 
 
 def replay_daily_upserts(spark: SparkSession, tables_dir: str) -> DataFrame:

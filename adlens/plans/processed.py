@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from adlens.functions import listing as L
 from adlens.functions import salary
-from adlens.operators.keyed import dedup_by_key
+from adlens.operators.keyed import dedup_by_key, unmatched
 from adlens.operators.tagging import empty_tags, tag_keywords
 from adlens.schemas import CATEGORIES, PROCESSED_COLUMNS
 
@@ -49,7 +49,7 @@ def latest_tags(job_descriptions: DataFrame, dictionary: DataFrame, categories:
     Every stored text is tagged before the latest is chosen: tagging needs no shuffle, and
     the choice then moves labels instead of texts."""
     rows = job_descriptions.select("job_id", "description", "ingest_seq")
-    tagged = tag_keywords(rows, "description", dictionary, categories, preclean=preclean, key="ingest_seq")
+    tagged = tag_keywords(rows, "description", dictionary, categories, preclean=preclean)
     return dedup_by_key(tagged.drop("description"), "job_id", "ingest_seq", keep="last").drop("ingest_seq")
 
 
@@ -116,15 +116,16 @@ def select_unprocessed(listing_rows: DataFrame, processed: DataFrame) -> DataFra
 
     A left anti-join, so a null id in ``processed`` never empties the result (as a SQL
     ``NOT IN`` would)."""
-    return latest_listings(listing_rows).join(processed.select("job_id"), "job_id", "left_anti")
+    return unmatched(latest_listings(listing_rows), processed, "job_id")
 
 
 def refresh_incremental(listing_rows: DataFrame, job_descriptions: DataFrame, dictionary: DataFrame,
                         processed: DataFrame) -> DataFrame:
     """Rows to append to ``processed``: described ads whose job_id is not stored yet,
-    enriched. Sightings are first reduced to one row per ad, so an ad seen very often never
-    gathers in one task; the anti-join then runs before enrichment, so stored ads cost
-    nothing. Appending the result and running again yields no rows."""
-    fresh_ids = select_unprocessed(listing_rows, processed)
-    new_desc = job_descriptions.join(processed.select("job_id"), "job_id", "left_anti")
-    return build_processed(fresh_ids, new_desc, dictionary)
+    enriched. New ids are found among narrow columns, before any text is read or row
+    enriched, so stored ads cost nothing. Appending the result and running again yields no
+    rows."""
+    listed = listing_rows.select("job_id").where("job_id IS NOT NULL").distinct()
+    fresh = unmatched(listed, processed, "job_id")
+    return build_processed(listing_rows.join(fresh, "job_id", "left_semi"),
+                           job_descriptions.join(fresh, "job_id", "left_semi"), dictionary)

@@ -13,7 +13,7 @@ from adlens import schemas
 from adlens.functions import listing as L
 from adlens.operators import reports as R
 from adlens.operators.keyed import dedup_by_key
-from adlens.operators.tagging import dictionary_entries, match_terms
+from adlens.operators.tagging import match_terms
 from adlens.plans import enrich
 from adlens.plans.processed import build_processed, latest_tags
 from adlens.session import work_path
@@ -378,11 +378,8 @@ def salary_by_language_substring(spark: SparkSession, tables_dir: str) -> DataFr
     """Mean valid salary per programming label, counting substring matches in the joined
     labels of each listing."""
     t = Tables(spark, tables_dir)
-    entries = dictionary_entries(t.keyword_map)
-    if entries is None:
-        raise ValueError("keyword dictionary too large to embed")
-    labels = sorted({label for labels in entries.get("programming", {}).values() for label in labels})
-    return R.salary_by_tag(processed_table(spark, tables_dir), "programming", labels=labels)
+    return R.salary_by_tag(processed_table(spark, tables_dir), "programming",
+                           labels=t.keyword_map.where("category = 'programming'"))
 
 
 def salary_by_work_type(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from adlens import schemas
 from adlens.operators import extract as X
 from adlens.plans import ingest
+from adlens.session import work_path
+from adlens.sources.store import TableStore
 
 NOON = dt.datetime(2026, 5, 1, 12)
 
@@ -91,14 +93,16 @@ def test_detail_pages_insert_only_new_ads(spark):
     pages = _pages(spark, (1, "detail", "u", 200, page("1", "First", "One")), (2, "detail", "u", 200, page("1", "Again", "x")),
                    (3, "detail", "u", 200, page("n/a", "No id", "x")), (4, "detail", "u", 200, "<p>"),
                    (5, "detail", "u", 200, page("2", "Second", "Two")))
-    details = ingest.read_detail_pages(pages)
-    once = ingest.ingest_pages(details.where("page_id < 5"))
-    assert [(r.job_id, r.title) for r in once.listings.collect()] == [(1, "First")]
-    assert {(r.page_id, r.reason) for r in once.skipped.collect()} == {(3, "no id"), (4, "unparseable")}
-    both = ingest.ingest_pages(details, once.listings, once.descriptions, once.seen)
-    assert sorted((r.job_id, r.title) for r in both.listings.collect()) == [(1, "First"), (2, "Second")]
-    assert sorted((r.job_id, r.description) for r in both.descriptions.collect()) == [(1, "one"), (2, "two")]
-    assert sorted((r.job_id, r.seen_at) for r in both.seen.collect()) == [(1, NOON), (2, NOON)]
+    store = TableStore(spark, work_path(spark, "test_detail_pages"))
+    rows = lambda name: sorted(tuple(r)[:2] for r in store.read(name).collect())
+    ingest.ingest_pages(store, pages.where("page_id < 5"))
+    assert rows("listings") == [(1, "First")]
+    assert rows("skipped") == [(3, "no id"), (4, "unparseable")]
+    store.commit()
+    ingest.ingest_pages(store, pages)
+    assert rows("listings") == [(1, "First"), (2, "Second")]
+    assert rows("descriptions") == [(1, "one"), (2, "two")]
+    assert rows("seen") == [(1, NOON), (2, NOON)]
 
 
 def test_crawl_is_processed_from_responses_and_pages(spark):
@@ -112,7 +116,7 @@ def test_crawl_is_processed_from_responses_and_pages(spark):
                    (3, "detail", "x/job/1", 200, "<p>no ad text</p>"), (4, "detail", "x/job/3", 200, _ad("Python")))
     words = spark.createDataFrame([("programming", "python", "Python"), ("programming", "java", "Java")],
                                   schemas.KEYWORD_MAP)
-    row, = ingest.process_listings(ingest.ingest_responses(responses), ingest.crawled_descriptions(pages),
+    row, = ingest.process_listings(ingest.latest_sightings(responses), ingest.crawled_descriptions(pages),
                                    words).collect()
     assert (row.job_id, row.programming, row.skill, row.search_term) == (1, ["Python"], [], "Data analyst")
     assert row.posted_date == dt.date(2026, 4, 30) and row.per_annum == 100000

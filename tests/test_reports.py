@@ -79,7 +79,7 @@ def test_salary_by_tag_threshold_and_substring_mode(spark):
     df = _frame(spark, rows)
     assert [r["label"] for r in R.salary_by_tag(df, "skill").collect()] == ["Eleven"]
     exact = [r["label"] for r in R.salary_by_tag(df, "programming").collect()]
-    sub = [r["label"] for r in R.salary_by_tag(df, "programming", labels=["Java", "JavaScript", "C"]).collect()]
+    sub = [r["label"] for r in R.salary_by_tag(df, "programming", labels=spark.createDataFrame([("Java",), ("JavaScript",), ("C",)], "label string")).collect()]
     assert exact == ["JavaScript"] and sorted(sub) == ["Java", "JavaScript"]
 
 

@@ -51,8 +51,8 @@ def test_word_order_repetition_and_case_do_not_matter(spark, small_dir):
 def test_literal_and_join_strategies_agree(spark, mid_dir):
     dic = read_table(spark, mid_dir, "keyword_map")
     d = read_table(spark, mid_dir, "job_descriptions").dropDuplicates(["job_id"]).select("job_id", "description")
-    a = tag_keywords(d, "description", dic, strategy="literal")
-    b = tag_keywords(d, "description", dic, strategy="join")
+    a = tag_keywords(d, "description", dic)
+    b = tag_keywords(d, "description", dic, literal_limit=0)
     cols = ["job_id", "skill", "programming", "qualification"]
     assert a.select(*cols).exceptAll(b.select(*cols)).count() == 0
     assert b.select(*cols).exceptAll(a.select(*cols)).count() == 0
@@ -73,11 +73,11 @@ def test_token_with_several_labels_gives_all_of_them(spark):
          ("skill", "odd", None), ("programming", "cloud", "Go")],
         "category string, token string, label string")
     df = spark.createDataFrame([(1, "Cloud and EXCEL, odd"), (2, "nothing here")], "job_id bigint, d string")
-    for strategy in ("literal", "join"):
-        rows = {r["job_id"]: r for r in tag_keywords(df, "d", dic, strategy=strategy).collect()}
-        assert rows[1]["skill"] == ["AWS", "Azure", "Excel"], strategy
-        assert rows[1]["programming"] == ["Go"], strategy
-        assert rows[2]["skill"] == [] and rows[2]["qualification"] == [], strategy
+    for limit in (100, 0):
+        rows = {r["job_id"]: r for r in tag_keywords(df, "d", dic, literal_limit=limit).collect()}
+        assert rows[1]["skill"] == ["AWS", "Azure", "Excel"], limit
+        assert rows[1]["programming"] == ["Go"], limit
+        assert rows[2]["skill"] == [] and rows[2]["qualification"] == [], limit
 
 
 def test_large_dictionary_gives_the_same_columns(spark):
@@ -93,6 +93,27 @@ def test_large_dictionary_gives_the_same_columns(spark):
 def test_substring_report_takes_a_large_label_list(spark):
     ads = spark.createDataFrame([(i, ["JavaScript"], 100_000.0, "x") for i in range(12)],
                                 "job_id long, programming array<string>, per_annum double, description string")
-    labels = ["Java", "JavaScript", *(f"Other {i}" for i in range(25_000))]
+    labels = spark.createDataFrame([("Java",), ("JavaScript",), *((f"Other {i}",) for i in range(25_000))], "label string")
     got = salary_by_tag(ads, "programming", labels=labels).collect()
     assert [(r.label, r.listings) for r in got] == [("Java", 12), ("JavaScript", 12)]
+
+
+def test_labels_are_found_inside_joined_sets(spark):
+    sets = [["C", "C++"], ["Java", "JavaScript"], [], ["R"], ["Rust", "SQL"], ["a.b", "É"]]
+    labels = ["C", "Java", "Script", "R", "T:S", "t:S", "É", "SQL", "None", "C:C++", "a+b"]
+    ads = spark.createDataFrame([(s, 60_000.0 + i) for i, s in enumerate(sets * 2)] + [(None, 60_000.0), (["C"], 1.0)],
+                                "programming array<string>, per_annum double")
+    found = salary_by_tag(ads, "programming", min_count=0, labels=spark.createDataFrame([(x,) for x in labels], "label string"))
+    want = {x: 2 * sum(x in ":".join(s) for s in sets) for x in labels}
+    assert {r.label: r.listings for r in found.collect()} == {x: n for x, n in want.items() if n}
+    none = salary_by_tag(ads, "programming", labels=spark.createDataFrame([], "label string"))
+    assert none.count() == 0
+
+
+def test_existing_columns_and_copies(spark):
+    dic = spark.createDataFrame([("skill", "excel", "Excel")], "category string, token string, label string")
+    rows = [(1, "Excel", "old"), (1, "Excel", "old"), (None, None, "old"), (2, "", None)]
+    df = spark.createDataFrame(rows, "job_id long, d string, skill string")
+    for limit in (100, 0):
+        got = tag_keywords(df, "d", dic, ["skill"], literal_limit=limit)
+        assert sorted((r.job_id or 0, r.skill) for r in got.collect()) == [(0, []), (1, ["Excel"]), (1, ["Excel"]), (2, [])]
