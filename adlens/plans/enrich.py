@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from adlens.functions import listing as L
 from adlens.functions import salary
 from adlens.functions.text import clean_text
+from adlens.operators import layout
 from adlens.plans import processed as P
 from adlens.sources.tables import Tables
 
@@ -294,8 +295,7 @@ def standardize_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readable search term and 'Unknown' for missing term and pay, per sighting."""
     rows = _one_per_seq(Tables(spark, tables_dir).listing_rows,
                         ["job_id", "ingest_seq", "search_term", "salary_text", "search_date"])
-    return rows.select("job_id", "ingest_seq", L.standardize_term("search_term").alias("search_term"),
-                       L.or_unknown("salary_text").alias("salary_text"), "search_date")
+    return layout.standardize_listings(rows)
 
 
 def join_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from adlens import schemas
 from adlens.functions import listing as L
 from adlens.functions import salary
-from adlens.operators.keyed import dedup_by_key, update_seen_index as seen_update
+from adlens.operators.keyed import append_new, dedup_by_key, update_seen_index as seen_update
+from adlens.operators.layout import FIRST_ARCHIVE, Layout, standardize_listings
 from adlens.operators.tagging import empty_tags
 from adlens.plans import enrich, reports
 from adlens.plans import processed as P
@@ -243,7 +244,7 @@ def replay(listing_rows: DataFrame, root: str) -> DataFrame:
     spark = listing_rows.sparkSession
     batches = daily_batches(listing_rows, f"{root}/daily")
     store = TableStore(spark, f"{root}/listings")
-    store.upsert("listings", "job_id", table_as_of(batches))
+    store.upsert("listings", "job_id", table_as_of(batches).select(*schemas.LISTING_COLUMNS))
     store.commit()
     return store.read("listings")
 
@@ -253,7 +254,7 @@ def replay_day_by_day(listing_rows: DataFrame, store: TableStore) -> None:
     day, for tables whose state after every day is to be read by others."""
     batches = daily_batches(listing_rows, work_path(store.spark, "daily_batches"))
     for day, in batches.select("search_date").distinct().orderBy("search_date").collect():
-        store.upsert("listings", "job_id", batches.where(F.col("search_date") == day))
+        store.upsert("listings", "job_id", batches.where(F.col("search_date") == day).select(*schemas.LISTING_COLUMNS))
         store.commit()
 
 
@@ -356,8 +357,9 @@ DERBY_DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
 
 def sync_processed_database(spark: SparkSession, tables_dir: str, url: str | None = None, table: str = "PROCESSED",
                             mode: str = "overwrite", partitions: int = 4) -> DataFrame:
-    """Store the processed table in a database table and load it back in parallel ranges
-    of job_id. Without ``url`` an embedded in-memory database inside this process is used."""
+    """Store the processed table in a database table and load it back in parallel, in ranges of
+    job_id that hold about as many rows each. Without ``url`` an embedded in-memory database
+    inside this process is used."""
     t = Tables(spark, tables_dir)
     rows = processed_for_database(P.build_processed(t.listing_rows, t.job_descriptions, t.keyword_map)).select(
         "job_id", "title", "skill", "programming", "per_annum")
@@ -366,11 +368,7 @@ def sync_processed_database(spark: SparkSession, tables_dir: str, url: str | Non
         url = f"jdbc:derby:memory:adlens_{uuid.uuid4().hex};create=true"
         props = {"driver": DERBY_DRIVER}
     files.write_jdbc(rows, url, table, mode=mode, properties=props)
-    bounds = files.read_jdbc(spark, url, f'(SELECT MIN("job_id") AS lo, MAX("job_id") AS hi FROM {table}) b',
-                             properties=props).collect()[0]
-    lo, hi = bounds[0] or 0, bounds[1] or 0
-    back = files.read_jdbc(spark, url, table, column="job_id", lower=lo, upper=hi + 1, partitions=partitions,
-                           properties=props)
+    back = files.read_jdbc(spark, url, table, column="job_id", partitions=partitions, properties=props)
     return back.select("job_id", "title", "skill", "programming", "per_annum")
 
 
@@ -384,6 +382,25 @@ def refresh_with_dictionaries(listing_rows: DataFrame, job_descriptions: DataFra
     return P.refresh_full(listing_rows, job_descriptions, dictionary, processed, categories)
 
 
+IMPORTED_COLUMNS = ["job_id", "title", "advertiser", "classification", "location", "work_type", "search_term",
+                    "search_date"]
+
+
+def import_archive(archive: DataFrame, store: TableStore, layout: Layout = FIRST_ARCHIVE) -> DataFrame:
+    """Bring an older crawler's ``archive`` into the table ``listings``: ads that it lacks are
+    added, stored rows win. The texts of the added ads go to ``descriptions``; one that says
+    'Unknown' is none, so that it can still be filled from a stored page. Both tables are
+    committed together, and a second import adds nothing. Returns the listings with readable
+    search terms."""
+    rows = dedup_by_key(layout.apply(archive), "job_id", ["fetched_at", "title", "search_term"], keep="first")
+    stored = store.read("listings")
+    new = rows if stored is None else append_new(stored, rows, "job_id", "fetched_at")
+    store.insert("descriptions", "job_id", new.where("description <> 'Unknown'").select("job_id", "description"))
+    store.insert("listings", "job_id", new.drop("description"))
+    store.commit()
+    return standardize_listings(store.read("listings")).select(*IMPORTED_COLUMNS)
+
+
 LANDED_OUTPUT = ["job_id", "title", "advertiser", "search_term", "search_location", "search_date", "work_type",
                  "posted_date", "posted_month", "salary_text", "skill", "programming", "qualification",
                  "salary_min", "salary_max", "per_annum", "per_hour", "per_day"]
