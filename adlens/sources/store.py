@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from adlens.session import work_path
 
 #: Parts of a new table. A part should fit a task or a few, so give large tables thousands.
-PARTS = 8
+PARTS = 4
 PART = "store_part"
 
 
@@ -70,11 +70,16 @@ class Files:
 
 @dataclass
 class Change:
-    """Rows that an update added and replaced, and all rows that it was given (until the commit)."""
+    """What an update did: all ``rows`` that it was given (readable until the commit), and how many of
+    them it ``added`` and with how many it replaced others (``changed``)."""
 
-    added: int
-    changed: int
     rows: DataFrame
+    changed: int = 0
+    new: int | None = None  # None if all are new
+
+    @property
+    def added(self) -> int:
+        return self.rows.count() if self.new is None else self.new
 
 
 class TableStore:
@@ -135,16 +140,18 @@ class TableStore:
         table = self._tables.get(name) or {"schema": {"type": "struct", "fields": []}, "parts": {}, "count": self.new_parts}
         schema = T.StructType.fromJson(table["schema"])
         known = set(schema.names)
-        schema = T.StructType([*schema.fields, *[T.StructField(f.name, f.dataType) for f in rows.schema if f.name not in known]])
+        schema = T.StructType([*schema.fields, *[T.StructField(f.name, f.dataType) for f in rows.schema.fields if f.name not in known]])
         if name not in self._tables or len(schema) > len(known):
             self._changed = True
         table = table | {"schema": schema.jsonValue()}
         part = F.pmod(F.xxhash64(*keys), F.lit(table["count"])).cast("int").alias(PART)
-        aligned = rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
-                                for f in schema])
-        incoming = self._write(name, aligned.select("*", part))
+        incoming = self._write(name, rows.to(schema).select("*", part))
         stored = {p: w for p, w in table["parts"].items() if p in incoming}
         self._tables = self._tables | {name: table}
+        if not stored:  # nothing to compare with
+            self._changed |= bool(incoming)
+            self._tables = self._tables | {name: table | {"parts": table["parts"] | incoming}}
+            return Change(self._load(name, incoming, schema))
 
         new = self._load(name, incoming, schema).select(F.struct("*").alias("new"), F.lit(True).alias("came"), part)
         same = [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in keys]
@@ -156,8 +163,8 @@ class TableStore:
         counts = (new.join(old, same, "left").groupBy(PART)
                   .agg(F.count_if(added).alias("added"), F.count_if(changed).alias("changed"))
                   .where("added + changed > 0").collect())
-        result = Change(sum(r["added"] for r in counts), sum(r["changed"] for r in counts),
-                        self._load(name, incoming, schema))
+        result = Change(self._load(name, incoming, schema), sum(r["changed"] for r in counts),
+                        sum(r["added"] for r in counts))
         if not counts:
             return result
         live = {str(r[PART]) for r in counts}
