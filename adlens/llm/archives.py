@@ -125,7 +125,7 @@ def write_bundles(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:0
     firsts = pages.groupBy(key.alias("sha")).agg(F.max("page_id").alias("first"))
     joined = (pages.withColumn("key", key).join(firsts, F.col("key") == F.col("sha"))
               .withColumn("revisit", ~F.col("page_id").eqNullSafe(F.col("first")))
-              .select("page_id", "url", "first", "revisit", "key", F.octet_length("html").cast("long").alias("size"),
+              .select(F.col("page_id").cast("string"), "url", F.col("first").cast("string"), "revisit", "key", F.octet_length("html").cast("long").alias("size"),
                       F.when(~F.col("revisit"), F.col("html")).alias("html")))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -135,16 +135,17 @@ def write_bundles(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:0
             rows = []
             for r in batch.itertuples(index=False):
                 bundle = bundle or Bundle(folder)
-                page_id, first = (None if pd.isna(x) else int(x) for x in (r.page_id, r.first))
+                # ids come as text and leave as objects: beside a null, pandas would round large ones
+                page_id, first = (None if x is None else int(x) for x in (r.page_id, r.first))
                 rows += bundle.add(page_id, record(page_id, r.url, None if r.revisit else bytes(r.html),
                                                    base64.b32encode(bytes.fromhex(r.key)).decode(), r.size,
                                                    first, date))
                 if bundle.size >= BUNDLE:
                     rows += bundle.close()
                     bundle = None
-            yield pd.DataFrame(rows, columns=names)
+            yield pd.DataFrame(rows, columns=names, dtype=object)
         if bundle:
-            yield pd.DataFrame(bundle.close(), columns=names)
+            yield pd.DataFrame(bundle.close(), columns=names, dtype=object)
 
     return stored(joined.mapInPandas(write, INDEX), "archive-index")
 
@@ -174,8 +175,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                 for page_id, _, digest, kind, _, payload in rows:
                     if kind == "response" and base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
                         raise ValueError(f"page {page_id} in {f.bundle} is damaged")
-                yield pd.DataFrame(rows, columns=[c.split()[0] for c in RECORD.split(", ")]).astype(
-                    {"page_id": "Int64", "refers_to": "Int64"})
+                yield pd.DataFrame(rows, columns=[c.split()[0] for c in RECORD.split(", ")], dtype=object)
 
     return frames.mapInPandas(read, RECORD)
 

@@ -23,7 +23,6 @@ LOW, ENOUGH = 0.01, 20
 #: Bytes of a long text that are counted at once.
 PIECE = 1 << 20
 
-_LETTER = re.compile(r"[^\W\d_]")
 #: ASCII characters that are no letters become spaces; other bytes stay.
 _LETTERS_ONLY = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
@@ -67,7 +66,7 @@ class LanguageModel:
         """Language of the nearest centroid, the cosine to it, and whether that is near enough.
 
         Null and texts without any letter are ``und`` with score 0 and are rejected."""
-        if text is None or not self.languages or not _LETTER.search(text):
+        if text is None or not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0, False
         counts = gram_counts(text)
         cosines = self.centroids @ self.vector(counts)
@@ -103,7 +102,7 @@ def _own_cosines(sample: DataFrame, model: LanguageModel, sums: np.ndarray) -> p
                 others = others[norms > 1e-3] / norms[norms > 1e-3, None]
                 ends = [1 << k for k in range(2, len(text).bit_length()) if 1 << k < len(text)] + [len(text)]
                 for part in (text[:end] for end in ends if len(others)):
-                    if _LETTER.search(part):
+                    if any(map(str.isalpha, part)):
                         counts = gram_counts(part)
                         rows.append((lang, _size(counts), float((others @ model.vector(counts)).max())))
             yield pd.DataFrame(rows, columns=["lang", "size", "cosine"])
@@ -125,15 +124,16 @@ def fit(labelled: DataFrame, per_language: int = 300, clusters: int = 3,
         reject_share: float = 0.75) -> LanguageModel:
     """Learn centroids from ``(text, lang)`` rows.
 
-    Of each language about ``per_language`` rows are taken, those whose texts hash lowest, so
-    the sample on the driver is bounded by the number of languages; rows without language or
-    letters are left out. ``least_cosine`` is ``reject_share`` of the cosine that 99% of a
+    Of each language about ``per_language`` different texts are taken, those that hash lowest, so
+    the sample on the driver is bounded by the number of languages, however often a text is
+    repeated; rows without language or letters are left out. ``least_cosine`` is ``reject_share`` of the cosine that 99% of a
     language's own texts of similar size reach, so a few odd texts don't open it to others.
     Without any labelled row the model knows no language and rejects everything.
     """
     ship_package(labelled.sparkSession)
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
+    different = F.approx_count_distinct(F.xxhash64("text"))
+    counts = {r["lang"]: max(r["texts"], 1) for r in usable.groupBy("lang").agg(different.alias("texts")).collect()}
     if not counts:
         return LanguageModel([], np.zeros((0, FEATURES)), np.ones(FEATURES), np.ones((0, SIZES)))
     spread = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)
@@ -144,7 +144,7 @@ def fit(labelled: DataFrame, per_language: int = 300, clusters: int = 3,
             yield pd.DataFrame({"lang": batch["lang"], "grams": [
                 np.log1p(gram_counts(t)).astype(np.float32).tobytes() for t in batch["text"]]})
 
-    chosen = usable.where(spread < share[F.col("lang")]).select("lang", "text")
+    chosen = usable.where(spread < share[F.col("lang")]).select("lang", "text").distinct()
     sample = (chosen.mapInPandas(count_grams, "lang string, grams binary").toPandas())
     if sample.empty:
         return LanguageModel([], np.zeros((0, FEATURES)), np.ones(FEATURES), np.ones((0, SIZES)))

@@ -33,6 +33,13 @@ def test_records_read_back(pages, tmp_path):
     assert got == sorted(map(str, want))
 
 
+def test_large_ids_beside_missing_ones(spark, tmp_path):
+    ids = [2**60 + 1, 2**60 + 2, 2**60 + 3, None]
+    pages = spark.createDataFrame([(i, "u", "same" if i else "own") for i in ids], "page_id long, url string, html string").coalesce(1)
+    got = archives.read_records(archives.write_bundles(pages, str(tmp_path)), str(tmp_path)).collect()
+    assert {(r.page_id, r.refers_to) for r in got} == {(ids[0], ids[2]), (ids[1], ids[2]), (ids[2], None), (None, None)}
+
+
 def test_single_record_is_read_through_its_frame(pages, tmp_path):
     index = archives.write_bundles(pages, str(tmp_path))
     row, = archives.read_records(index.where("page_id = 3"), str(tmp_path)).collect()

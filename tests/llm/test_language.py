@@ -43,3 +43,17 @@ def test_a_language_without_labels_is_rejected(spark, mid_dir):
     got = identify(docs.where("doc_id % 2 = 1"), model).selectExpr("lang = 'de' as new", "accepted").collect()
     share = lambda new: sum(r.accepted for r in got if r.new == new) / sum(r.new == new for r in got)
     assert share(True) <= 0.05 and share(False) >= 0.97
+
+
+def test_signs_that_are_no_letters(spark):
+    docs = spark.createDataFrame([(t,) for t in ("½", "² ³", "Ⅷ", "① 12", "_", "", None, "ª", "日本")], "text string")
+    model = fit(spark.createDataFrame([("some words of a text", "en")] * 3, "text string, lang string"))
+    found = {r.text: r.lang_pred for r in identify(docs, model).collect()}
+    assert {t for t, lang in found.items() if lang == "und"} == {"½", "² ³", "Ⅷ", "① 12", "_", "", None}
+
+
+def test_language_of_copies_is_learned(spark):
+    rows = [("the same words in each of these texts", "en")] * 2000
+    rows += [(f"das ist der Text Nummer {i} und noch mehr", "de") for i in range(2000)]
+    model = fit(spark.createDataFrame(rows, "text string, lang string"), per_language=50)
+    assert set(model.languages) == {"en", "de"}
