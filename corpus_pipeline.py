@@ -8,6 +8,7 @@ executor never costs more than the stage at hand.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adlens.llm import decontamination, language, mixing, sharding, simhash
 from adlens.llm.support import stored
@@ -16,14 +17,16 @@ from adlens.llm.support import stored
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without letters and those far from every language among the labels."""
     model = language.fit(docs.select("text", "lang"))
-    return language.identify(docs, model).where("accepted").select(docs.columns)
+    known = language.identify(docs.select(F.struct("*").alias("document"), "text"), model).where("accepted")
+    return known.select("document.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group linked by fingerprints at two bits or fewer, made from
     shingles of three words."""
-    marked = simhash.with_fingerprints(docs, shingle=3)
-    return simhash.group_near_duplicates(marked, max_bits=2).where("kept").select(docs.columns)
+    marked = simhash.with_fingerprints(docs.select(F.struct("*").alias("document"), "doc_id", "text"), shingle=3)
+    marked = marked.select("document", "doc_id", "fingerprint")
+    return simhash.group_near_duplicates(marked, max_bits=2).where("kept").select("document.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
