@@ -1,9 +1,5 @@
 """Keyword tagging and term matching."""
 
-import os
-
-from pyspark.sql import functions as F
-
 from adlens.operators.reports import salary_by_tag
 from adlens.operators.tagging import match_terms, tag_keywords
 from adlens.sources.tables import read_table
