@@ -21,13 +21,14 @@ from adlens.session import ship_package
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
     r"|<(?P<raw>script|style|title|textarea|noscript|template|iframe|svg|math|select|object)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"""|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
+    r"""|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/<>]*+)(?P<attributes>(?:[^<>"']++|"[^"]*+"|'[^']*+')*+)>"""
     r"|</?[a-zA-Z][^>]*>", re.DOTALL | re.IGNORECASE)
 _NAMED = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.IGNORECASE)
 
 #: Elements that never hold main text; a header counts as such outside the article only.
 ASIDE_TAGS = {"nav", "aside", "footer", "form", "button", "dialog", "header"}
-#: Words in class, id or role that mark such a block.
+#: Words in class, id or role that mark such a block, and words that may stand beside them there.
+#: A name with any other word, such as no-sidebar or ad-free, marks nothing.
 ASIDE_NAMES = {
     "ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs",
     "comment", "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer",
@@ -35,6 +36,11 @@ ASIDE_NAMES = {
     "recommended", "related", "reviews", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor",
     "sponsored", "subscribe", "toolbar", "widget",
 }
+BESIDE_NAMES = {
+    "area", "bar", "block", "bottom", "box", "container", "global", "inner", "item", "left", "links", "list", "main",
+    "page", "panel", "post", "posts", "primary", "right", "secondary", "section", "site", "slot", "top", "unit", "wrap",
+    "wrapper",
+}
 #: Elements that hold the article itself and label the pages that have them.
 MAIN_TAGS = {"article", "main"}
 #: Elements inside a line of text; all others end a block.
@@ -45,12 +51,22 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "dat
 UNSEEN, LIGHT, HEAVY = -1.0, -0.01, -20.0
 
 
+def marks_aside(attributes: str) -> bool:
+    """Whether a class, id or role among a tag's attributes names a block beside the main text."""
+    for value in _NAMED.findall(attributes):
+        for name in "".join(value).lower().split():
+            words = {w for w in re.split(r"[^a-z]+", name) if w}
+            if words & ASIDE_NAMES and words <= ASIDE_NAMES | BESIDE_NAMES:
+                return True
+    return False
+
+
 def tokens(html: str) -> list[tuple[str, str]]:
     """Texts as ``("", text)`` and tags as ``(name, "" or "/")`` in page order, without comments,
     scripts and blocks that are no main text. An element that is never closed is not cut out,
     nor is one that only its class names condemn while it holds the article."""
     found, at = [], 0
-    for m in _TOKEN.finditer(html):
+    for m in _TOKEN.finditer(html + ">"):  # a tag cut off by the end of the page ends there
         if m.start() > at:
             found.append(("", unescape(html[at:m.start()]), None))
         at = m.end()
@@ -76,8 +92,7 @@ def tokens(html: str) -> list[tuple[str, str]]:
         if tag and not end and i in closes and tag not in MAIN_TAGS and tag not in ("html", "body"):
             aside = tag in ASIDE_TAGS and not (tag == "header" and within > 0)
             if not aside and attributes:
-                names = {w for v in _NAMED.findall(attributes) for w in re.split(r"[^a-z0-9]+", "".join(v).lower())}
-                aside = bool(names & ASIDE_NAMES) and not any(i < m < closes[i] for m in mains)
+                aside = marks_aside(attributes) and not any(i < m < closes[i] for m in mains)
             if aside:
                 kept.append(("", " "))  # a gap that ends the block and costs nothing
                 i = closes[i] + 1

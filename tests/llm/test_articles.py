@@ -1,3 +1,6 @@
+import random
+import time
+
 import pytest
 
 from adlens.llm.articles import extract_articles, learn_weights, main_text, tokens
@@ -30,6 +33,34 @@ def test_notices_inside_the_article_are_cut_out(weights):
     assert main_text(PAGE.format(f"<article>{inner}</article>"), weights) == TEXT
 
 
+@pytest.mark.parametrize("name", ["no-sidebar", "has-sidebar", "ad-free", "social-science"])
+def test_names_that_only_mention_an_aside_keep_their_text(weights, name):
+    assert main_text(PAGE.format(f"<article><div class='{name}'>{ARTICLE}</div></article>"), weights) == TEXT
+    assert main_text(PAGE.format(f"<div class='{name}'>{ARTICLE}</div>"), weights) == TEXT
+
+
+def test_the_stretch_is_the_best_of_all():
+    costs = {"p": -2.5, "div": -4.0, "li": -1.5}
+    rng = random.Random(3)
+    for _ in range(200):
+        page = [(f"<{t}>", costs[t]) if (t := rng.choice(["p", "div", "li", ""])) else (f" w{rng.randrange(99)} x ", 2.0)
+                for _ in range(rng.randrange(1, 14))]
+        got = main_text("".join(h for h, _ in page), costs)
+        sums = {}
+        for i in range(len(page)):
+            for j in range(i, len(page) + 1):
+                text = " ".join(" ".join(h for h, s in page[i:j] if s > 0).split())
+                sums[text] = max(sums.get(text, -99), sum(s for _, s in page[i:j]))
+        assert not any(sums) or sums[got] == pytest.approx(max(sums.values())), page
+
+
+@pytest.mark.parametrize("piece", ["<a", "<a b", "<a '", "<a \"<b '", "</a <!", "<script"])
+def test_broken_tags_take_linear_time(weights, piece):
+    began = time.process_time()
+    main_text("words " + piece * 100_000, weights)
+    assert time.process_time() - began < 5
+
+
 def test_odd_markup(weights):
     assert [main_text(h, weights) for h in (None, "", "   ", "<p></p>", "<script>x", "<!-- open")] == [""] * 6
     assert main_text("plain words", weights) == "plain words"
