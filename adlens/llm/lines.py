@@ -6,12 +6,18 @@ line is indexed under its segments, and looked up under the substrings that coul
 segment in a line of equal or slightly smaller length. Candidates are verified by a banded
 bit-parallel edit distance. Long lines are compared word by word in the same way, with more
 words allowed to differ the longer they are.
+
+Lines have some twenty keys each, and most keys have no partner. They are therefore sent once, in
+packed blocks, to the part of the index that holds them, and only keys that meet a key of
+another line go on to the join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 from math import isqrt
+from operator import xor
 
 import numpy as np
 import pandas as pd
@@ -29,12 +35,15 @@ SHORTEST, EDITS = 20, 2
 LONG = 15
 #: Tells the keys of words from those of characters.
 WORD_SEED = 1 << 40
-#: Characters whose lines are keyed at once.
-PIECE = 1 << 20
+#: Characters whose lines are keyed at once, and bytes of text for each part of the index.
+PIECE, PART = 1 << 22, 1 << 26
 #: Places in the table that marks candidate lines; it is sent to every executor.
 MARKS = 1 << 20
 
-KEYS = "key long, line long, letters int, indexed boolean"
+#: Entries of the index: ``edits`` allowed to lines found under the key, or -1 for a key that is only looked up.
+ENTRY = np.dtype([("key", "<i8"), ("line", "<i8"), ("letters", "<i4"), ("edits", "i1")])
+ENTRIES = "key long, line long, letters int, edits byte"
+BLOCKS = "part int, edits byte, keys binary, lines binary, letters binary"
 
 
 def _segments(length: int, edits: int) -> list[tuple[int, int]]:
@@ -71,39 +80,115 @@ def lookups(length: int, allowed: Callable[[int], int]) -> tuple[list[tuple], li
     return index, probes
 
 
-def _keys(lines: list[str], edits: int, known: dict) -> pa.RecordBatch:
-    """Index and lookup keys of some lines. ``letters`` has a bit for each class of characters
-    that occurs an odd number of times, so an edit changes two bits at most; keys of words have none."""
+class _WordClasses(dict):
+    """One bit of 32 for each word."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = bit = 1 << (xxhash.xxh3_64_intdigest(word) & 31)
+        return bit
+
+
+def _entries(lines: list[str], edits: int, known: dict) -> np.ndarray:
+    """Keys of some lines. A line is found under its own segments by others that look there, so only
+    other substrings need entries of their own. ``letters`` has a bit for each class of characters, or
+    of words for keys of words, that occurs an odd number of times: an edit changes two bits at most."""
     digest = xxhash.xxh3_64_intdigest
     codes = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32)
     starts = np.cumsum([0, *map(len, lines[:-1])])
     classes = np.uint32(1) << ((codes * np.uint32(2654435761)) >> np.uint32(27))
-    letters = np.bitwise_xor.reduceat(classes, starts)
-    keys, counts, indexed = [], [], []
-    for line in lines:
+    letters = np.bitwise_xor.reduceat(classes, starts).tolist()
+
+    def places(size: int, allowed: Callable[[int], int]) -> tuple[list[tuple], list[int]]:
+        index, probes = lookups(size, allowed)
+        probes = sorted(set(probes) - set(index))
+        return index + probes, [allowed(size)] * len(index) + [-1] * len(probes)
+
+    keys, roles, counts, signs, bits = [], [], [], [], _WordClasses()
+    for line, sign in zip(lines, letters):
         size = len(line)
         if size not in known:
-            index, probes = lookups(size, lambda _: edits)
-            known[size] = index + probes, [True] * len(index) + [False] * len(probes)
-        parts, flags = known[size]
+            known[size] = places(size, lambda _: edits)
+        parts, found = known[size]
         keys += [digest(line[a:b], seed) for a, b, seed in parts]
-        indexed += flags
+        roles += found
         counts.append(len(parts))
+        signs.append(sign)
         words = line.split()
         size = -len(words)  # negative for counts of words
         if size not in known:
-            index, probes = lookups(-size, word_edits) if -size >= LONG else ([], [])
-            known[size] = index + probes, [True] * len(index) + [False] * len(probes)
-        parts, flags = known[size]
+            known[size] = places(-size, word_edits) if -size >= LONG else ([], [])
+        parts, found = known[size]
         keys += [digest(" ".join(words[a:b]), WORD_SEED + seed) for a, b, seed in parts]
-        indexed += flags
+        roles += found
         counts.append(len(parts))
-    letters = np.column_stack([letters, np.zeros_like(letters)]).ravel()
-    ids = np.array([xxhash.xxh64_intdigest(x, 42) for x in lines], np.uint64).repeat(2)
+        signs.append(reduce(xor, map(bits.__getitem__, words)) if parts else 0)
+    entries = np.empty(len(keys), ENTRY)
+    # 48 bits name a key: a chance match costs a comparison, and they pack into fewer bytes
+    entries["key"] = np.array(keys, np.uint64) >> np.uint64(16)
+    entries["line"] = np.array([xxhash.xxh64_intdigest(x, 42) for x in lines], np.uint64).view(np.int64).repeat(2).repeat(counts)
+    entries["letters"] = np.array(signs, np.uint32).view(np.int32).repeat(counts)
+    entries["edits"] = roles
+    return entries
+
+
+def _packed(entries: np.ndarray, bits: int) -> pa.RecordBatch:
+    """A row for each of the 2 ** ``bits`` parts of the index and each number of edits. Keys are
+    sorted and stored as differences, lowest bytes first, so that their high bytes compress away."""
+    entries = entries[np.lexsort((entries["key"], entries["edits"]))]
+    part = (entries["key"] >> (48 - bits)).astype(np.int32)
+    cuts = np.flatnonzero((np.diff(part) != 0) | (np.diff(entries["edits"]) != 0)) + 1
+    blocks = np.split(entries, cuts)
+    first = np.array([0, *cuts])
+    steps = [np.diff(b["key"], prepend=0).view(np.uint8).reshape(-1, 8).T.tobytes() for b in blocks]
     return pa.RecordBatch.from_arrays(
-        [pa.array(np.array(keys, np.uint64).view(np.int64)), pa.array(np.repeat(ids, counts).view(np.int64)),
-         pa.array(np.repeat(letters, counts).view(np.int32)), pa.array(indexed, pa.bool_())],
-        ["key", "line", "letters", "indexed"])
+        [pa.array(part[first]), pa.array(entries["edits"][first]), pa.array(steps, pa.binary()),
+         pa.array([b["line"].tobytes() for b in blocks], pa.binary()),
+         pa.array([b["letters"].tobytes() for b in blocks], pa.binary())],
+        ["part", "edits", "keys", "lines", "letters"])
+
+
+def _unpacked(edits: int, keys: bytes, lines: bytes, letters: bytes) -> np.ndarray:
+    entries = np.empty(len(lines) // 8, ENTRY)
+    steps = np.ascontiguousarray(np.frombuffer(keys, np.uint8).reshape(8, -1).T)
+    entries["key"] = np.cumsum(steps.view(np.int64).ravel())
+    entries["line"], entries["letters"] = np.frombuffer(lines, np.int64), np.frombuffer(letters, np.int32)
+    entries["edits"] = edits
+    return entries
+
+
+def _meeting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Entries of a part of the index whose key another line has too. Blocks of lines to be found come
+    before those that are only looked up. One entry is held for each key to be found, however many
+    lines share it; the others are passed on at once."""
+    held, shared = np.empty(0, ENTRY), np.empty(0, bool)  # sorted by key; whether another line has it
+
+    def rows(entries: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(entries[n])) for n in ENTRY.names], ENTRY.names)
+
+    for batch in batches:
+        blocks = [_unpacked(*(batch[n][i].as_py() for n in ("edits", "keys", "lines", "letters")))
+                  for i in range(batch.num_rows)]
+        if not blocks:
+            continue
+        entries = np.concatenate(blocks)
+        found, sought = entries[entries["edits"] >= 0], entries[entries["edits"] < 0]
+        if len(found):
+            both, known = np.concatenate([held, found]), np.concatenate([shared, np.zeros(len(found), bool)])
+            order = np.lexsort((~known, both["line"], both["key"]))
+            both, known = both[order], known[order]
+            same_key = np.diff(both["key"], prepend=-1) == 0
+            fresh = ~same_key | (np.diff(both["line"], prepend=0) != 0)
+            both, known, same_key = both[fresh], known[fresh], same_key[fresh]
+            yield rows(both[same_key])
+            starts = np.flatnonzero(~same_key)
+            held = both[starts]
+            shared = np.logical_or.reduceat(known, starts) | (np.diff(starts, append=len(both)) > 1)
+        if len(sought) and len(held):
+            at = np.minimum(np.searchsorted(held["key"], sought["key"]), len(held) - 1)
+            meets = (held["key"][at] == sought["key"]) & (shared[at] | (held["line"][at] != sought["line"]))
+            shared[at[meets]] = True
+            yield rows(sought[meets])
+    yield rows(held[shared])
 
 
 def within(a: str | list[str], b: str | list[str], edits: int) -> bool:
@@ -149,32 +234,37 @@ def link_lines(texts: DataFrame, edits: int = EDITS) -> DataFrame:
     """Links ``(a, b)`` between the hashes of different lines of ``text`` that are near copies."""
     ship_package(texts.sparkSession)
 
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = (size // PART).bit_length()
+
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict = {}
+        known, held, size = {}, set(), 0
         for batch in batches:
-            held, size = set(), 0
             for text in batch["text"]:
                 for line in (text.as_py() or "").split("\n"):
                     if len(line) >= SHORTEST and line not in held:
                         held.add(line)
                         size += len(line)
                 if size >= PIECE:
-                    yield _keys(list(held), edits, known)
+                    yield _packed(_entries(list(held), edits, known), bits)
                     held, size = set(), 0
-            if held:
-                yield _keys(list(held), edits, known)
+        if held:
+            yield _packed(_entries(list(held), edits, known), bits)
 
     @F.pandas_udf("boolean")
     def near(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([near_copies(x, y, edits) for x, y in zip(a, b)], dtype=bool)
 
-    keys = texts.select("text").mapInArrow(keyed, KEYS)
-    keys = stored(keys.distinct(), "line-keys")
-    found, sought = (keys.where(c).select("key", F.col("line").alias(n), F.col("letters").alias(f"{n}_letters"))
-                     for c, n in (("indexed", "a"), ("not indexed", "b")))
-    # lines that share a segment but differ in too many letters never leave the join
+    blocks = texts.select("text").mapInArrow(keyed, BLOCKS)
+    entries = (blocks.repartitionById(1 << bits, F.col("part")).sortWithinPartitions(F.desc("edits"))
+               .mapInArrow(_meeting, ENTRIES))
+    entries = stored(entries, "line-keys")
+    found, sought = (entries.select("key", F.col("line").alias(n), F.col("letters").alias(f"{n}_letters"), F.col("edits").alias(f"{n}_edits"))
+                     for n in "ab")
+    # lines that share a segment but differ in too many letters or words never leave the join
     apart = F.bit_count(F.col("a_letters").bitwiseXOR(F.col("b_letters")))
-    pairs = stored(found.join(sought, "key").where((F.col("a") != F.col("b")) & (apart <= 2 * edits))
+    pairs = stored(found.where("a_edits >= 0").join(sought, "key")
+                   .where((F.col("a") != F.col("b")) & (apart <= 2 * F.col("a_edits")))
                    .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
     mark = F.pmod("line", F.lit(MARKS))
