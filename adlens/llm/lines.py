@@ -15,9 +15,8 @@ another line go on to the join.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import reduce
+from itertools import chain
 from math import isqrt
-from operator import xor
 
 import numpy as np
 import pandas as pd
@@ -33,13 +32,17 @@ from adlens.session import ship_package
 SHORTEST, EDITS = 20, 2
 #: Words from which on a line may also differ in whole words.
 LONG = 15
+#: Lines of each key that all others are compared with first.
+HEADS = 8
 #: Tells the keys of words from those of characters.
 WORD_SEED = 1 << 40
 #: Characters whose lines are keyed at once, and bytes of text for each part of the index.
-PIECE, PART = 1 << 22, 1 << 26
+PIECE, PART = 1 << 21, 1 << 26
 #: Places in the table that marks candidate lines; it is sent to every executor.
 MARKS = 1 << 20
 
+#: Base of the sums that hash substrings; it is odd, so it has an inverse.
+BASE = 0x9E3779B97F4A7C15
 #: Entries of the index: ``edits`` allowed to lines found under the key, or -1 for a key that is only looked up.
 ENTRY = np.dtype([("key", "<i8"), ("line", "<i8"), ("letters", "<i4"), ("edits", "i1")])
 ENTRIES = "key long, line long, letters int, edits byte"
@@ -80,55 +83,61 @@ def lookups(length: int, allowed: Callable[[int], int]) -> tuple[list[tuple], li
     return index, probes
 
 
-class _WordClasses(dict):
-    """One bit of 32 for each word."""
-
+class _WordHashes(dict):
     def __missing__(self, word: str) -> int:
-        self[word] = bit = 1 << (xxhash.xxh3_64_intdigest(word) & 31)
-        return bit
+        self[word] = value = xxhash.xxh3_64_intdigest(word)
+        return value
+
+
+def _places(size: int, allowed: Callable[[int], int], seed: int = 0) -> np.ndarray:
+    """Rows ``(start, end, seed, edits)`` of the substrings that name a line in the index, or are looked
+    up there. A line is found under its own segments, so only other substrings are looked up."""
+    index, probes = lookups(size, allowed)
+    rows = [(*x, allowed(size)) for x in index] + [(*x, -1) for x in sorted(set(probes) - set(index))]
+    return np.array(rows, np.int64).reshape(-1, 4) + np.array([0, 0, seed, 0])
+
+
+def _hashed(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """Hashes of ranges of ``values`` that are equal for equal ranges, from one running sum. They keep
+    48 bits: a chance match costs a comparison, and they pack into fewer bytes."""
+    up, down = (np.multiply.accumulate(np.full(len(values) + 1, b, np.uint64)) for b in (BASE, pow(BASE, -1, 1 << 64)))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * up[:-1], dtype=np.uint64)])
+    mixed = (sums[ends] - sums[starts]) * down[starts] + seeds.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+    for _ in range(2):
+        mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return ((mixed ^ (mixed >> np.uint64(32))) >> np.uint64(16)).view(np.int64)
 
 
 def _entries(lines: list[str], edits: int, known: dict) -> np.ndarray:
-    """Keys of some lines. A line is found under its own segments by others that look there, so only
-    other substrings need entries of their own. ``letters`` has a bit for each class of characters, or
-    of words for keys of words, that occurs an odd number of times: an edit changes two bits at most."""
-    digest = xxhash.xxh3_64_intdigest
-    codes = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32)
-    starts = np.cumsum([0, *map(len, lines[:-1])])
-    classes = np.uint32(1) << ((codes * np.uint32(2654435761)) >> np.uint32(27))
-    letters = np.bitwise_xor.reduceat(classes, starts).tolist()
-
-    def places(size: int, allowed: Callable[[int], int]) -> tuple[list[tuple], list[int]]:
-        index, probes = lookups(size, allowed)
-        probes = sorted(set(probes) - set(index))
-        return index + probes, [allowed(size)] * len(index) + [-1] * len(probes)
-
-    keys, roles, counts, signs, bits = [], [], [], [], _WordClasses()
-    for line, sign in zip(lines, letters):
-        size = len(line)
-        if size not in known:
-            known[size] = places(size, lambda _: edits)
-        parts, found = known[size]
-        keys += [digest(line[a:b], seed) for a, b, seed in parts]
-        roles += found
-        counts.append(len(parts))
-        signs.append(sign)
-        words = line.split()
-        size = -len(words)  # negative for counts of words
-        if size not in known:
-            known[size] = places(-size, word_edits) if -size >= LONG else ([], [])
-        parts, found = known[size]
-        keys += [digest(" ".join(words[a:b]), WORD_SEED + seed) for a, b, seed in parts]
-        roles += found
-        counts.append(len(parts))
-        signs.append(reduce(xor, map(bits.__getitem__, words)) if parts else 0)
-    entries = np.empty(len(keys), ENTRY)
-    # 48 bits name a key: a chance match costs a comparison, and they pack into fewer bytes
-    entries["key"] = np.array(keys, np.uint64) >> np.uint64(16)
-    entries["line"] = np.array([xxhash.xxh64_intdigest(x, 42) for x in lines], np.uint64).view(np.int64).repeat(2).repeat(counts)
-    entries["letters"] = np.array(signs, np.uint32).view(np.int32).repeat(counts)
-    entries["edits"] = roles
-    return entries
+    """Keys of some lines. ``letters`` has a bit for each class of characters, or of words for keys of
+    words, that occurs an odd number of times: an edit changes two bits at most."""
+    ids = np.array([xxhash.xxh64_intdigest(x, 42) for x in lines], np.uint64).view(np.int64)
+
+    def keyed(values: np.ndarray, sizes: list[int], ids: np.ndarray, allowed: Callable[[int], int], seed: int) -> np.ndarray:
+        for size in set(sizes):
+            if (seed, size) not in known:
+                known[seed, size] = _places(size, allowed, seed)
+        tables = [known[seed, size] for size in sizes]
+        counts, firsts = [len(t) for t in tables], np.cumsum([0, *sizes[:-1]])
+        starts, ends, seeds, roles = np.concatenate(tables).T
+        offsets = firsts.repeat(counts)
+        classes = np.uint32(1) << ((values * np.uint64(BASE)) >> np.uint64(59)).astype(np.uint32)
+        entries = np.empty(len(starts), ENTRY)
+        entries["key"] = _hashed(values, starts + offsets, ends + offsets, seeds)
+        entries["line"] = ids.repeat(counts)
+        entries["letters"] = np.bitwise_xor.reduceat(classes, firsts).view(np.int32).repeat(counts)
+        entries["edits"] = roles
+        return entries
+
+    codes = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    found = [keyed(codes, [len(x) for x in lines], ids, lambda _: edits, 0)]
+    split = [x.split() for x in lines]
+    long = [i for i, words in enumerate(split) if len(words) >= LONG]
+    if long:
+        sizes = [len(split[i]) for i in long]
+        words = map(_WordHashes().__getitem__, chain.from_iterable(split[i] for i in long))
+        found.append(keyed(np.fromiter(words, np.uint64, sum(sizes)), sizes, ids[long], word_edits, WORD_SEED))
+    return np.concatenate(found)
 
 
 def _packed(entries: np.ndarray, bits: int) -> pa.RecordBatch:
@@ -230,8 +239,13 @@ def _lines(text: str | Column) -> Column:
     return F.split(text, "\n")
 
 
-def link_lines(texts: DataFrame, edits: int = EDITS) -> DataFrame:
-    """Links ``(a, b)`` between the hashes of different lines of ``text`` that are near copies."""
+def link_lines(texts: DataFrame, edits: int = EDITS, every: bool = True) -> DataFrame:
+    """Links ``(a, b)`` between the hashes of different lines of ``text`` that are near copies.
+
+    Without ``every``, links are left out between lines that others join already: lines are first
+    compared with :data:`HEADS` lines for each key, and then only with lines that they are not joined to.
+    A large group of near copies so has few links, and reaches the same lines.
+    """
     ship_package(texts.sparkSession)
 
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -259,22 +273,39 @@ def link_lines(texts: DataFrame, edits: int = EDITS) -> DataFrame:
     entries = (blocks.repartitionById(1 << bits, F.col("part")).sortWithinPartitions(F.desc("edits"))
                .mapInArrow(_meeting, ENTRIES))
     entries = stored(entries, "line-keys")
-    found, sought = (entries.select("key", F.col("line").alias(n), F.col("letters").alias(f"{n}_letters"), F.col("edits").alias(f"{n}_edits"))
-                     for n in "ab")
-    # lines that share a segment but differ in too many letters or words never leave the join
-    apart = F.bit_count(F.col("a_letters").bitwiseXOR(F.col("b_letters")))
-    pairs = stored(found.where("a_edits >= 0").join(sought, "key")
-                   .where((F.col("a") != F.col("b")) & (apart <= 2 * F.col("a_edits")))
-                   .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
+    wanted = entries.select("line").distinct()
     mark = F.pmod("line", F.lit(MARKS))
     known = (texts.select(F.explode(F.array_distinct(_lines("text"))).alias("words")).where(F.length("words") >= SHORTEST)
              .select(F.xxhash64("words").alias("line"), "words")
              .join(F.broadcast(wanted.select(mark.alias("mark")).distinct()), mark == F.col("mark"), "left_semi")
              .join(wanted, "line", "left_semi").groupBy("line").agg(F.any_value("words").alias("words")))
     known = stored(known, "candidate-lines")
-    return (pairs.join(known.toDF("a", "a_words"), "a").join(known.toDF("b", "b_words"), "b")
-            .where(near("a_words", "b_words")).select("a", "b"))
+
+    def verified(found: DataFrame, sought: DataFrame, joined: Column) -> DataFrame:
+        # lines that share a segment but differ in too many letters or words never leave the join
+        signs = F.col("x.letters").bitwiseXOR(F.col("y.letters")).cast("long")
+        apart = F.bit_count(signs.bitwiseAND(F.lit(0xFFFFFFFF)))  # without the copies of the sign bit
+        pairs = (found.alias("x").join(sought.alias("y"), F.col("x.key") == F.col("y.key"))
+                 .where((F.col("x.line") != F.col("y.line")) & (apart <= 2 * F.col("x.edits")) & ~joined)
+                 .select(F.least("x.line", "y.line").alias("a"), F.greatest("x.line", "y.line").alias("b")).distinct())
+        links = (pairs.join(known.toDF("a", "a_words"), "a").join(known.toDF("b", "b_words"), "b")
+                 .where(near("a_words", "b_words")).select("a", "b"))
+        return stored(links, "line-links")
+
+    index = entries.where("edits >= 0")
+    if every:
+        return verified(index, entries, F.lit(False))
+    # lines drawn by hash, so keys of the same lines draw the same ones
+    drawn = [F.min(F.struct(F.xxhash64("line", F.lit(i)).alias("order"), "line", "letters", "edits")).alias(f"head{i}")
+             for i in range(HEADS)]
+    heads = (index.groupBy("key").agg(*drawn)
+             .select("key", F.explode(F.array_distinct(F.transform(
+                 F.array(*[f"head{i}" for i in range(HEADS)]), lambda h: h.dropFields("order")))).alias("head"))
+             .select("key", "head.*"))
+    links = verified(heads, entries, F.lit(False))
+    classed = entries.join(components(links), F.col("line") == F.col("node"), "left").select(
+        *entries.columns, F.coalesce("component", "line").alias("class"))
+    return links.union(verified(classed.where("edits >= 0"), classed, F.col("x.class") == F.col("y.class")))
 
 
 def drop_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
@@ -293,7 +324,7 @@ def drop_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
              .select(F.struct(F.isnull("doc_id").alias("missing"), "doc_id", "doc", "at").alias("place"),
                      F.xxhash64("words").alias("line")))
     lines = stored(lines, "lines")
-    linked = components(link_lines(docs.select("text"), edits))
+    linked = components(link_lines(docs.select("text"), edits, every=False))
     counted = lines.groupBy("line").agg(F.min("place").alias("first"), F.count("*").alias("n"))
     classes = (counted.join(linked, F.col("line") == F.col("node"), "left")
                .select("line", "first", "n", F.coalesce("component", "line").alias("class")))

@@ -28,6 +28,22 @@ def test_banded_distance_equals_the_full_table():
             assert within(a, b, edits) == (distance(a, b) <= edits)
 
 
+def reached(links):
+    """The groups of lines that links join."""
+    groups = {}
+    for a, b in links.collect():
+        both = groups.get(a, {a}) | groups.get(b, {b})
+        groups.update(dict.fromkeys(both, both))
+    return {frozenset(g) for g in groups.values()}
+
+
+def test_large_groups_of_near_copies_have_few_links(spark):
+    lines = [f"Read the notice of issue {i:03} before you go on" for i in range(300)]
+    texts = spark.createDataFrame([(x,) for x in lines], "text string")
+    links = link_lines(texts, every=False)
+    assert [len(g) for g in reached(links)] == [300] and links.count() < 3000
+
+
 def test_join_finds_every_near_pair(spark):
     rng = random.Random(4)
     lines = []
@@ -38,6 +54,8 @@ def test_join_finds_every_near_pair(spark):
     texts = spark.createDataFrame([("\n".join(lines[i::7]),) for i in range(7)] + [(None,), ("",)], "text string")
     ids = {r[1]: r[0] for r in texts.selectExpr("explode(split(text, '\\n')) as l").selectExpr("l", "xxhash64(l)").collect()}
     for edits in (1, 2):
+        few = link_lines(texts, edits, every=False)
+        assert reached(few) == reached(link_lines(texts, edits))
         got = {frozenset((ids[r.a], ids[r.b])) for r in link_lines(texts, edits).collect()}
         assert got == {frozenset((a, b)) for i, a in enumerate(lines) for b in lines[:i] if distance(a, b) <= edits}
 
