@@ -7,6 +7,7 @@ from adlens import schemas
 from adlens.operators.keyed import union_batches, unmatched
 from adlens.plans import ingest, maintain
 from adlens.session import work_path
+from adlens.sources import store as stores
 from adlens.sources.store import TableStore
 
 
@@ -57,6 +58,18 @@ def test_nulls_new_columns_and_conditions(spark):
     assert _rows(store.read("t").where("id = 2")) == [(2, "b", None, None)]
 
 
+def test_large_updates_end_as_small_ones(spark, monkeypatch):
+    monkeypatch.setattr(stores, "FEW_ROWS", 0)
+    store = TableStore(spark, work_path(spark, "test_store"))
+    store.upsert("t", "id", _frame(spark, *[(i, "old") for i in range(50)], (None, "old")))
+    change = store.upsert("t", "id", _frame(spark, (1, "new"), (2, "old"), (60, "new"), (None, "new")))
+    assert (change.added, change.changed) == (1, 2)
+    change = store.insert("t", "id", _frame(spark, (3, "late"), (61, "late")))
+    assert (change.added, change.changed) == (1, 0)
+    want = [(i, "new" if i == 1 else "old") for i in range(50)] + [(60, "new"), (61, "late"), (None, "new")]
+    assert _rows(store.read("t")) == sorted(want, key=str)
+
+
 def test_empty_tables(spark):
     store = TableStore(spark, work_path(spark, "test_store"))
     assert store.read("t") is None and store.commit() == 0
