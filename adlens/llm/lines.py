@@ -15,7 +15,6 @@ another line go on to the join.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import chain
 from math import isqrt
 
 import numpy as np
@@ -33,7 +32,9 @@ SHORTEST, EDITS = 20, 2
 #: Words from which on a line may also differ in whole words.
 LONG = 15
 #: Lines of each key that all others are compared with first.
-HEADS = 8
+HEADS = 4
+#: Longs that hold the sign of a line (:func:`word_sign`).
+SIGN = 4
 #: Tells the keys of words from those of characters.
 WORD_SEED = 1 << 40
 #: Characters whose lines are keyed at once, and bytes of text for each part of the index.
@@ -43,6 +44,8 @@ MARKS = 1 << 20
 
 #: Base of the sums that hash substrings; it is odd, so it has an inverse.
 BASE = 0x9E3779B97F4A7C15
+#: Whether each character is white space, up to the last one that is.
+SPACES = np.array([chr(i).isspace() for i in range(0x3001)] + [False])
 #: Entries of the index: ``edits`` allowed to lines found under the key, or -1 for a key that is only looked up.
 ENTRY = np.dtype([("key", "<i8"), ("line", "<i8"), ("letters", "<i4"), ("edits", "i1")])
 ENTRIES = "key long, line long, letters int, edits byte"
@@ -83,12 +86,6 @@ def lookups(length: int, allowed: Callable[[int], int]) -> tuple[list[tuple], li
     return index, probes
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: str) -> int:
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
 def _places(size: int, allowed: Callable[[int], int], seed: int = 0) -> np.ndarray:
     """Rows ``(start, end, seed, edits)`` of the substrings that name a line in the index, or are looked
     up there. A line is found under its own segments, so only other substrings are looked up."""
@@ -97,15 +94,35 @@ def _places(size: int, allowed: Callable[[int], int], seed: int = 0) -> np.ndarr
     return np.array(rows, np.int64).reshape(-1, 4) + np.array([0, 0, seed, 0])
 
 
-def _hashed(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """Hashes of ranges of ``values`` that are equal for equal ranges, from one running sum. They keep
-    48 bits: a chance match costs a comparison, and they pack into fewer bytes."""
+def _mixed(values: np.ndarray) -> np.ndarray:
+    for _ in range(2):
+        values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return values ^ (values >> np.uint64(32))
+
+
+def _range_hashes(values: np.ndarray) -> Callable[..., np.ndarray]:
+    """A function that hashes ranges of ``values``, given by their starts and ends, so that equal ranges
+    with equal seeds have equal hashes. All come from one running sum."""
     up, down = (np.multiply.accumulate(np.full(len(values) + 1, b, np.uint64)) for b in (BASE, pow(BASE, -1, 1 << 64)))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * up[:-1], dtype=np.uint64)])
-    mixed = (sums[ends] - sums[starts]) * down[starts] + seeds.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
-    for _ in range(2):
-        mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return ((mixed ^ (mixed >> np.uint64(32))) >> np.uint64(16)).view(np.int64)
+
+    def hashed(starts: np.ndarray, ends: np.ndarray, seeds: np.ndarray | int = 0) -> np.ndarray:
+        seeds = np.asarray(seeds).astype(np.uint64)
+        return _mixed((sums[ends] - sums[starts]) * down[starts] + seeds * np.uint64(0xD6E8FEB86659FD93))
+
+    return hashed
+
+
+def _words(codes: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the words of lines, as ``str.split`` finds them. ``codes`` are the characters of
+    all lines and ``firsts`` the places where lines begin."""
+    inside = ~SPACES[np.minimum(codes, len(SPACES) - 1)]
+    starts, ends = inside.copy(), inside.copy()
+    starts[1:] &= ~inside[:-1]
+    ends[:-1] &= ~inside[1:]
+    starts[firsts] = inside[firsts]
+    ends[firsts[1:] - 1] = inside[firsts[1:] - 1]
+    return np.flatnonzero(starts), np.flatnonzero(ends) + 1
 
 
 def _entries(lines: list[str], edits: int, known: dict) -> np.ndarray:
@@ -113,7 +130,8 @@ def _entries(lines: list[str], edits: int, known: dict) -> np.ndarray:
     words, that occurs an odd number of times: an edit changes two bits at most."""
     ids = np.array([xxhash.xxh64_intdigest(x, 42) for x in lines], np.uint64).view(np.int64)
 
-    def keyed(values: np.ndarray, sizes: list[int], ids: np.ndarray, allowed: Callable[[int], int], seed: int) -> np.ndarray:
+    def keyed(values: np.ndarray, hashed: Callable[..., np.ndarray], sizes: list[int], ids: np.ndarray,
+              allowed: Callable[[int], int], seed: int) -> np.ndarray:
         for size in set(sizes):
             if (seed, size) not in known:
                 known[seed, size] = _places(size, allowed, seed)
@@ -123,27 +141,32 @@ def _entries(lines: list[str], edits: int, known: dict) -> np.ndarray:
         offsets = firsts.repeat(counts)
         classes = np.uint32(1) << ((values * np.uint64(BASE)) >> np.uint64(59)).astype(np.uint32)
         entries = np.empty(len(starts), ENTRY)
-        entries["key"] = _hashed(values, starts + offsets, ends + offsets, seeds)
+        # 48 bits: a chance match costs a comparison, and they pack into fewer bytes; keys of words are odd
+        keys = (hashed(starts + offsets, ends + offsets, seeds) >> np.uint64(16)).view(np.int64)
+        entries["key"] = keys & ~1 | (seed == WORD_SEED)
         entries["line"] = ids.repeat(counts)
         entries["letters"] = np.bitwise_xor.reduceat(classes, firsts).view(np.int32).repeat(counts)
         entries["edits"] = roles
         return entries
 
     codes = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
-    found = [keyed(codes, [len(x) for x in lines], ids, lambda _: edits, 0)]
-    split = [x.split() for x in lines]
-    long = [i for i, words in enumerate(split) if len(words) >= LONG]
-    if long:
-        sizes = [len(split[i]) for i in long]
-        words = map(_WordHashes().__getitem__, chain.from_iterable(split[i] for i in long))
-        found.append(keyed(np.fromiter(words, np.uint64, sum(sizes)), sizes, ids[long], word_edits, WORD_SEED))
+    sizes = [len(x) for x in lines]
+    firsts, hashed = np.cumsum([0, *sizes[:-1]]), _range_hashes(codes)
+    found = [keyed(codes, hashed, sizes, ids, lambda _: edits, 0)]
+    starts, ends = _words(codes, firsts)
+    counts = np.diff(np.searchsorted(starts, firsts), append=len(starts))
+    long = counts >= LONG
+    if long.any():
+        inside = long.repeat(counts)
+        words = hashed(starts[inside], ends[inside])
+        found.append(keyed(words, _range_hashes(words), counts[long].tolist(), ids[long], word_edits, WORD_SEED))
     return np.concatenate(found)
 
 
 def _packed(entries: np.ndarray, bits: int) -> pa.RecordBatch:
     """A row for each of the 2 ** ``bits`` parts of the index and each number of edits. Keys are
     sorted and stored as differences, lowest bytes first, so that their high bytes compress away."""
-    entries = entries[np.lexsort((entries["key"], entries["edits"]))]
+    entries = entries[np.argsort(entries["edits"].astype(np.int64) + 1 << 48 | entries["key"])]
     part = (entries["key"] >> (48 - bits)).astype(np.int32)
     cuts = np.flatnonzero((np.diff(part) != 0) | (np.diff(entries["edits"]) != 0)) + 1
     blocks = np.split(entries, cuts)
@@ -235,6 +258,15 @@ def near_copies(a: str, b: str, edits: int) -> bool:
     return words > 0 and within(x, y, words)
 
 
+def word_sign(line: str) -> int:
+    """A bit for each class of words that occurs an odd number of times in a line. An edited word changes two
+    bits at most, an edited character three, as it may part or join words."""
+    odd = 0
+    for word in line.split():
+        odd ^= 1 << xxhash.xxh3_64_intdigest(word) % (64 * SIGN)
+    return odd
+
+
 def _lines(text: str | Column) -> Column:
     return F.split(text, "\n")
 
@@ -242,7 +274,7 @@ def _lines(text: str | Column) -> Column:
 def link_lines(texts: DataFrame, edits: int = EDITS, every: bool = True) -> DataFrame:
     """Links ``(a, b)`` between the hashes of different lines of ``text`` that are near copies.
 
-    Without ``every``, links are left out between lines that others join already: lines are first
+    Without ``every``, links are left out between lines that others join already. Lines are first
     compared with :data:`HEADS` lines for each key, and then only with lines that they are not joined to.
     A large group of near copies so has few links, and reaches the same lines.
     """
@@ -269,6 +301,10 @@ def link_lines(texts: DataFrame, edits: int = EDITS, every: bool = True) -> Data
     def near(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([near_copies(x, y, edits) for x, y in zip(a, b)], dtype=bool)
 
+    @F.pandas_udf("array<long>")
+    def sign(lines: pd.Series) -> pd.Series:
+        return pd.Series([np.frombuffer(word_sign(x).to_bytes(8 * SIGN, "little"), np.int64) for x in lines], dtype=object)
+
     blocks = texts.select("text").mapInArrow(keyed, BLOCKS)
     entries = (blocks.repartitionById(1 << bits, F.col("part")).sortWithinPartitions(F.desc("edits"))
                .mapInArrow(_meeting, ENTRIES))
@@ -279,14 +315,18 @@ def link_lines(texts: DataFrame, edits: int = EDITS, every: bool = True) -> Data
              .select(F.xxhash64("words").alias("line"), "words")
              .join(F.broadcast(wanted.select(mark.alias("mark")).distinct()), mark == F.col("mark"), "left_semi")
              .join(wanted, "line", "left_semi").groupBy("line").agg(F.any_value("words").alias("words")))
-    known = stored(known, "candidate-lines")
+    known = stored(known.withColumn("sign", sign("words")), "candidate-lines")
+    entries = entries.join(known.select("line", "sign"), "line")
+    known = known.drop("sign")
 
     def verified(found: DataFrame, sought: DataFrame, joined: Column) -> DataFrame:
         # lines that share a segment but differ in too many letters or words never leave the join
         signs = F.col("x.letters").bitwiseXOR(F.col("y.letters")).cast("long")
         apart = F.bit_count(signs.bitwiseAND(F.lit(0xFFFFFFFF)))  # without the copies of the sign bit
+        words = sum(F.bit_count(F.col("x.sign")[i].bitwiseXOR(F.col("y.sign")[i])) for i in range(SIGN))
+        changed = F.when(F.col("x.key") % 2 == 1, 2).otherwise(3) * F.col("x.edits")
         pairs = (found.alias("x").join(sought.alias("y"), F.col("x.key") == F.col("y.key"))
-                 .where((F.col("x.line") != F.col("y.line")) & (apart <= 2 * F.col("x.edits")) & ~joined)
+                 .where((F.col("x.line") != F.col("y.line")) & (apart <= 2 * F.col("x.edits")) & (words <= changed) & ~joined)
                  .select(F.least("x.line", "y.line").alias("a"), F.greatest("x.line", "y.line").alias("b")).distinct())
         links = (pairs.join(known.toDF("a", "a_words"), "a").join(known.toDF("b", "b_words"), "b")
                  .where(near("a_words", "b_words")).select("a", "b"))
@@ -296,8 +336,8 @@ def link_lines(texts: DataFrame, edits: int = EDITS, every: bool = True) -> Data
     if every:
         return verified(index, entries, F.lit(False))
     # lines drawn by hash, so keys of the same lines draw the same ones
-    drawn = [F.min(F.struct(F.xxhash64("line", F.lit(i)).alias("order"), "line", "letters", "edits")).alias(f"head{i}")
-             for i in range(HEADS)]
+    columns = ["line", "letters", "edits", "sign"]
+    drawn = [F.min(F.struct(F.xxhash64("line", F.lit(i)).alias("order"), *columns)).alias(f"head{i}") for i in range(HEADS)]
     heads = (index.groupBy("key").agg(*drawn)
              .select("key", F.explode(F.array_distinct(F.transform(
                  F.array(*[f"head{i}" for i in range(HEADS)]), lambda h: h.dropFields("order")))).alias("head"))

@@ -1,6 +1,8 @@
 import random
 
-from adlens.llm.lines import drop_repeated_lines, link_lines, within
+import numpy as np
+
+from adlens.llm.lines import _words, drop_repeated_lines, link_lines, within, word_sign
 
 
 def distance(a, b):
@@ -28,6 +30,30 @@ def test_banded_distance_equals_the_full_table():
             assert within(a, b, edits) == (distance(a, b) <= edits)
 
 
+def test_words_are_found_as_split_does():
+    lines = ["one  two\tthree", " 𝒳é\u3000b ", "\x1fc\u2003\u200bd", "ends", "here"]
+    codes = np.array([ord(c) for line in lines for c in line], np.uint64)
+    starts, ends = _words(codes, np.cumsum([0, *(len(x) for x in lines[:-1])]))
+    text = "".join(lines)
+    assert [text[a:b] for a, b in zip(starts, ends)] == [w for line in lines for w in line.split()]
+
+
+def test_word_signs_tell_lines_of_one_passage_apart_but_not_near_copies():
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choices("abcdefgh", k=rng.randrange(4, 9)))
+    passage = " the same words again" * 40
+    for _ in range(300):
+        line = " ".join(word() for _ in range(12))
+        for times in range(1, 4):
+            assert (word_sign(line) ^ word_sign(edited(rng, line, times))).bit_count() <= 3 * times
+            words = line.split()
+            for at in rng.sample(range(12), times):
+                words[at] = word()
+            assert (word_sign(line) ^ word_sign(" ".join(words))).bit_count() <= 2 * times
+        other = " ".join(word() for _ in range(12))
+        assert (word_sign(line + passage) ^ word_sign(other + passage)).bit_count() > 2 * 3
+
+
 def reached(links):
     """The groups of lines that links join."""
     groups = {}
