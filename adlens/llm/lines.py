@@ -35,6 +35,8 @@ LONG = 15
 HEADS = 4
 #: Longs that hold the sign of a line (:func:`word_sign`).
 SIGN = 4
+#: Characters that stand for the classes of words in :func:`outline`.
+CLASSES = range(0x80, 0x800)
 #: Tells the keys of words from those of characters.
 WORD_SEED = 1 << 40
 #: Characters whose lines are keyed at once, and bytes of text for each part of the index.
@@ -267,6 +269,12 @@ def word_sign(line: str) -> int:
     return odd
 
 
+def outline(line: str) -> str:
+    """One character for each word of a line, the same for equal words. Outlines are as far apart as the
+    words of their lines at most; an edited character changes two words, as it may part or join them."""
+    return "".join(chr(CLASSES[xxhash.xxh3_64_intdigest(word) % len(CLASSES)]) for word in line.split())
+
+
 def _lines(text: str | Column) -> Column:
     return F.split(text, "\n")
 
@@ -276,7 +284,9 @@ def link_lines(texts: DataFrame, edits: int = EDITS, every: bool = True) -> Data
 
     Without ``every``, links are left out between lines that others join already. Lines are first
     compared with :data:`HEADS` lines for each key, and then only with lines that they are not joined to.
-    A large group of near copies so has few links, and reaches the same lines.
+    One of these is the line that shares most keys with others, such as the text that many edited copies
+    come from; the copies are near it more often than near each other. A large group of near copies so
+    has few links, and reaches the same lines.
     """
     ship_package(texts.sparkSession)
 
@@ -305,9 +315,15 @@ def link_lines(texts: DataFrame, edits: int = EDITS, every: bool = True) -> Data
     def sign(lines: pd.Series) -> pd.Series:
         return pd.Series([np.frombuffer(word_sign(x).to_bytes(8 * SIGN, "little"), np.int64) for x in lines], dtype=object)
 
+    @F.pandas_udf("string")
+    def outlines(lines: pd.Series) -> pd.Series:
+        return pd.Series([outline(x) for x in lines], dtype=object)
+
     blocks = texts.select("text").mapInArrow(keyed, BLOCKS)
     entries = (blocks.repartitionById(1 << bits, F.col("part")).sortWithinPartitions(F.desc("edits"))
-               .mapInArrow(_meeting, ENTRIES))
+               .mapInArrow(_meeting, ENTRIES)
+               .groupBy("key", "line")  # copies of a line that were keyed apart
+               .agg(F.any_value("letters").alias("letters"), F.max("edits").alias("edits")))
     entries = stored(entries, "line-keys")
     wanted = entries.select("line").distinct()
     mark = F.pmod("line", F.lit(MARKS))
@@ -315,18 +331,21 @@ def link_lines(texts: DataFrame, edits: int = EDITS, every: bool = True) -> Data
              .select(F.xxhash64("words").alias("line"), "words")
              .join(F.broadcast(wanted.select(mark.alias("mark")).distinct()), mark == F.col("mark"), "left_semi")
              .join(wanted, "line", "left_semi").groupBy("line").agg(F.any_value("words").alias("words")))
-    known = stored(known.withColumn("sign", sign("words")), "candidate-lines")
-    entries = entries.join(known.select("line", "sign"), "line")
-    known = known.drop("sign")
+    known = stored(known.select("*", sign("words").alias("sign"), outlines("words").alias("outline")), "candidate-lines")
+    entries = entries.join(known.select("line", "sign", "outline"), "line")
+    known = known.drop("sign", "outline")
 
     def verified(found: DataFrame, sought: DataFrame, joined: Column) -> DataFrame:
         # lines that share a segment but differ in too many letters or words never leave the join
         signs = F.col("x.letters").bitwiseXOR(F.col("y.letters")).cast("long")
         apart = F.bit_count(signs.bitwiseAND(F.lit(0xFFFFFFFF)))  # without the copies of the sign bit
         words = sum(F.bit_count(F.col("x.sign")[i].bitwiseXOR(F.col("y.sign")[i])) for i in range(SIGN))
-        changed = F.when(F.col("x.key") % 2 == 1, 2).otherwise(3) * F.col("x.edits")
+        of_words = F.col("x.key") % 2 == 1
+        changed = F.when(of_words, 2).otherwise(3) * F.col("x.edits")
+        moved = F.when(of_words, 1).otherwise(2) * F.col("x.edits")
+        alike = F.call_function("levenshtein", F.col("x.outline"), F.col("y.outline"), moved) >= 0
         pairs = (found.alias("x").join(sought.alias("y"), F.col("x.key") == F.col("y.key"))
-                 .where((F.col("x.line") != F.col("y.line")) & (apart <= 2 * F.col("x.edits")) & (words <= changed) & ~joined)
+                 .where((F.col("x.line") != F.col("y.line")) & (apart <= 2 * F.col("x.edits")) & (words <= changed) & ~joined & alike)
                  .select(F.least("x.line", "y.line").alias("a"), F.greatest("x.line", "y.line").alias("b")).distinct())
         links = (pairs.join(known.toDF("a", "a_words"), "a").join(known.toDF("b", "b_words"), "b")
                  .where(near("a_words", "b_words")).select("a", "b"))
@@ -335,12 +354,14 @@ def link_lines(texts: DataFrame, edits: int = EDITS, every: bool = True) -> Data
     index = entries.where("edits >= 0")
     if every:
         return verified(index, entries, F.lit(False))
-    # lines drawn by hash, so keys of the same lines draw the same ones
-    columns = ["line", "letters", "edits", "sign"]
-    drawn = [F.min(F.struct(F.xxhash64("line", F.lit(i)).alias("order"), *columns)).alias(f"head{i}") for i in range(HEADS)]
-    heads = (index.groupBy("key").agg(*drawn)
-             .select("key", F.explode(F.array_distinct(F.transform(
-                 F.array(*[f"head{i}" for i in range(HEADS)]), lambda h: h.dropFields("order")))).alias("head"))
+    sizes = entries.groupBy("key").agg(F.count("*").alias("size"))
+    shared = index.join(sizes, "key").groupBy("line").agg(F.sum("size").alias("shared"))
+    # the others are drawn by hash, so keys of the same lines draw the same ones
+    columns = ["line", "letters", "edits", "sign", "outline"]
+    orders = [F.struct(-F.col("shared"), "line"), *[F.xxhash64("line", F.lit(i)) for i in range(1, HEADS)]]
+    drawn = [F.min_by(F.struct(*columns), order).alias(f"head{i}") for i, order in enumerate(orders)]
+    heads = (index.join(shared, "line").groupBy("key").agg(*drawn)
+             .select("key", F.explode(F.array_distinct(F.array(*[f"head{i}" for i in range(HEADS)]))).alias("head"))
              .select("key", "head.*"))
     links = verified(heads, entries, F.lit(False))
     classed = entries.join(components(links), F.col("line") == F.col("node"), "left").select(

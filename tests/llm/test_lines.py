@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from adlens.llm.lines import _words, drop_repeated_lines, link_lines, within, word_sign
+from adlens.llm.lines import _words, drop_repeated_lines, link_lines, outline, within, word_sign
 
 
 def distance(a, b):
@@ -70,6 +70,20 @@ def test_large_groups_of_near_copies_have_few_links(spark):
     assert [len(g) for g in reached(links)] == [300] and links.count() < 3000
 
 
+def test_outlines_are_no_further_apart_than_lines():
+    rng = random.Random(8)
+    for _ in range(300):
+        line = " ".join("".join(rng.choices("abcdefgh", k=rng.randrange(1, 9))) for _ in range(12))
+        for times in range(1, 3):
+            assert within(outline(line), outline(edited(rng, line, times)), 2 * times)
+
+
+def test_outlines_tell_lines_of_the_same_words_apart():
+    words = [f"word{i}" for i in range(20)]
+    line, moved = " ".join(words), " ".join([*words[10:], *words[:10]])
+    assert word_sign(line) == word_sign(moved) and not within(outline(line), outline(moved), 4)
+
+
 def test_join_finds_every_near_pair(spark):
     rng = random.Random(4)
     lines = []
