@@ -3,6 +3,7 @@
 import datetime as dt
 
 from adlens.operators.keyed import append_new, dedup_by_key, insert_if_absent, update_seen_index, upsert_latest
+from adlens.plans import processed as P
 
 SCHEMA = "job_id bigint, v string, ingest_seq bigint"
 
@@ -53,3 +54,12 @@ def test_seen_index_keeps_earliest(spark):
     assert got == [(1, t(2026, 5, 1)), (2, t(2026, 5, 3)), (3, t(2026, 6, 2))]
     again = sorted(tuple(r) for r in update_seen_index(out, attempts).collect())
     assert again == got
+
+
+def test_rows_of_new_ads_are_not_sorted_whole(spark):
+    """Only the latest row of each new ad, and its copies, reaches the choice of whole rows."""
+    rows = spark.createDataFrame([(1, 1, "a"), (2, 2, "b"), (2, 5, "c"), (2, 5, "c"), (3, 3, "d"), (3, 4, None), (None, 9, "e")],
+                                 "job_id long, ingest_seq long, title string")
+    new = P.select_unprocessed(rows, spark.createDataFrame([(1,), (None,)], "job_id long"))
+    assert sorted(new.collect()) == [(2, 5, "c"), (3, 4, None)]
+    assert "ShuffledHashJoin" in new._jdf.queryExecution().sparkPlan().toString()
