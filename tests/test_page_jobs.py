@@ -120,3 +120,12 @@ def test_crawl_is_processed_from_responses_and_pages(spark):
                                    words).collect()
     assert (row.job_id, row.programming, row.skill, row.search_term) == (1, ["Python"], [], "Data analyst")
     assert row.posted_date == dt.date(2026, 4, 30) and row.per_annum == 100000
+
+
+def test_pages_of_one_file_are_read_by_many_tasks(spark):
+    shown = '<span data-automation="totalJobsCount">1,{:03d}</span>'
+    pages = _pages(spark, *[(i, "result", "https://example.org/jobs", 200, shown.format(i)) for i in range(200)])
+    counts = ingest.result_count_rows(pages.coalesce(1)).withColumn("task", F.spark_partition_id())
+    rows = counts.collect()
+    assert sorted(r["jobs_count"] for r in rows) == list(range(1000, 1200))
+    assert len({r["task"] for r in rows}) > 1
